@@ -32,8 +32,19 @@ DEFAULT_BUCKET_WIDTH = 1 << 20
 
 
 def is_valid_json(c: Column) -> Column:
-    """True when the text parses as JSON."""
-    return F.try_parse_json(c).isNotNull()
+    """True when the whole text is one JSON value.
+
+    The JSON reader stops after the first complete value, so `"{"a": ` would pass as the string
+    `"{"`; the text must therefore also open and close like the value it parsed as.
+    """
+    t = F.regexp_replace(c, r"^\s+|\s+$", "")
+    closed = (
+        (t.startswith("{") & t.endswith("}"))
+        | (t.startswith("[") & t.endswith("]"))
+        | (t.startswith('"') & t.endswith('"') & (F.length(t) >= 2))
+        | t.rlike(r"^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$")
+    )
+    return F.try_parse_json(t).isNotNull() & closed
 
 
 def classify_arrivals(log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:

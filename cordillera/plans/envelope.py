@@ -88,3 +88,13 @@ def load_reconciliation_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def envelope_constraint_audit_at(spark: SparkSession, folder: str) -> DataFrame:
     return envelope_constraint_audit(read_table(spark, folder, "envelope_log"))
+
+
+def dump_to_envelope_at(spark: SparkSession, folder: str) -> DataFrame:
+    from cordillera.sources.dump import dump_to_envelope
+    return dump_to_envelope(read_table(spark, folder, "dump_lines"))
+
+
+def dump_reject_report_at(spark: SparkSession, folder: str) -> DataFrame:
+    from cordillera.sources.dump import dump_reject_report
+    return dump_reject_report(read_table(spark, folder, "dump_lines"))

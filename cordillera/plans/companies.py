@@ -138,3 +138,45 @@ def revenue_by_sector_year_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_province_at(spark: SparkSession, folder: str) -> DataFrame:
     return revenue_by_province(clean_company_ranking_at(spark, folder), clean_company_directory_at(spark, folder))
+
+
+# Reference SQL (DuckDB dialect, raw tables registered as views by name) for comparison tests.
+_NUMBER = "'[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?'"
+
+
+def _number_sql(column: str) -> str:
+    text = f"nullif(trim({column}), '')"
+    return f"CASE WHEN regexp_full_match({text}, {_NUMBER}) THEN CAST({text} AS DOUBLE) END"
+
+
+def _integral_sql(column: str, type_name: str) -> str:
+    v = _number_sql(column)
+    return f"CASE WHEN {v} = floor({v}) THEN CAST({v} AS {type_name}) END"
+
+
+REVENUE_BY_SECTOR_YEAR_SQL = f"""
+SELECT anio, ciiu_n1, count(DISTINCT expediente) AS empresas, sum(ingresos_ventas) AS ingresos_total,
+       sum(activos) AS activos_total, sum(n_empleados) AS empleados_total
+FROM (
+    SELECT {_integral_sql('anio', 'INTEGER')} AS anio, {_integral_sql('expediente', 'BIGINT')} AS expediente,
+           upper(nullif(trim(ciiu_n1), '')) AS ciiu_n1, {_number_sql('ingresos_ventas')} AS ingresos_ventas,
+           {_number_sql('activos')} AS activos, {_number_sql('n_empleados')} AS n_empleados
+    FROM company_ranking
+    WHERE nullif(trim(ingresos_ventas), '') IS NOT NULL OR nullif(trim(activos), '') IS NOT NULL)
+GROUP BY anio, ciiu_n1
+"""
+
+COMPANY_DIRECTORY_PROFILE_SQL = f"""
+WITH checked AS (
+    SELECT {_integral_sql('expediente', 'BIGINT')} AS expediente,
+           coalesce(regexp_full_match(nullif(trim(ruc), ''), '[0-9]{{13}}'), false) AS ruc_ok,
+           lower(nullif(trim(provincia), '')) AS provincia
+    FROM company_directory)
+SELECT count(*) AS filas_entrada,
+       count(*) FILTER (WHERE expediente IS NOT NULL AND ruc_ok) AS filas,
+       count(DISTINCT expediente) FILTER (WHERE expediente IS NOT NULL AND ruc_ok) AS empresas,
+       count(DISTINCT provincia) FILTER (WHERE expediente IS NOT NULL AND ruc_ok) AS provincias,
+       count(*) FILTER (WHERE expediente IS NULL) AS sin_expediente,
+       count(*) FILTER (WHERE expediente IS NOT NULL AND NOT ruc_ok) AS ruc_invalido
+FROM checked
+"""

@@ -98,3 +98,68 @@ def dump_to_envelope_at(spark: SparkSession, folder: str) -> DataFrame:
 def dump_reject_report_at(spark: SparkSession, folder: str) -> DataFrame:
     from cordillera.sources.dump import dump_reject_report
     return dump_reject_report(read_table(spark, folder, "dump_lines"))
+
+
+# Reference SQL (DuckDB dialect, raw tables registered as views by name) for comparison tests.
+# The current envelope: a row changes its key when its hash differs from the previous valid row's.
+CURRENT_ENVELOPE_SQL = """
+WITH valid AS (
+    SELECT * FROM envelope_log WHERE json_valid(datos_json)
+), ordered AS (
+    SELECT *, lag(hash_contenido) OVER w AS prev_hash, row_number() OVER w AS n
+    FROM valid WINDOW w AS (PARTITION BY indicador, dato_clave ORDER BY arrival_id)
+), changes AS (
+    SELECT * FROM ordered WHERE n = 1 OR prev_hash IS DISTINCT FROM hash_contenido
+)
+SELECT indicador, dato_clave,
+       last(fecha_extraccion ORDER BY arrival_id) AS fecha_extraccion,
+       first(estado ORDER BY arrival_id) AS estado,
+       first(necesita_respaldo ORDER BY arrival_id) AS necesita_respaldo,
+       first(detalle_error ORDER BY arrival_id) AS detalle_error,
+       last(datos_json ORDER BY arrival_id) AS datos_json,
+       last(hash_contenido ORDER BY arrival_id) AS hash_contenido,
+       max(arrival_id) AS last_arrival_id
+FROM changes GROUP BY indicador, dato_clave
+"""
+
+EXTRACTION_STATUS_SQL = f"""
+SELECT indicador, max(fecha_extraccion) AS ultima_extraccion, count(*) AS total_registros,
+       count(*) FILTER (WHERE estado = 'COMPLETO') AS registros_ok,
+       count(*) FILTER (WHERE estado = 'INCOMPLETO') AS registros_error
+FROM ({CURRENT_ENVELOPE_SQL}) GROUP BY indicador ORDER BY indicador
+"""
+
+LOAD_RECONCILIATION_SQL = """
+WITH flagged AS (
+    SELECT indicador, dato_clave, arrival_id, hash_contenido, json_valid(datos_json) AS ok FROM envelope_log
+), ordered AS (
+    SELECT *, lag(hash_contenido) OVER w AS prev_hash, row_number() OVER w AS n
+    FROM flagged WHERE ok WINDOW w AS (PARTITION BY indicador, dato_clave ORDER BY arrival_id)
+), outcomes AS (
+    SELECT indicador, CASE WHEN n = 1 THEN 'insert' WHEN prev_hash IS DISTINCT FROM hash_contenido THEN 'update'
+                           ELSE 'same' END AS outcome FROM ordered
+    UNION ALL SELECT indicador, 'reject' FROM flagged WHERE NOT ok
+)
+SELECT indicador, count(*) AS leidos, count(*) FILTER (WHERE outcome = 'reject') AS rechazados,
+       count(*) FILTER (WHERE outcome = 'insert') AS insertados,
+       count(*) FILTER (WHERE outcome = 'update') AS actualizados,
+       count(*) FILTER (WHERE outcome = 'same') AS sin_cambio
+FROM outcomes GROUP BY indicador
+"""
+
+ENVELOPE_CONSTRAINT_AUDIT_SQL = """
+SELECT 'estado_invalido' AS regla, count(*) FILTER (WHERE coalesce(estado NOT IN ('COMPLETO', 'INCOMPLETO'), true)) AS filas
+FROM envelope_log
+UNION ALL SELECT 'requerido_nulo', count(*) FILTER (WHERE indicador IS NULL OR fecha_extraccion IS NULL OR estado IS NULL
+    OR necesita_respaldo IS NULL OR datos_json IS NULL OR dato_clave IS NULL OR hash_contenido IS NULL) FROM envelope_log
+UNION ALL SELECT 'longitud_excedida', count(*) FILTER (WHERE coalesce(length(indicador) > 50, false)
+    OR coalesce(length(estado) > 15, false) OR coalesce(length(detalle_error) > 4000, false)
+    OR coalesce(length(dato_clave) > 200, false) OR coalesce(length(hash_contenido) > 32, false)) FROM envelope_log
+UNION ALL SELECT 'json_invalido', count(*) FILTER (WHERE NOT coalesce(json_valid(datos_json), false)) FROM envelope_log
+UNION ALL SELECT 'clave_repetida', coalesce(sum(c - 1), 0) FROM (
+    SELECT count(*) AS c FROM envelope_log GROUP BY indicador, dato_clave)
+UNION ALL SELECT 'respaldo_invalido', count(*) FILTER (WHERE coalesce(necesita_respaldo NOT IN (0, 1), true))
+FROM envelope_log
+"""
+
+ENVELOPE_HASH_UPSERT_SQL = CURRENT_ENVELOPE_SQL

@@ -32,50 +32,60 @@ DEFAULT_BUCKET_WIDTH = 1 << 20
 
 
 def is_valid_json(c: Column) -> Column:
-    """True when the whole text is one JSON value.
+    """True when the whole text is exactly one JSON value.
 
-    The JSON reader stops after the first complete value, so `"{"a": ` would pass as the string
-    `"{"`; the text must therefore also open and close like the value it parsed as.
+    Wrapping the text in brackets and asking for the array's length parses all of it: a truncated
+    value fails, and trailing content shows up as a second element. The text must also open and
+    close like a JSON value, which rules out texts that only parse once wrapped (`1], [2`).
     """
-    t = F.regexp_replace(c, r"^\s+|\s+$", "")
+    t = F.btrim(c, F.lit(" \t\n\r"))
+    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
     closed = (
-        (t.startswith("{") & t.endswith("}"))
-        | (t.startswith("[") & t.endswith("]"))
-        | (t.startswith('"') & t.endswith('"') & (F.length(t) >= 2))
+        ((first == "{") & (last == "}"))
+        | ((first == "[") & (last == "]"))
+        | ((first == '"') & (last == '"') & (F.length(t) >= 2))
         | t.rlike(r"^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$")
     )
-    return F.try_parse_json(t).isNotNull() & closed
+    single = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    return F.coalesce(closed & single, F.lit(False))
 
 
 def classify_arrivals(log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Every landed row with flags `__valid`, `__insert` (first valid row of its key) and
     `__change` (insert, or hash differing from the previous valid row of its key)."""
-    rows = log.withColumn("__valid", is_valid_json(F.col("datos_json")))
-    valid = rows.filter(F.col("__valid")).withColumn(
+    rows = log.withColumn("__valid", is_valid_json(F.col("datos_json"))).withColumn(
         "__bucket", F.floor(F.col("arrival_id") / F.lit(bucket_width)))
-
-    # Per (key, bucket): the hash of the bucket's last row; then each bucket learns its predecessor's.
-    summaries = valid.groupBy(*KEY, "__bucket").agg(
-        F.max_by("hash_contenido", "arrival_id").alias("__bucket_last_hash"))
-    by_bucket = Window.partitionBy(*KEY).orderBy("__bucket")
+    # One exchange on (key, bucket); the bucket summaries and the row windows both reuse it, so every
+    # payload is parsed once and no task holds more than one bucket of a key.
+    spread = rows.repartition(*KEY, "__bucket")
+    valid_hash = F.when(F.col("__valid"), F.col("hash_contenido"))
+    valid_flag = F.col("__valid").cast("int")
+
+    summaries = spread.groupBy(*KEY, "__bucket").agg(
+        F.max_by(valid_hash, F.when(F.col("__valid"), F.col("arrival_id"))).alias("__bucket_last_hash"),
+        F.max(valid_flag).alias("__bucket_valid"),
+    )
+    earlier_buckets = Window.partitionBy(*KEY).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     summaries = summaries.select(
         *KEY, "__bucket",
-        F.lag("__bucket_last_hash").over(by_bucket).alias("__prev_bucket_hash"),
-        F.lag("__bucket").over(by_bucket).isNotNull().alias("__has_prev_bucket"),
+        F.last("__bucket_last_hash", ignorenulls=True).over(earlier_buckets).alias("__prev_bucket_hash"),
+        F.max("__bucket_valid").over(earlier_buckets).alias("__prev_bucket_valid"),
     )
 
-    within = Window.partitionBy(*KEY, "__bucket").orderBy("arrival_id")
-    joined = valid.join(summaries, [*KEY, "__bucket"])
-    first_in_bucket = F.lag("arrival_id").over(within).isNull()
-    prev_hash = F.when(first_in_bucket, F.col("__prev_bucket_hash")).otherwise(
-        F.lag("hash_contenido").over(within))
-    has_prev = ~first_in_bucket | F.col("__has_prev_bucket")
-    classified = joined.withColumn("__insert", ~has_prev).withColumn(
-        "__change", ~has_prev | ~F.col("hash_contenido").eqNullSafe(prev_hash)
-    ).drop("__bucket", "__prev_bucket_hash", "__has_prev_bucket")
-
-    invalid = rows.filter(~F.col("__valid")).withColumn("__insert", F.lit(False)).withColumn("__change", F.lit(False))
-    return classified.unionByName(invalid)
+    earlier_rows = Window.partitionBy(*KEY, "__bucket").orderBy("arrival_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    joined = spread.join(summaries, [*KEY, "__bucket"])
+    valid_before_in_bucket = F.coalesce(F.max(valid_flag).over(earlier_rows), F.lit(0)) == 1
+    prev_hash = F.when(valid_before_in_bucket, F.last(valid_hash, ignorenulls=True).over(earlier_rows)).otherwise(
+        F.col("__prev_bucket_hash"))
+    has_prev = valid_before_in_bucket | (F.coalesce(F.col("__prev_bucket_valid"), F.lit(0)) == 1)
+    classified = joined.withColumn("__has_prev", has_prev).withColumn("__prev_hash", prev_hash)
+    return classified.select(
+        *[c for c in log.columns], "__valid",
+        (F.col("__valid") & ~F.col("__has_prev")).alias("__insert"),
+        (F.col("__valid") & (~F.col("__has_prev") | ~F.col("hash_contenido").eqNullSafe(F.col("__prev_hash")))).alias(
+            "__change"),
+    )
 
 
 def fold_changes(changes: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return versions[-1] if versions else None
 
 
-def write_version(df: DataFrame, root: str, version: int | None = None) -> str:
+def write_version(df: DataFrame, root: str, version: int | None = None,
+                  partition_by: list[str] | None = None) -> str:
     """Write `df` as a new version under `root` and return its path.
 
     The new version goes to its own folder, so a plan that reads the previous version is never
@@ -47,7 +48,10 @@ def write_version(df: DataFrame, root: str, version: int | None = None) -> str:
         last = latest_version(spark, root)
         version = 0 if last is None else last + 1
     path = version_path(root, version)
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 

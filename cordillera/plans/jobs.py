@@ -60,7 +60,8 @@ def fact_tables(current: DataFrame) -> dict[str, DataFrame]:
 
 def envelope_to_facts(spark: SparkSession, log: DataFrame, out_root: str) -> DataFrame:
     """Merge the landed records into a new envelope version, expand it and write every table."""
-    envelope_path = write_version(current_envelope(log), f"{out_root}/envelope")
+    # Partitioned by indicator, so each fact table reads only its own indicators' files.
+    envelope_path = write_version(current_envelope(log), f"{out_root}/envelope", partition_by=["indicador"])
     current = spark.read.parquet(envelope_path)
     paths = {name: replace_table(df, f"{out_root}/{name}") for name, df in fact_tables(current).items()}
     return _row_counts(spark, {"envelope": envelope_path, **paths})
@@ -127,7 +128,8 @@ def gold_tables(current: DataFrame) -> dict[str, DataFrame]:
 
 def gold_refresh(spark: SparkSession, log: DataFrame, out_root: str) -> DataFrame:
     """Rebuild the seven gold tables, write them and register each under a stable view name."""
-    current = spark.read.parquet(write_version(current_envelope(log), f"{out_root}/envelope"))
+    current = spark.read.parquet(
+        write_version(current_envelope(log), f"{out_root}/envelope", partition_by=["indicador"]))
     paths = {}
     for name, df in gold_tables(current).items():
         paths[name] = replace_table(df, f"{out_root}/{name}")

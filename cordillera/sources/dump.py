@@ -12,20 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cordillera.functions.dates import two_digit_year_date
-from cordillera.functions.text import strip
 from cordillera.operators.merge import is_valid_json
 
 INSERT_PREFIX = "insert into tab_consolidado"
-VALUE_PATTERN = r"(?:^|,)\s*('(?:[^']|'')*'|[^,']*)"
+# Possessive quantifiers keep matching linear and stack-free on payloads of any length.
+VALUE_PATTERN = r"(?:^|,)\s*+('(?:[^']++|'')*+'|[^,']*+)"
 DATE_CALL_PATTERN = r"(?i)to_date\(\s*'([^']*)'\s*,\s*'[^']*'\s*\)"
 VALUES_PATTERN = r"(?is)\bvalues\s*\((.*)\)\s*;?\s*$"
 FIELDS = ["id", "indicador", "fecha_extraccion", "estado", "necesita_respaldo", "detalle_error", "datos_json",
           "dato_clave", "hash_contenido"]
 
 
+WHITE = " \t\r\n"
+
+
 def _unquote(v: Column) -> Column:
     """Quoted text loses its quotes and a doubled quote becomes one; bare `null` (any case) is NULL."""
-    t = strip(v)
+    t = F.btrim(v, F.lit(WHITE))
     quoted = t.startswith("'") & t.endswith("'") & (F.length(t) >= 2)
     inner = F.replace(F.substring(t, 2, F.greatest(F.length(t) - 2, F.lit(0))), F.lit("''"), F.lit("'"))
     return F.when(quoted, inner).when(F.lower(t) == "null", F.lit(None).cast("string")).otherwise(t)
@@ -40,7 +43,8 @@ def _unwrap_json(v: Column) -> Column:
 
 def parse_inserts(lines: DataFrame) -> DataFrame:
     """Insert lines with their unquoted values and a rejection reason (NULL when the insert lands)."""
-    inserts = lines.filter(F.lower(strip(F.col("line"))).startswith(INSERT_PREFIX))
+    head = F.lower(F.substring(F.regexp_replace("line", r"^\s+", ""), 1, len(INSERT_PREFIX)))
+    inserts = lines.filter(head == INSERT_PREFIX)
     values_text = F.regexp_extract(F.col("line"), VALUES_PATTERN, 1)
     dated = F.regexp_replace(values_text, DATE_CALL_PATTERN, "'$1'")
     raw = F.regexp_extract_all(dated, F.lit(VALUE_PATTERN), 1)
@@ -55,7 +59,7 @@ def parse_inserts(lines: DataFrame) -> DataFrame:
         F.coalesce(two_digit_year_date(field["fecha_extraccion"]).cast("timestamp_ntz"),
                    F.try_to_timestamp(field["fecha_extraccion"]).cast("timestamp_ntz")).alias("fecha_extraccion"),
         F.coalesce(field["estado"], F.lit("COMPLETO")).alias("estado"),
-        F.coalesce(strip(field["necesita_respaldo"]).try_cast("smallint"), F.lit(0).cast("smallint")).alias(
+        F.coalesce(F.btrim(field["necesita_respaldo"], F.lit(WHITE)).try_cast("smallint"), F.lit(0).cast("smallint")).alias(
             "necesita_respaldo"),
         field["detalle_error"].alias("detalle_error"),
         payload.alias("datos_json"),

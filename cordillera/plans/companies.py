@@ -7,7 +7,7 @@ through a per-company reduction of the register first, so register duplicates ne
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cordillera.functions.numbers import integral_number, to_number
@@ -116,6 +116,36 @@ def revenue_by_province(clean_ranking: DataFrame, clean_directory: DataFrame) ->
     )
 
 
+def company_revenue_growth(clean_ranking: DataFrame) -> DataFrame:
+    """Year-over-year revenue and asset growth per company, from each company's largest row per year.
+
+    A company's years are few, so the per-company window is small; duplicated ranking rows of a year
+    collapse to the row with the largest revenue (then assets) before the comparison.
+    """
+    rows = clean_ranking.filter(F.col("expediente").isNotNull() & F.col("anio").isNotNull())
+    order = F.struct(F.col("ingresos_ventas").isNotNull(), F.col("ingresos_ventas"),
+                     F.col("activos").isNotNull(), F.col("activos"))
+    yearly = rows.groupBy("expediente", "anio").agg(
+        F.max_by(F.struct("ciiu_n1", "ingresos_ventas", "activos"), order).alias("__r")
+    ).select("expediente", "anio", "__r.ciiu_n1", "__r.ingresos_ventas", "__r.activos")
+    history = Window.partitionBy("expediente").orderBy("anio")
+
+    def growth(c: str):
+        prev = F.lag(c).over(history)
+        return F.when(prev != 0, F.round((F.col(c) - prev) / F.abs(prev) * 100, 2))
+
+    return yearly.select(
+        "expediente", "anio", "ciiu_n1", "ingresos_ventas", "activos",
+        F.lag("anio").over(history).alias("anio_anterior"),
+        growth("ingresos_ventas").alias("crecimiento_ingresos_pct"),
+        growth("activos").alias("crecimiento_activos_pct"),
+    )
+
+
+def company_revenue_growth_at(spark: SparkSession, folder: str) -> DataFrame:
+    return company_revenue_growth(clean_company_ranking_at(spark, folder))
+
+
 def clean_company_ranking_at(spark: SparkSession, folder: str) -> DataFrame:
     return clean_company_ranking(read_table(spark, folder, "company_ranking"))
 

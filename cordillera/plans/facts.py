@@ -641,3 +641,21 @@ def payload_rejects_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def province_code_lookup_at(spark: SparkSession, folder: str) -> DataFrame:
     return province_code_lookup(_current(spark, folder), read_table(spark, folder, "company_directory"))
+
+
+def rejects_by_reason(current: DataFrame) -> DataFrame:
+    """Rejected current records per indicator and reason, with their share of the indicator's records.
+
+    A monitoring view of payload quality: which malformed values the extraction robot delivers, and
+    how often, across all eleven fact-feeding indicators and the price and spread series.
+    """
+    rejects = payload_rejects(current).unionByName(oil_risk_rejects(current))
+    counted = rejects.groupBy("indicador", "motivo").agg(F.count(F.lit(1)).cast("bigint").alias("registros"))
+    totals = current.groupBy("indicador").agg(F.count(F.lit(1)).alias("__total"))
+    share = F.round(F.try_divide(F.col("registros").cast("decimal(20,0)") * 100, F.col("__total").cast("decimal(20,0)")), 2)
+    return counted.join(totals, "indicador").select(
+        "indicador", "motivo", "registros", share.cast("decimal(5,2)").alias("pct_indicador"))
+
+
+def rejects_by_reason_at(spark: SparkSession, folder: str) -> DataFrame:
+    return rejects_by_reason(_current(spark, folder))

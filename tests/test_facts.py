@@ -139,3 +139,16 @@ def test_bands(spark):
     assert [r[0] for r in df.select(concentration_label(df.v)).collect()] == [
         "Alta concentración (>20%)", "Concentración media (10-20%)", "Concentración baja (5-10%)",
         "Concentración mínima (<5%)", "Concentración mínima (<5%)"]
+
+
+def test_rejects_by_reason(spark):
+    cur = env(spark, [
+        ("PIB_REAL_PER_CAPITA", "a", {"anio_fiscal": "2024P"}),
+        ("PIB_REAL_PER_CAPITA", "b", {"anio_fiscal": "2023P"}),
+        ("PIB_REAL_PER_CAPITA", "c", {"anio_fiscal": 2023}),
+        ("PIB_REAL_PER_CAPITA", "d", {"anio_fiscal": 2022}),
+        ("RIESGO_PAIS", "e", {"valor": 1}),
+    ])
+    got = {(r.indicador, r.motivo): (r.registros, r.pct_indicador) for r in facts.rejects_by_reason(cur).collect()}
+    assert got == {("PIB_REAL_PER_CAPITA", "anio no entero"): (2, Decimal("50.00")),
+                   ("RIESGO_PAIS", "fecha_fiscal ausente"): (1, Decimal("100.00"))}

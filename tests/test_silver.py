@@ -112,3 +112,15 @@ def test_company_files(spark):
     profile = company_directory_profile(directory).first().asDict()
     assert profile == {"filas_entrada": 5, "filas": 3, "empresas": 2, "provincias": 1, "sin_expediente": 1,
                        "ruc_invalido": 1}
+
+
+def test_company_revenue_growth(spark):
+    from cordillera.plans.companies import company_revenue_growth
+    rows = spark.createDataFrame([
+        (2020, 1, "G", 100.0, 10.0), (2020, 1, "G", 50.0, 10.0), (2021, 1, "G", 150.0, None),
+        (2023, 1, "G", None, 5.0), (2021, 2, "C", 0.0, 1.0), (2022, 2, "C", 10.0, 2.0), (2022, None, "C", 1.0, 1.0),
+    ], "anio int, expediente bigint, ciiu_n1 string, ingresos_ventas double, activos double")
+    got = {(r.expediente, r.anio): (r.anio_anterior, r.crecimiento_ingresos_pct, r.crecimiento_activos_pct)
+           for r in company_revenue_growth(rows).collect()}
+    assert got == {(1, 2020): (None, None, None), (1, 2021): (2020, 50.0, None), (1, 2023): (2021, None, None),
+                   (2, 2021): (None, None, None), (2, 2022): (2021, None, 100.0)}

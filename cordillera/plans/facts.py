@@ -122,7 +122,7 @@ def _first_last(df: DataFrame, key: list[str], first: list[str], last: list[str]
 OIL_INDICATORS = ["PRECIO_PETROLEO_WTI", "RIESGO_PAIS"]
 
 
-def _oil_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
+def oil_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     rec = _records(current, OIL_INDICATORS, "fecha_fiscal string, valor string")
     fecha_text = _text(F.col("j.fecha_fiscal"))
     fecha = F.when(fecha_text.rlike(ISO_DATE_PATTERN), F.try_to_date(fecha_text, "yyyy-MM-dd"))
@@ -138,7 +138,7 @@ def _oil_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def expand_oil_risk(current: DataFrame) -> DataFrame:
     """One row per date: last WTI price (4 decimals) and last spread (truncated) by dato_clave."""
-    accepted, _ = _oil_records(current)
+    accepted, _ = oil_records(current)
     value = F.coalesce(_text(F.col("__valor")).try_cast("decimal(38,12)"), F.lit(0).cast("decimal(38,12)"))
     is_wti = F.col("indicador") == "PRECIO_PETROLEO_WTI"
     per_date = accepted.groupBy("fecha").agg(
@@ -153,7 +153,7 @@ def expand_oil_risk(current: DataFrame) -> DataFrame:
 
 
 def oil_risk_rejects(current: DataFrame) -> DataFrame:
-    return _oil_records(current)[1]
+    return oil_records(current)[1]
 
 
 # ---------------------------------------------------------------- business expectations
@@ -162,7 +162,7 @@ IEE_METRICS = {"iee_global": "iee_global", "iee_comercio": "comercio", "iee_cons
                "iee_manufactura": "manufactura", "iee_servicios": "servicios"}
 
 
-def _expectation_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
+def expectation_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     schema = ("periodo_fiscal string, fecha_publicacion string, metricas struct<"
               + ", ".join(f"{k} string" for k in IEE_METRICS.values()) + ">")
     rec = _records(current, ["BCE_IEE_GLOBAL"], schema)
@@ -183,7 +183,7 @@ def _expectation_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def expand_expectations(current: DataFrame) -> DataFrame:
     """One row per month; the last record of a date sets every index (2 decimals)."""
-    accepted, _ = _expectation_records(current)
+    accepted, _ = expectation_records(current)
     typed = accepted.select("fecha", "dato_clave", "fecha_extraccion",
                             *[_rounded(F.col(f"__{dst}"), 2, 6).alias(dst) for dst in IEE_METRICS])
     return _first_last(typed, ["fecha"], [], [*IEE_METRICS, "fecha_extraccion"])
@@ -199,7 +199,7 @@ def _year_of(*candidates: Column, default: int = 2000) -> tuple[Column, Column]:
     return year, bad
 
 
-def _gdp_records(current: DataFrame, indicator: str, measures: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+def gdp_records(current: DataFrame, indicator: str, measures: dict[str, str]) -> tuple[DataFrame, DataFrame]:
     schema = "anio_fiscal string, anio string, " + ", ".join(f"{src} string" for src in measures.values())
     rec = _records(current, [indicator], schema)
     year, bad_year = _year_of(F.col("j.anio_fiscal"), F.col("j.anio"))
@@ -223,7 +223,7 @@ REAL_GDP_TYPES = {"pib_musd": (4, 14), "poblacion": (4, 14), "pib_percapita": (4
 
 def expand_gdp_real(current: DataFrame) -> DataFrame:
     """One row per year of real GDP; the last record of a year sets every column."""
-    accepted, _ = _gdp_records(current, "PIB_REAL_PER_CAPITA", REAL_GDP_MEASURES)
+    accepted, _ = gdp_records(current, "PIB_REAL_PER_CAPITA", REAL_GDP_MEASURES)
     typed = accepted.select("fecha", "dato_clave", "fecha_extraccion",
                             *[_rounded(F.col(f"__{c}"), s, p).alias(c) for c, (s, p) in REAL_GDP_TYPES.items()])
     return _first_last(typed, ["fecha"], [], [*REAL_GDP_MEASURES, "fecha_extraccion"])
@@ -231,7 +231,7 @@ def expand_gdp_real(current: DataFrame) -> DataFrame:
 
 def expand_gdp_nominal(current: DataFrame) -> DataFrame:
     """One row per year of nominal per-capita GDP (2 decimals)."""
-    accepted, _ = _gdp_records(current, "PIB_NOMINAL_PER_CAPITA", {"pib_percapita_nominal_usd": "pib_pc_nominal_usd"})
+    accepted, _ = gdp_records(current, "PIB_NOMINAL_PER_CAPITA", {"pib_percapita_nominal_usd": "pib_pc_nominal_usd"})
     typed = accepted.select("fecha", "dato_clave", "fecha_extraccion",
                             _rounded(F.col("__pib_percapita_nominal_usd"), 2, 12).alias("pib_percapita_nominal_usd"))
     return _first_last(typed, ["fecha"], [], ["pib_percapita_nominal_usd", "fecha_extraccion"])
@@ -242,7 +242,7 @@ def expand_gdp_nominal(current: DataFrame) -> DataFrame:
 LABOUR_METRICS = ["nacional_total", "area_urbana", "area_rural", "sexo_hombre", "sexo_mujer"]
 
 
-def _labour_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
+def labour_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     schema = ("anio_fiscal string, mes_fiscal string, periodo_original string, nombre_indicador string, "
               "metricas struct<" + ", ".join(f"{m} string" for m in LABOUR_METRICS) + ">")
     rec = _records(current, ["INEC_ENEMDU_POBLACIONES"], schema)
@@ -269,7 +269,7 @@ def _labour_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def expand_labour_survey(current: DataFrame) -> DataFrame:
     """One row per (month, indicator name); the first record sets the period label and by-sex values."""
-    accepted, _ = _labour_records(current)
+    accepted, _ = labour_records(current)
     typed = accepted.select("fecha", "nombre_indicador", "dato_clave", "fecha_extraccion", "periodo_original",
                             *[_rounded(F.col(f"__{m}"), 2, 14).alias(m) for m in LABOUR_METRICS])
     out = _first_last(typed, ["fecha", "nombre_indicador"], ["periodo_original", "sexo_hombre", "sexo_mujer"],
@@ -279,7 +279,7 @@ def expand_labour_survey(current: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- canton value added
 
-def _value_added_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
+def value_added_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     schema = ("anio string, provincia string, codigo_provincia string, canton string, codigo_canton string, "
               "sectores string")
     rec = _records(current, ["VAB_CANTONAL_CIIU"], schema)
@@ -306,8 +306,8 @@ def _value_added_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _split(typed, reason)
 
 
-def _value_added_rows(current: DataFrame) -> DataFrame:
-    accepted, _ = _value_added_records(current)
+def value_added_rows(current: DataFrame) -> DataFrame:
+    accepted, _ = value_added_records(current)
     exploded = accepted.select(
         "fecha", "cod_provincia", "cod_canton", "dato_clave", "fecha_extraccion", "__prov_raw", "__canton_raw",
         F.explode(F.coalesce(F.col("__sectores"), F.create_map().cast("map<string,string>"))).alias("sector", "__v"),
@@ -321,13 +321,13 @@ def _value_added_rows(current: DataFrame) -> DataFrame:
 
 def expand_value_added(current: DataFrame) -> DataFrame:
     """One row per (year, province, canton, sector); NULL year and canton code match NULL."""
-    return _value_added_rows(current).select(
+    return value_added_rows(current).select(
         "fecha", "cod_provincia", "cod_canton", "sector", "vab_miles_usd", "fecha_extraccion")
 
 
 # ---------------------------------------------------------------- employment matrix
 
-def _employment_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
+def employment_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     schema = "anio string, codigo_cie string, seccion string, industria string, valor string, unidad string"
     rec = _records(current, ["MATRIZ_EMPLEO_VAB", "MATRIZ_EMPLEO_TOTAL"], schema)
     digits = F.regexp_replace(F.coalesce(F.col("j.anio"), F.lit("")), "[^0-9]", "")
@@ -352,7 +352,7 @@ def _employment_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def expand_employment_matrix(current: DataFrame) -> DataFrame:
     """One row per (year, industry code, measure type); first record sets labels, last the value."""
-    accepted, _ = _employment_records(current)
+    accepted, _ = employment_records(current)
     typed = accepted.withColumn("valor", _rounded(F.col("__valor"), 2, 16))
     out = _first_last(typed, ["fecha", "codigo_cie", "tipo"], ["seccion", "industria", "unidad"],
                       ["valor", "fecha_extraccion"])
@@ -361,7 +361,7 @@ def expand_employment_matrix(current: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- census
 
-def _census_records(current: DataFrame, indicator: str, entries_key: str) -> tuple[DataFrame, DataFrame]:
+def census_records(current: DataFrame, indicator: str, entries_key: str) -> tuple[DataFrame, DataFrame]:
     schema = (f"provincia string, codigo_provincia string, canton string, sexo string, rango_edad string, "
               f"{entries_key} string")
     rec = _records(current, [indicator], schema)
@@ -390,8 +390,8 @@ def _census_records(current: DataFrame, indicator: str, entries_key: str) -> tup
     return accepted, rejected
 
 
-def _census_rows(current: DataFrame, indicator: str, entries_key: str, name: str, count: str) -> DataFrame:
-    accepted, _ = _census_records(current, indicator, entries_key)
+def census_rows(current: DataFrame, indicator: str, entries_key: str, name: str, count: str) -> DataFrame:
+    accepted, _ = census_records(current, indicator, entries_key)
     exploded = accepted.select(
         "cod_provincia", "canton", "sexo", "rango_edad", "dato_clave", "fecha_extraccion", "__prov_raw",
         "__canton_raw",
@@ -405,14 +405,14 @@ def _census_rows(current: DataFrame, indicator: str, entries_key: str, name: str
 
 def expand_census_activity(current: DataFrame) -> DataFrame:
     """One row per (province, canton, sex, age band, activity) of the 2022 census."""
-    out = _census_rows(current, "CENSO_RAMA_ACTIVIDAD", "ramas_actividad", "rama_actividad", "personas_ocupadas")
+    out = census_rows(current, "CENSO_RAMA_ACTIVIDAD", "ramas_actividad", "rama_actividad", "personas_ocupadas")
     return out.select("cod_provincia", "canton", "sexo", "rango_edad", "rama_actividad", "personas_ocupadas",
                       "anio_censo", "fecha_extraccion")
 
 
 def expand_census_occupation(current: DataFrame) -> DataFrame:
     """One row per (province, canton, sex, age band, occupation group) of the 2022 census."""
-    out = _census_rows(current, "CENSO_GRUPO_OCUPACION", "grupos_ocupacion", "grupo_ocupacion", "personas")
+    out = census_rows(current, "CENSO_GRUPO_OCUPACION", "grupos_ocupacion", "grupo_ocupacion", "personas")
     return out.select("cod_provincia", "canton", "sexo", "rango_edad", "grupo_ocupacion", "personas",
                       "anio_censo", "fecha_extraccion")
 
@@ -431,7 +431,7 @@ def _nonzero_int(c: Column) -> Column:
     return F.when(c != 0, c).try_cast("int")
 
 
-def _school_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
+def school_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     schema = ("periodo_lectivo string, anio_base string, institucion struct<"
               + ", ".join(f"{f} string" for f in SCHOOL_FIELDS)
               + ">, estudiantes_resumen struct<total_estudiantes string>, "
@@ -467,8 +467,8 @@ def _school_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _split(typed, reason)
 
 
-def _school_rows(current: DataFrame) -> DataFrame:
-    accepted, _ = _school_records(current)
+def school_rows(current: DataFrame) -> DataFrame:
+    accepted, _ = school_records(current)
     h = F.coalesce(_int(F.col("__h")), F.lit(0).cast("bigint"))
     m = F.coalesce(_int(F.col("__m")), F.lit(0).cast("bigint"))
     typed = accepted.select(
@@ -487,7 +487,7 @@ def _school_rows(current: DataFrame) -> DataFrame:
 
 def expand_schools(current: DataFrame) -> DataFrame:
     """One row per (school, school year) with enrolment and final-year secondary counts by sex."""
-    return _school_rows(current).select(
+    return school_rows(current).select(
         "amie", "periodo_lectivo", "anio_base", "cod_provincia", "cod_canton", "provincia", "canton",
         "nombre_institucion", "zona", "parroquia", "nivel_educacion", "sostenimiento", "total_estudiantes",
         "bach3_total", "bach3_femenino", "bach3_masculino", "fecha_extraccion",
@@ -496,7 +496,7 @@ def expand_schools(current: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- companies
 
-def _company_records(current: DataFrame, table: Mapping[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+def company_records(current: DataFrame, table: Mapping[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
     schema = ("periodo_reporte string, "
               "empresa_metadata struct<expediente string, ruc string, nombre string, situacion_legal string, "
               "tipo_compania string>, ubicacion struct<provincia string, canton string>, "
@@ -536,8 +536,8 @@ def _company_records(current: DataFrame, table: Mapping[str, str] | None = None)
     return lookup_province(accepted, F.col("__prov_raw"), "cod_provincia", table), rejected
 
 
-def _company_rows(current: DataFrame, table: Mapping[str, str] | None = None) -> DataFrame:
-    accepted, _ = _company_records(current, table)
+def company_rows(current: DataFrame, table: Mapping[str, str] | None = None) -> DataFrame:
+    accepted, _ = company_records(current, table)
     typed = accepted.withColumn("capital_suscrito", _rounded(F.col("__capital"), 2, 16))
     first = ["ruc", "nombre", "tipo_compania", "ciiu_nivel1", "ciiu_nivel6", "capital_suscrito", "ultimo_balance_anio"]
     last = ["cod_provincia", "provincia", "canton", "situacion_legal", "fecha_extraccion", "__prov_raw", "__canton_raw"]
@@ -546,7 +546,7 @@ def _company_rows(current: DataFrame, table: Mapping[str, str] | None = None) ->
 
 def expand_companies(current: DataFrame, table: Mapping[str, str] | None = None) -> DataFrame:
     """One row per (company file number, report period) with province code, status and capital."""
-    return _company_rows(current, table).select(
+    return company_rows(current, table).select(
         "expediente", "periodo_reporte", "cod_provincia", "provincia", "canton", "ruc", "nombre", "situacion_legal",
         "tipo_compania", "ciiu_nivel1", "ciiu_nivel6", "capital_suscrito", "ultimo_balance_anio", "fecha_extraccion",
     )
@@ -557,16 +557,16 @@ def expand_companies(current: DataFrame, table: Mapping[str, str] | None = None)
 def payload_rejects(current: DataFrame) -> DataFrame:
     """Current records of the eleven non-price indicators that their expander rejects, with a reason."""
     parts = [
-        _expectation_records(current)[1],
-        _gdp_records(current, "PIB_REAL_PER_CAPITA", REAL_GDP_MEASURES)[1],
-        _gdp_records(current, "PIB_NOMINAL_PER_CAPITA", {"pib_percapita_nominal_usd": "pib_pc_nominal_usd"})[1],
-        _labour_records(current)[1],
-        _value_added_records(current)[1],
-        _employment_records(current)[1],
-        _census_records(current, "CENSO_RAMA_ACTIVIDAD", "ramas_actividad")[1],
-        _census_records(current, "CENSO_GRUPO_OCUPACION", "grupos_ocupacion")[1],
-        _school_records(current)[1],
-        _company_records(current)[1],
+        expectation_records(current)[1],
+        gdp_records(current, "PIB_REAL_PER_CAPITA", REAL_GDP_MEASURES)[1],
+        gdp_records(current, "PIB_NOMINAL_PER_CAPITA", {"pib_percapita_nominal_usd": "pib_pc_nominal_usd"})[1],
+        labour_records(current)[1],
+        value_added_records(current)[1],
+        employment_records(current)[1],
+        census_records(current, "CENSO_RAMA_ACTIVIDAD", "ramas_actividad")[1],
+        census_records(current, "CENSO_GRUPO_OCUPACION", "grupos_ocupacion")[1],
+        school_records(current)[1],
+        company_records(current)[1],
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -84,8 +84,8 @@ def gold_oil_moving_avg(oil: DataFrame, as_of: dt.date | str | None = None, wind
     prev = F.lag("precio_wti").over(ordered)
     out = recent.select(
         "fecha", F.year("fecha").alias("anio"), F.month("fecha").alias("mes"), "precio_wti", "riesgo_pais_pb",
-        F.avg("precio_wti").over(trailing).cast("double").alias("wti_promedio_30d"),
-        F.avg("riesgo_pais_pb").over(trailing).cast("double").alias("riesgo_promedio_30d"),
+        F.avg(F.col("precio_wti").cast("double")).over(trailing).alias("wti_promedio_30d"),
+        F.avg(F.col("riesgo_pais_pb").cast("double")).over(trailing).alias("riesgo_promedio_30d"),
         _pct((F.col("precio_wti") - prev) * 100, prev).alias("var_wti_pct_diario"),
     )
     return attach_row(out, stamps).orderBy("fecha")
@@ -303,7 +303,7 @@ def gold_expectations_vs_gdp_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_value_added_by_sector_at(spark: SparkSession, folder: str) -> DataFrame:
     cur = _current(spark, folder)
-    return gold_value_added_by_sector(facts._value_added_rows(cur), dim_geography(geography_contributions(cur)))
+    return gold_value_added_by_sector(facts.value_added_rows(cur), dim_geography(geography_contributions(cur)))
 
 
 def companies_by_province_status_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,7 +122,7 @@ def gold_tables(current: DataFrame) -> dict[str, DataFrame]:
         "gold_graduates_vs_companies": gold.gold_graduates_vs_companies(
             facts.expand_schools(current), facts.expand_companies(current), geo, contributions),
         "gold_expectations_vs_gdp": gold.gold_expectations_vs_gdp(real, facts.expand_expectations(current)),
-        "gold_value_added_by_sector": gold.gold_value_added_by_sector(facts._value_added_rows(current), geo),
+        "gold_value_added_by_sector": gold.gold_value_added_by_sector(facts.value_added_rows(current), geo),
     }
 
 

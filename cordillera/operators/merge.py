@@ -28,7 +28,7 @@ ENVELOPE_COLUMNS = [
     "indicador", "dato_clave", "fecha_extraccion", "estado", "necesita_respaldo", "detalle_error",
     "datos_json", "hash_contenido", "last_arrival_id",
 ]
-DEFAULT_BUCKET_WIDTH = 1 << 20
+DEFAULT_BUCKET_WIDTH = 1 << 16
 
 
 def is_valid_json(c: Column) -> Column:

@@ -80,10 +80,12 @@ def company_directory_profile(directory: DataFrame) -> DataFrame:
 def company_ranking_latest(clean_ranking: DataFrame) -> DataFrame:
     """Each company's newest ranking row; within a year the largest revenue, then assets, NULL lowest."""
     rows = clean_ranking.filter(F.col("expediente").isNotNull() & F.col("anio").isNotNull())
+    # Newest year, then revenue, then assets (NULL lowest); the remaining columns only make ties
+    # between otherwise equal rows deterministic.
     order = F.struct(
         F.col("anio"),
-        F.col("ingresos_ventas").isNotNull(), F.col("ingresos_ventas"),
-        F.col("activos").isNotNull(), F.col("activos"),
+        *[part for c in [*RANKING_MEASURES[:2], *RANKING_MEASURES[2:], "ciiu_n1"]
+          for part in (F.col(c).isNotNull(), F.col(c))],
     )
     payload = F.struct("anio", "ciiu_n1", *RANKING_MEASURES)
     latest = rows.groupBy("expediente").agg(F.max_by(payload, order).alias("__r"))
@@ -210,3 +212,45 @@ SELECT count(*) AS filas_entrada,
        count(*) FILTER (WHERE expediente IS NOT NULL AND NOT ruc_ok) AS ruc_invalido
 FROM checked
 """
+
+CLEAN_RANKING_SQL = f"""
+SELECT {_integral_sql('anio', 'INTEGER')} AS anio, {_integral_sql('expediente', 'BIGINT')} AS expediente,
+       nullif(trim(nombre), '') AS nombre, nullif(trim(tamanio), '') AS tamanio,
+       upper(nullif(trim(ciiu_n1), '')) AS ciiu_n1, upper(nullif(trim(ciiu_n6), '')) AS ciiu_n6,
+       nullif(trim(provincia), '') AS provincia, nullif(trim(total_gastos), '') AS total_gastos,
+       nullif(trim(impuesto_renta), '') AS impuesto_renta, {_number_sql('ingresos_ventas')} AS ingresos_ventas,
+       {_number_sql('activos')} AS activos, {_number_sql('patrimonio')} AS patrimonio,
+       {_number_sql('utilidad_an_imp')} AS utilidad_an_imp, {_number_sql('n_empleados')} AS n_empleados
+FROM company_ranking
+WHERE nullif(trim(ingresos_ventas), '') IS NOT NULL OR nullif(trim(activos), '') IS NOT NULL
+"""
+
+CLEAN_COMPANY_RANKING_SQL = CLEAN_RANKING_SQL
+
+COMPANY_RANKING_LATEST_SQL = f"""
+SELECT expediente, anio, ciiu_n1, ingresos_ventas, activos, patrimonio, utilidad_an_imp, n_empleados
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY expediente
+                                 ORDER BY anio DESC, ingresos_ventas DESC NULLS LAST, activos DESC NULLS LAST,
+                                          patrimonio DESC NULLS LAST, utilidad_an_imp DESC NULLS LAST,
+                                          n_empleados DESC NULLS LAST, ciiu_n1 DESC NULLS LAST) AS n
+    FROM ({CLEAN_RANKING_SQL}) WHERE expediente IS NOT NULL AND anio IS NOT NULL)
+WHERE n = 1
+"""
+
+REVENUE_BY_PROVINCE_SQL = f"""
+WITH directory AS (
+    SELECT {_integral_sql('expediente', 'BIGINT')} AS expediente,
+           CASE WHEN length(nullif(trim(pro_codigo), '')) >= 2 THEN nullif(trim(pro_codigo), '')
+                ELSE lpad(nullif(trim(pro_codigo), ''), 2, '0') END AS pro_codigo
+    FROM company_directory
+    WHERE regexp_full_match(nullif(trim(ruc), ''), '[0-9]{{13}}')
+), codes AS (
+    SELECT expediente, min(pro_codigo) AS pro_codigo FROM directory WHERE expediente IS NOT NULL GROUP BY expediente
+)
+SELECT r.anio, c.pro_codigo, count(DISTINCT r.expediente) AS empresas, sum(r.ingresos_ventas) AS ingresos_total,
+       sum(r.activos) AS activos_total
+FROM ({CLEAN_RANKING_SQL}) r LEFT JOIN codes c USING (expediente)
+WHERE r.expediente IS NOT NULL AND r.anio IS NOT NULL
+GROUP BY r.anio, c.pro_codigo
+"""

@@ -97,16 +97,15 @@ def files_to_silver(spark: SparkSession, folder: str, out_root: str) -> DataFram
 def enrolment_snowflake_load(spark: SparkSession, sheet: DataFrame, out_root: str) -> DataFrame:
     """Clean the workbook rows once, build location, institution and enrolment tables, write and audit them."""
     clean = spark.read.parquet(replace_table(enrolment.enrolment_clean_rows(sheet), f"{out_root}/_clean_rows"))
-    locations = spark.read.parquet(replace_table(enrolment.dim_location(clean), f"{out_root}/dim_ubicacion"))
-    institutions = spark.read.parquet(
-        replace_table(enrolment.dim_institution(clean, locations), f"{out_root}/dim_institucion"))
-    fact = spark.read.parquet(replace_table(enrolment.fact_enrolment(clean), f"{out_root}/fact_matricula"))
+    paths = {"dim_ubicacion": replace_table(enrolment.dim_location(clean), f"{out_root}/dim_ubicacion")}
+    locations = spark.read.parquet(paths["dim_ubicacion"])
+    paths["dim_institucion"] = replace_table(enrolment.dim_institution(clean, locations), f"{out_root}/dim_institucion")
+    institutions = spark.read.parquet(paths["dim_institucion"])
+    paths["fact_matricula"] = replace_table(enrolment.fact_enrolment(clean), f"{out_root}/fact_matricula")
+    fact = spark.read.parquet(paths["fact_matricula"])
     audit_path = replace_table(enrolment.enrolment_constraint_audit(locations, institutions, fact), f"{out_root}/auditoria")
-    counts = _row_counts(spark, {"dim_ubicacion": f"{out_root}/dim_ubicacion",
-                                 "dim_institucion": f"{out_root}/dim_institucion",
-                                 "fact_matricula": f"{out_root}/fact_matricula"})
     audit = spark.read.parquet(audit_path).select(F.concat(F.lit("regla:"), "regla").alias("tabla"), "filas")
-    return counts.unionByName(audit)
+    return _row_counts(spark, paths).unionByName(audit)
 
 
 def gold_tables(current: DataFrame) -> dict[str, DataFrame]:

@@ -4,12 +4,14 @@ Landed envelope records arrive as files; a file stream feeds micro-batches to `f
 which merges each batch into the current envelope and rewrites the facts of the indicators the
 batch touched. The state lives in a shared folder:
 
-- `envelope/v=<batch id>`: the envelope after that batch (a new version per batch, never written over
-  the version being read), with a `seen_arrival_id` column: the highest arrival id seen per key;
-- `landed/batch=<batch id>`: the batch's valid rows, kept so that keys receiving rows older than
-  what they have already seen can be recomputed exactly from their history;
-- `facts/<table>/v=<batch id>`: refreshed fact tables;
-- `_commits/<batch id>`: written last; a batch with a commit marker is skipped when replayed;
+- `batches/<batch id>/<attempt>/envelope`: the envelope after that batch, with a `seen_arrival_id`
+  column (the highest arrival id seen per key); each attempt writes its own folder, so nothing is
+  ever written over a version being read and nothing is deleted;
+- `batches/<batch id>/<attempt>/landed`: the batch's valid rows, kept so that keys receiving rows
+  older than what they have already seen can be recomputed exactly from their history;
+- `batches/<batch id>/<attempt>/facts/<table>`: refreshed fact tables;
+- `_commits/<batch id>-<attempt>`: written last; it names the attempt whose outputs count, and a
+  batch with a commit marker is skipped when replayed;
 - `_checkpoint`: the stream's own offsets, so a restart resumes after the last committed batch.
 
 In the usual case, batches arrive in arrival order and each key is merged with just its stored row
@@ -18,12 +20,13 @@ In the usual case, batches arrive in arrival order and each key is merged with j
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cordillera.operators.merge import ENVELOPE_COLUMNS, KEY, apply_batch, hash_gated_upsert, is_valid_json
-from cordillera.operators.sinks import version_path, write_version
 from cordillera.plans import facts
 from cordillera.plans.dimensions import dim_geography, dim_time_build, geography_contributions
 
@@ -58,19 +61,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _committed_before(spark: SparkSession, state_root: str, batch_id: int) -> int | None:
-    """The highest committed batch id below `batch_id`."""
+def _commits(spark: SparkSession, state_root: str) -> dict[int, str]:
+    """Committed batch ids and the attempt each one kept."""
     fs, p = _hadoop_path(spark, f"{state_root}/_commits")
     if not fs.exists(p):
-        return None
-    ids = [int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit()]
-    ids = [i for i in ids if i < batch_id]
-    return max(ids) if ids else None
+        return {}
+    out = {}
+    for status in fs.listStatus(p):
+        batch, _, attempt = status.getPath().getName().partition("-")
+        if batch.isdigit() and attempt:
+            out[int(batch)] = attempt
+    return out
+
+
+def _batch_root(state_root: str, batch_id: int, attempt: str) -> str:
+    return f"{state_root}/batches/{batch_id}/{attempt}"
 
 
-def _mark_committed(spark: SparkSession, state_root: str, batch_id: int) -> None:
-    fs, p = _hadoop_path(spark, f"{state_root}/_commits/{batch_id}")
-    fs.create(p, True).close()
+def _mark_committed(spark: SparkSession, state_root: str, batch_id: int, attempt: str) -> None:
+    fs, p = _hadoop_path(spark, f"{state_root}/_commits/{batch_id}-{attempt}")
+    fs.create(p, False).close()
 
 
 def _empty_state(spark: SparkSession, landed: DataFrame) -> DataFrame:
@@ -102,30 +112,37 @@ def merge_batch(spark: SparkSession, state: DataFrame, landed: DataFrame, histor
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str) -> None:
     """foreachBatch body: merge one micro-batch, publish the envelope version and refresh touched facts."""
-    if _exists(spark, f"{state_root}/_commits/{batch_id}"):
+    commits = _commits(spark, state_root)
+    if batch_id in commits:
         return  # a replayed batch that was already applied
-    landed_path = f"{state_root}/landed/batch={batch_id}"
-    batch.filter(is_valid_json(F.col("datos_json"))).write.mode("overwrite").parquet(landed_path)
+    attempt = uuid.uuid4().hex[:12]
+    out = _batch_root(state_root, batch_id, attempt)
+    earlier = sorted(b for b in commits if b < batch_id)
+
+    landed_path = f"{out}/landed"
+    batch.filter(is_valid_json(F.col("datos_json"))).write.mode("errorifexists").parquet(landed_path)
     landed = spark.read.parquet(landed_path)
-    history = spark.read.parquet(f"{state_root}/landed").drop("batch")
+    history_paths = [f"{_batch_root(state_root, b, commits[b])}/landed" for b in earlier] + [landed_path]
+    history = spark.read.parquet(*history_paths)
 
-    previous = _committed_before(spark, state_root, batch_id)
-    env_root = f"{state_root}/envelope"
-    state = spark.read.parquet(version_path(env_root, previous)) if previous is not None else _empty_state(spark, landed)
-    new_path = write_version(merge_batch(spark, state, landed, history), env_root, version=batch_id)
-    envelope = spark.read.parquet(new_path).drop("seen_arrival_id")
+    if earlier:
+        state = spark.read.parquet(f"{_batch_root(state_root, earlier[-1], commits[earlier[-1]])}/envelope")
+    else:
+        state = _empty_state(spark, landed)
+    envelope_path = f"{out}/envelope"
+    merge_batch(spark, state, landed, history).write.mode("errorifexists").parquet(envelope_path)
+    envelope = spark.read.parquet(envelope_path).drop("seen_arrival_id")
 
     # The set of indicators is small and fixed (13 source codes).
     touched = {r[0] for r in landed.select("indicador").distinct().collect()}
-    for table, (indicators, build) in FACT_SOURCES.items():
-        if touched & set(indicators):
-            write_version(build(envelope), f"{state_root}/facts/{table}", version=batch_id)
+    tables = {table: build for table, (indicators, build) in FACT_SOURCES.items() if touched & set(indicators)}
     if touched & DATED_INDICATORS:
-        write_version(dim_time_build(envelope), f"{state_root}/facts/dim_tiempo", version=batch_id)
+        tables["dim_tiempo"] = dim_time_build
     if touched & GEO_INDICATORS:
-        write_version(dim_geography(geography_contributions(envelope)), f"{state_root}/facts/dim_geografia",
-                      version=batch_id)
-    _mark_committed(spark, state_root, batch_id)
+        tables["dim_geografia"] = lambda env: dim_geography(geography_contributions(env))
+    for table, build in tables.items():
+        build(envelope).write.mode("errorifexists").parquet(f"{out}/facts/{table}")
+    _mark_committed(spark, state_root, batch_id, attempt)
 
 
 def start_envelope_refresh(spark: SparkSession, landed_stream: DataFrame, state_root: str,
@@ -138,23 +155,20 @@ def start_envelope_refresh(spark: SparkSession, landed_stream: DataFrame, state_
     return writer.start()
 
 
-def latest_committed(spark: SparkSession, state_root: str) -> int | None:
-    return _committed_before(spark, state_root, 1 << 62)
-
-
 def current_envelope_from_state(spark: SparkSession, state_root: str) -> DataFrame:
     """The envelope after the last committed batch."""
-    last = latest_committed(spark, state_root)
-    if last is None:
+    commits = _commits(spark, state_root)
+    if not commits:
         raise ValueError(f"no committed batch under {state_root}")
-    return spark.read.parquet(version_path(f"{state_root}/envelope", last)).select(*ENVELOPE_COLUMNS)
+    last = max(commits)
+    return spark.read.parquet(f"{_batch_root(state_root, last, commits[last])}/envelope").select(*ENVELOPE_COLUMNS)
 
 
 def latest_fact_table(spark: SparkSession, state_root: str, table: str) -> DataFrame:
     """The newest committed version of a refreshed fact table."""
-    from cordillera.operators.sinks import list_versions
-    last = latest_committed(spark, state_root)
-    versions = [v for v in list_versions(spark, f"{state_root}/facts/{table}") if last is not None and v <= last]
-    if not versions:
-        raise ValueError(f"no version of {table} under {state_root}")
-    return spark.read.parquet(version_path(f"{state_root}/facts/{table}", versions[-1]))
+    commits = _commits(spark, state_root)
+    for b in sorted(commits, reverse=True):
+        path = f"{_batch_root(state_root, b, commits[b])}/facts/{table}"
+        if _exists(spark, f"{path}/_SUCCESS"):
+            return spark.read.parquet(path)
+    raise ValueError(f"no version of {table} under {state_root}")

@@ -80,6 +80,8 @@ def clean_value_added(sheet_rows: DataFrame, source_file: str = VALUE_ADDED_FILE
         F.posexplode("cells").alias("__pos", "__raw"),
     ).filter(F.col("__code").rlike(r"^[0-9]+$") & (F.col("__pos") >= 2))
     joined = provinces.join(F.broadcast(header), "source_file")
+    # Only columns under a header cell are year columns; cells past the header's end are ignored.
+    joined = joined.filter(F.col("__pos") < F.size("__hdr"))
     label = F.try_element_at(F.col("__hdr"), (F.col("__pos") + 1).cast("int"))
     year = F.regexp_extract(label, r"([0-9]{4})", 1)
     out = joined.select(

@@ -44,7 +44,8 @@ def _unwrap_json(v: Column) -> Column:
 def parse_inserts(lines: DataFrame) -> DataFrame:
     """Insert lines with their unquoted values and a rejection reason (NULL when the insert lands)."""
     head = F.lower(F.substring(F.regexp_replace("line", r"^\s+", ""), 1, len(INSERT_PREFIX)))
-    inserts = lines.filter(head == INSERT_PREFIX)
+    # Rows repeated with the same (source_file, line_no) are copies of one line and count once.
+    inserts = lines.filter(head == INSERT_PREFIX).dropDuplicates(["source_file", "line_no"])
     values_text = F.regexp_extract(F.col("line"), VALUES_PATTERN, 1)
     dated = F.regexp_replace(values_text, DATE_CALL_PATTERN, "'$1'")
     raw = F.regexp_extract_all(dated, F.lit(VALUE_PATTERN), 1)

@@ -59,18 +59,23 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each file line once: rows repeated with the same (source_file, line_no) are copies."""
+    return lines.dropDuplicates(["source_file", "line_no"])
+
+
 def register_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its header fields."""
-    return lines.filter(F.col("line_no") == HEADER_LINE).select(
+    return distinct_lines(lines.filter(F.col("line_no") == HEADER_LINE)).select(
         "source_file", split_fields(F.col("line")).alias("__hdr")
     )
 
 
 def register_data_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines after the header, with their fields and their file's header."""
-    data = lines.filter(
+    data = distinct_lines(lines.filter(
         (F.col("line_no") > HEADER_LINE) & (F.regexp_replace("line", r"^[\s\x{FEFF}]+|\s+$", "") != "")
-    ).select("source_file", "line_no", split_fields(F.col("line")).alias("__fields"))
+    )).select("source_file", "line_no", split_fields(F.col("line")).alias("__fields"))
     return data.join(F.broadcast(register_headers(lines)), "source_file")
 
 

@@ -19,8 +19,11 @@ def cell(i: int | Column, cells: str = "cells") -> Column:
 
 
 def file_rows(sheet_rows: DataFrame, source_file: str) -> DataFrame:
-    """Rows of one file; the filter is pushed into the Parquet scan."""
-    return sheet_rows.filter(F.col("source_file") == source_file)
+    """Rows of one file, each sheet row once; the filter is pushed into the Parquet scan.
+
+    Rows repeated with the same (source_file, row_no) are copies of one sheet row and count once.
+    """
+    return sheet_rows.filter(F.col("source_file") == source_file).dropDuplicates(["source_file", "row_no"])
 
 
 def header_positions(sheet_rows: DataFrame, header_row: int, names: dict[str, str]) -> DataFrame:

@@ -97,3 +97,10 @@ def test_odd_dump_matches_reference(spark, data_root):
         got[(r.source_file, r.line_no)] = r.reason or (
             r.indicador, r.estado, r.detalle_error, r.datos_json, r.dato_clave, r.hash_contenido)
     assert got == exp
+
+
+def test_copied_lines_count_once(spark):
+    lines = spark.createDataFrame(HAND_LINES, "source_file string, line_no bigint, line string")
+    doubled = lines.unionByName(lines)  # every line delivered twice, as copies
+    assert dump_to_envelope(doubled).count() == dump_to_envelope(lines).count()
+    assert dump_reject_report(doubled).count() == dump_reject_report(lines).count()

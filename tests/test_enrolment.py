@@ -106,3 +106,13 @@ def test_register_scan_and_clean(spark):
     assert len(req) == 24
     assert req["bach3_fem_promovidos"].presente is False and req["bach3_fem_promovidos"].llenas == 0
     assert req["bach3_femenino"].filas == 2 and req["bach3_femenino"].llenas == 1
+
+
+def test_copied_register_lines_count_once(spark):
+    lines = register_lines(spark)
+    doubled = lines.unionByName(lines)  # every line delivered twice, as copies
+    once = school_register_scan(lines)
+    twice = school_register_scan(doubled)
+    assert twice.count() == once.count() and twice.exceptAll(once).count() == 0
+    req = {r.columna: r.filas for r in register_required_columns(doubled).collect()}
+    assert req["amie"] == 2

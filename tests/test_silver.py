@@ -124,3 +124,12 @@ def test_company_revenue_growth(spark):
            for r in company_revenue_growth(rows).collect()}
     assert got == {(1, 2020): (None, None, None), (1, 2021): (2020, 50.0, None), (1, 2023): (2021, None, None),
                    (2, 2021): (None, None, None), (2, 2022): (2021, None, 100.0)}
+
+
+def test_copied_sheet_rows_count_once(spark):
+    rows = [
+        ("vab_provincial.xlsx", "v", 8, ["COD.", "Provincia", "2022"]),
+        ("vab_provincial.xlsx", "v", 9, ["01", "Azuay", "10"]),
+    ]
+    once = silver.clean_value_added(sheet(spark, rows)).count()
+    assert silver.clean_value_added(sheet(spark, rows + rows)).count() == once == 1

@@ -4,9 +4,11 @@ Landed envelope records arrive as files; a file stream feeds micro-batches to `f
 which merges each batch into the current envelope and rewrites the facts of the indicators the
 batch touched. The state lives in a shared folder:
 
-- `batches/<batch id>/<attempt>/envelope`: the envelope after that batch, with a `seen_arrival_id`
-  column (the highest arrival id seen per key); each attempt writes its own folder, so nothing is
-  ever written over a version being read and nothing is deleted;
+- `batches/<batch id>/<attempt>/envelope/__part=<indicador>`: the envelope rows of each indicator the
+  batch touched, with a `seen_arrival_id` column (the highest arrival id seen per key); an indicator's
+  current rows are in the newest committed batch that wrote it, so a batch rewrites only the
+  indicators it touches, and each attempt writes its own folder (nothing is written over a version
+  being read, nothing is deleted);
 - `batches/<batch id>/<attempt>/landed`: the batch's valid rows, kept so that keys receiving rows
   older than what they have already seen can be recomputed exactly from their history;
 - `batches/<batch id>/<attempt>/facts/<table>`: refreshed fact tables;
@@ -47,6 +49,11 @@ FACT_SOURCES = {
 DATED_INDICATORS = {"PRECIO_PETROLEO_WTI", "RIESGO_PAIS", "BCE_IEE_GLOBAL", "PIB_REAL_PER_CAPITA",
                     "PIB_NOMINAL_PER_CAPITA", "INEC_ENEMDU_POBLACIONES", "VAB_CANTONAL_CIIU", "MATRIZ_EMPLEO_VAB",
                     "MATRIZ_EMPLEO_TOTAL"}
+ENVELOPE_TYPES = {
+    "indicador": "string", "dato_clave": "string", "fecha_extraccion": "timestamp_ntz", "estado": "string",
+    "necesita_respaldo": "smallint", "detalle_error": "string", "datos_json": "string", "hash_contenido": "string",
+    "last_arrival_id": "bigint",
+}
 GEO_INDICATORS = {"VAB_CANTONAL_CIIU", "CENSO_RAMA_ACTIVIDAD", "CENSO_GRUPO_OCUPACION", "MINEDUC_AMIE_COSTA",
                   "SUPERCIAS_DIRECTORIO"}
 
@@ -110,8 +117,23 @@ def merge_batch(spark: SparkSession, state: DataFrame, landed: DataFrame, histor
     return untouched.unionByName(merged.select(*ENVELOPE_COLUMNS, "seen_arrival_id"))
 
 
+def _indicator_parts(spark: SparkSession, state_root: str, commits: dict[int, str],
+                     before: int) -> dict[str, str]:
+    """Per indicator, the folder of its current envelope rows among batches committed before `before`."""
+    parts: dict[str, str] = {}
+    for b in sorted((b for b in commits if b < before), reverse=True):
+        fs, p = _hadoop_path(spark, f"{_batch_root(state_root, b, commits[b])}/envelope")
+        if not fs.exists(p):
+            continue
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith("__part="):
+                parts.setdefault(name[len("__part="):], status.getPath().toString())
+    return parts
+
+
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str) -> None:
-    """foreachBatch body: merge one micro-batch, publish the envelope version and refresh touched facts."""
+    """foreachBatch body: merge one micro-batch, publish the touched indicators' envelope rows and facts."""
     commits = _commits(spark, state_root)
     if batch_id in commits:
         return  # a replayed batch that was already applied
@@ -122,19 +144,21 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_ro
     landed_path = f"{out}/landed"
     batch.filter(is_valid_json(F.col("datos_json"))).write.mode("errorifexists").parquet(landed_path)
     landed = spark.read.parquet(landed_path)
-    history_paths = [f"{_batch_root(state_root, b, commits[b])}/landed" for b in earlier] + [landed_path]
-    history = spark.read.parquet(*history_paths)
-
-    if earlier:
-        state = spark.read.parquet(f"{_batch_root(state_root, earlier[-1], commits[earlier[-1]])}/envelope")
-    else:
-        state = _empty_state(spark, landed)
-    envelope_path = f"{out}/envelope"
-    merge_batch(spark, state, landed, history).write.mode("errorifexists").parquet(envelope_path)
-    envelope = spark.read.parquet(envelope_path).drop("seen_arrival_id")
-
     # The set of indicators is small and fixed (13 source codes).
     touched = {r[0] for r in landed.select("indicador").distinct().collect()}
+    history_paths = [f"{_batch_root(state_root, b, commits[b])}/landed" for b in earlier] + [landed_path]
+    history = spark.read.parquet(*history_paths).filter(F.col("indicador").isin(*touched))
+
+    parts = _indicator_parts(spark, state_root, commits, batch_id)
+    touched_parts = [parts[i] for i in sorted(touched) if i in parts]
+    state = spark.read.parquet(*touched_parts) if touched_parts else _empty_state(spark, landed)
+    merged = merge_batch(spark, state, landed, history)
+    # One folder per touched indicator; the rows keep their indicador column.
+    merged.withColumn("__part", F.col("indicador")).write.mode("errorifexists").partitionBy("__part").parquet(
+        f"{out}/envelope")
+    parts.update(_indicator_parts(spark, state_root, {**commits, batch_id: attempt}, batch_id + 1))
+    envelope = (spark.read.parquet(*parts.values()) if parts else _empty_state(spark, landed)).drop("seen_arrival_id")
+
     tables = {table: build for table, (indicators, build) in FACT_SOURCES.items() if touched & set(indicators)}
     if touched & DATED_INDICATORS:
         tables["dim_tiempo"] = dim_time_build
@@ -156,12 +180,15 @@ def start_envelope_refresh(spark: SparkSession, landed_stream: DataFrame, state_
 
 
 def current_envelope_from_state(spark: SparkSession, state_root: str) -> DataFrame:
-    """The envelope after the last committed batch."""
+    """The envelope after the last committed batch: each indicator's newest committed rows."""
     commits = _commits(spark, state_root)
     if not commits:
         raise ValueError(f"no committed batch under {state_root}")
-    last = max(commits)
-    return spark.read.parquet(f"{_batch_root(state_root, last, commits[last])}/envelope").select(*ENVELOPE_COLUMNS)
+    parts = _indicator_parts(spark, state_root, commits, max(commits) + 1)
+    if not parts:
+        schema = ", ".join(f"{c} {t}" for c, t in ENVELOPE_TYPES.items())
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(*parts.values()).select(*ENVELOPE_COLUMNS)
 
 
 def latest_fact_table(spark: SparkSession, state_root: str, table: str) -> DataFrame:

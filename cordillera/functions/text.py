@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # Upper-case Latin letters that decompose into a base letter plus combining marks, and
 # their base letters, position by position. Folding upper-cases first, so only upper
 # case is listed; combining marks left by already-decomposed text are removed separately.
-ACCENTED_UPPER = "ÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇÝŸ"
-BASE_UPPER = "AAAAAAEEEEIIIIOOOOOUUUUNCYY"
+ACCENTED_UPPER = "ÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇÝŸĀĂĄĆĈĊČĎĒĔĖĘĚĜĞĠĢĤĨĪĬĮİĴĶĹĻĽŃŅŇŌŎŐŔŖŘŚŜŞŠŢŤŨŪŬŮŰŲŴŶŹŻŽ"
+BASE_UPPER = "AAAAAAEEEEIIIIOOOOOUUUUNCYYAAACCCCDEEEEEGGGGHIIIIIJKLLLNNNOOORRRSSSSTTUUUUUUWYZZZ"
 
 
 def _col(c: Column | str) -> Column:

@@ -61,3 +61,9 @@ def test_dates(spark):
         dt.date(2007, 12, 1), dt.date(2030, 1, 1), dt.date(1931, 1, 1), dt.date(2002, 3, 1), None, None]
     assert many(spark, two_digit_year_date, ["01/02/49", "01/02/50", "28/11/25", "31/02/25"]) == [
         dt.date(2049, 2, 1), dt.date(1950, 2, 1), dt.date(2025, 11, 28), None]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet="aeiounc ÁÉÍÓÚÜÑáéíóúüñçÇŠšŽžĆćŁ-", max_size=10), min_size=1, max_size=8))
+def test_fold_accents_property(spark, samples):
+    assert many(spark, fold_accents, samples) == [python_fold(s) for s in samples]

@@ -13,6 +13,7 @@ the public functions select the published columns.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cordillera.functions.dates import parse_calendar_date, safe_make_date
 from cordillera.functions.numbers import NUMBER_PATTERN, round_half_up
-from cordillera.functions.text import fold_accents, pad_code, strip, title_case
+from cordillera.functions.text import ACCENTED_UPPER, BASE_UPPER, fold_accents, pad_code, strip, title_case
 from cordillera.plans.envelope import current_envelope
 from cordillera.tables import read_table
 
@@ -88,22 +89,29 @@ def _bad_object(raw_object: Column) -> Column:
     return raw_object.isNotNull() & _entries(raw_object).isNull()
 
 
-def province_codes(spark: SparkSession, table: Mapping[str, str] | None = None) -> DataFrame:
-    """The province code table as a DataFrame keyed by folded name (bounded by the table itself)."""
-    table = DEFAULT_PROVINCE_CODES if table is None else table
-    df = spark.createDataFrame(list(table.items()), "nombre string, cod_provincia string")
-    return df.select(fold_accents("nombre").alias("__folded"), "cod_provincia").dropDuplicates(["__folded"])
+def fold_name(name: str) -> str:
+    """Python twin of `fold_accents` for parameter tables: strip, upper case, accents removed."""
+    upper = name.strip().upper().translate(str.maketrans(ACCENTED_UPPER, BASE_UPPER))
+    return "".join(ch for ch in unicodedata.normalize("NFD", upper) if not unicodedata.category(ch).startswith("M"))
 
 
-def lookup_province(df: DataFrame, raw: Column, out: str, table: Mapping[str, str] | None = None) -> DataFrame:
-    """Add `out`: the code of the folded raw name; NULL or unmatched names give 90.
+def province_code_map(table: Mapping[str, str] | None = None) -> Column:
+    """The province code table as a literal map keyed by folded name.
 
-    The code table has a fixed, small size, so it is broadcast to the record side.
+    The table is a small parameter, so it becomes part of the expression: no join, no shuffle.
+    When two names fold alike, the first one listed wins.
     """
-    codes = province_codes(df.sparkSession, table).withColumnRenamed("cod_provincia", out)
-    keyed = df.withColumn("__folded", fold_accents(F.coalesce(raw, F.lit(""))))
-    joined = keyed.join(F.broadcast(codes), "__folded", "left")
-    return joined.withColumn(out, F.coalesce(F.col(out), F.lit(UNKNOWN_PROVINCE))).drop("__folded")
+    table = DEFAULT_PROVINCE_CODES if table is None else table
+    folded: dict[str, str] = {}
+    for name, code in table.items():
+        folded.setdefault(fold_name(name), code)
+    return F.create_map(*[F.lit(x) for pair in folded.items() for x in pair])
+
+
+def lookup_province(df: DataFrame, raw: Column, out: str, table: Mapping[str, str] | None = None) -> DataFrame:
+    """Add `out`: the code of the folded raw name; NULL or unmatched names give 90."""
+    folded = fold_accents(F.coalesce(raw, F.lit("")))
+    return df.withColumn(out, F.coalesce(F.try_element_at(province_code_map(table), folded), F.lit(UNKNOWN_PROVINCE)))
 
 
 def _first_last(df: DataFrame, key: list[str], first: list[str], last: list[str]) -> DataFrame:

@@ -172,7 +172,7 @@ def revenue_by_province_at(spark: SparkSession, folder: str) -> DataFrame:
     return revenue_by_province(clean_company_ranking_at(spark, folder), clean_company_directory_at(spark, folder))
 
 
-# Reference SQL (DuckDB dialect, raw tables registered as views by name) for comparison tests.
+# Expected-result SQL (DuckDB dialect, raw tables registered as views by name) for comparison tests.
 _NUMBER = "'[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?'"
 
 

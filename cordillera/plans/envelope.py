@@ -100,7 +100,7 @@ def dump_reject_report_at(spark: SparkSession, folder: str) -> DataFrame:
     return dump_reject_report(read_table(spark, folder, "dump_lines"))
 
 
-# Reference SQL (DuckDB dialect, raw tables registered as views by name) for comparison tests.
+# Expected-result SQL (DuckDB dialect, raw tables registered as views by name) for comparison tests.
 # The current envelope: a row changes its key when its hash differs from the previous valid row's.
 CURRENT_ENVELOPE_SQL = """
 WITH valid AS (

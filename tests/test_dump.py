@@ -1,4 +1,4 @@
-"""Export-dump parsing against a character-level reference tokenizer."""
+"""Export-dump parsing against a plain-Python character-level tokenizer."""
 
 import json
 import os
@@ -89,7 +89,7 @@ def test_hand_lines(spark):
     assert str(landed[("f.sql", 4)].fecha_extraccion) == "1975-02-01 00:00:00"
 
 
-def test_odd_dump_matches_reference(spark, data_root):
+def test_odd_dump_matches_plain_tokenizer(spark, data_root):
     lines = spark.read.parquet(os.path.join(data_root, "odd", "dump_lines.parquet"))
     exp = expected([(r.source_file, r.line_no, r.line) for r in lines.collect()])
     got = {}

@@ -219,3 +219,65 @@ def clean_census_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def sheet_null_profile_at(spark: SparkSession, folder: str) -> DataFrame:
     return sheet_null_profile(read_table(spark, folder, "sheet_rows"))
+
+
+# Expected-result SQL (DuckDB dialect, raw tables registered as views by name) for comparison tests.
+def _cell_sql(i: int) -> str:
+    return f"nullif(trim(cells[{i}]), '')"
+
+
+def _number_sql(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN CAST({text} AS DOUBLE) END"
+
+
+def _date_sql(text: str) -> str:
+    return (f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({text}, '%Y-%m-%d') AS DATE) "
+            f"WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN CAST(try_strptime(substr({text}, 1, 10), '%Y-%m-%d') AS DATE) "
+            f"WHEN regexp_full_match({text}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
+            f"THEN CAST(try_strptime({text}, '%d/%m/%Y') AS DATE) END")
+
+
+CLEAN_REAL_GDP_SQL = f"""
+SELECT CAST(substr(c1, 1, 4) AS INTEGER) AS anio, {_number_sql('c2')} AS pib_musd, {_number_sql('c3')} AS poblacion,
+       {_number_sql('c4')} AS pib_percapita, {_number_sql('c5')} AS variacion_pct
+FROM (SELECT {_cell_sql(1)} AS c1, {_cell_sql(2)} AS c2, {_cell_sql(3)} AS c3, {_cell_sql(4)} AS c4, {_cell_sql(5)} AS c5
+      FROM sheet_rows WHERE source_file = 'pib_per_capita.xlsx' AND row_no > 9)
+WHERE regexp_full_match(c1, '[0-9]{{4}}(\\s*\\(p\\))?')
+"""
+
+CLEAN_NOMINAL_GDP_SQL = f"""
+SELECT fecha, year(fecha) AS anio, v AS pib_percapita_nominal_usd
+FROM (SELECT {_date_sql(_cell_sql(1))} AS fecha, {_number_sql(f"replace({_cell_sql(2)}, ',', '.')")} AS v
+      FROM sheet_rows WHERE source_file = 'pib_nominal.csv' AND row_no >= 1)
+WHERE fecha IS NOT NULL AND v IS NOT NULL
+"""
+
+CLEAN_EXPECTATIONS_SQL = f"""
+SELECT fecha, iee_global, iee_comercio, iee_construccion, iee_manufactura, iee_servicios
+FROM (
+    SELECT {_date_sql(_cell_sql(1))} AS fecha,
+           {', '.join(f"CASE WHEN {_number_sql(_cell_sql(i + 2))} BETWEEN 0 AND 200 THEN {_number_sql(_cell_sql(i + 2))} END AS {c}"
+                      for i, c in enumerate(INDEX_COLUMNS))},
+           row_number() OVER (PARTITION BY {_date_sql(_cell_sql(1))} ORDER BY row_no) AS n
+    FROM sheet_rows WHERE source_file = 'iee.xlsx' AND row_no > 7)
+WHERE fecha IS NOT NULL AND n = 1
+"""
+
+CLEAN_LABOUR_SURVEY_SQL = f"""
+SELECT fecha, year(fecha) AS anio, encuesta, periodo, indicador, total_nacional, total_urbana, total_rural
+FROM (
+    SELECT *, CASE WHEN m > 0 AND regexp_full_match(y, '[0-9]{{1,4}}')
+                   THEN make_date(CAST(y AS INTEGER) + CASE WHEN CAST(y AS INTEGER) <= 30 THEN 2000 ELSE 1900 END, m, 1)
+              END AS fecha
+    FROM (
+        SELECT {_cell_sql(1)} AS encuesta, {_cell_sql(2)} AS periodo, {_cell_sql(3)} AS indicador,
+               {_number_sql(_cell_sql(4))} AS total_nacional, {_number_sql(_cell_sql(5))} AS total_urbana,
+               {_number_sql(_cell_sql(6))} AS total_rural,
+               list_position(['ene', 'feb', 'mar', 'abr', 'may', 'jun', 'jul', 'ago', 'sep', 'oct', 'nov', 'dic'],
+                             lower(substr({_cell_sql(2)}, 1, 3))) AS m,
+               string_split(lower({_cell_sql(2)}), '-')[-1] AS y
+        FROM sheet_rows WHERE source_file = 'enemdu_tasas.xlsx' AND row_no >= 2))
+WHERE indicador IS NOT NULL
+"""

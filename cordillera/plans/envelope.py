@@ -156,7 +156,7 @@ UNION ALL SELECT 'longitud_excedida', count(*) FILTER (WHERE coalesce(length(ind
     OR coalesce(length(estado) > 15, false) OR coalesce(length(detalle_error) > 4000, false)
     OR coalesce(length(dato_clave) > 200, false) OR coalesce(length(hash_contenido) > 32, false)) FROM envelope_log
 UNION ALL SELECT 'json_invalido', count(*) FILTER (WHERE NOT coalesce(json_valid(datos_json), false)) FROM envelope_log
-UNION ALL SELECT 'clave_repetida', coalesce(sum(c - 1), 0) FROM (
+UNION ALL SELECT 'clave_repetida', CAST(coalesce(sum(c - 1), 0) AS BIGINT) FROM (
     SELECT count(*) AS c FROM envelope_log GROUP BY indicador, dato_clave)
 UNION ALL SELECT 'respaldo_invalido', count(*) FILTER (WHERE coalesce(necesita_respaldo NOT IN (0, 1), true))
 FROM envelope_log

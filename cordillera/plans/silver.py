@@ -248,7 +248,7 @@ WHERE regexp_full_match(c1, '[0-9]{{4}}(\\s*\\(p\\))?')
 """
 
 CLEAN_NOMINAL_GDP_SQL = f"""
-SELECT fecha, year(fecha) AS anio, v AS pib_percapita_nominal_usd
+SELECT fecha, CAST(year(fecha) AS INTEGER) AS anio, v AS pib_percapita_nominal_usd
 FROM (SELECT {_date_sql(_cell_sql(1))} AS fecha, {_number_sql(f"replace({_cell_sql(2)}, ',', '.')")} AS v
       FROM sheet_rows WHERE source_file = 'pib_nominal.csv' AND row_no >= 1)
 WHERE fecha IS NOT NULL AND v IS NOT NULL
@@ -266,7 +266,7 @@ WHERE fecha IS NOT NULL AND n = 1
 """
 
 CLEAN_LABOUR_SURVEY_SQL = f"""
-SELECT fecha, year(fecha) AS anio, encuesta, periodo, indicador, total_nacional, total_urbana, total_rural
+SELECT fecha, CAST(year(fecha) AS INTEGER) AS anio, encuesta, periodo, indicador, total_nacional, total_urbana, total_rural
 FROM (
     SELECT *, CASE WHEN m > 0 AND regexp_full_match(y, '[0-9]{{1,4}}')
                    THEN make_date(CAST(y AS INTEGER) + CASE WHEN CAST(y AS INTEGER) <= 30 THEN 2000 ELSE 1900 END, m, 1)

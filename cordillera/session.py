@@ -18,13 +18,29 @@ JOB_CONF = {
 }
 
 
+def sized_conf(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan settings sized to the data: about `target_partition_bytes` per task.
+
+    The envelope's rows carry kilobytes of JSON, so tasks are sized by bytes, not rows. AQE then
+    coalesces small shuffle partitions and splits skewed ones around the same advisory size.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "cordillera",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the job settings applied."""
+                  extra: dict[str, str] | None = None, input_bytes: int | None = None) -> SparkSession:
+    """Create or reuse a session with the job settings applied (sized to `input_bytes` when given)."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    for key, value in {**JOB_CONF, **(extra or {})}.items():
+    sized = sized_conf(input_bytes) if input_bytes else {}
+    for key, value in {**JOB_CONF, **sized, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cordillera.functions.numbers import to_number
-from cordillera.functions.text import pad_code, strip, title_case
+from cordillera.functions.text import fold_accents, pad_code, strip, title_case
+from cordillera.plans import enrolment
+from cordillera.plans.enrolment import school_year
 from cordillera.sources.register import REGISTER_COLUMNS, register_data_lines, register_headers, school_register_scan
 from cordillera.tables import read_table
 
@@ -99,3 +101,40 @@ def top_provinces_by_graduates_at(spark: SparkSession, folder: str) -> DataFrame
 
 def school_level_frequencies_at(spark: SparkSession, folder: str) -> DataFrame:
     return school_level_frequencies(clean_school_register_at(spark, folder))
+
+
+def enrolment_vs_register(fact: DataFrame, institutions: DataFrame, locations: DataFrame,
+                          clean_register: DataFrame) -> DataFrame:
+    """Schools and students per province and school year in the school-history workbook against the
+    school register files, with the differences, to flag drift between the two sources.
+
+    Provinces are compared by folded name (trimmed, upper case, no accents) and school years by the
+    `YYYY-YYYY` label; a side without rows for a pair shows NULL counts.
+    """
+    workbook = fact.join(institutions.select("cod_amie", "id_ubicacion"), "cod_amie").join(
+        locations.select("id_ubicacion", "provincia"), "id_ubicacion"
+    ).groupBy(fold_accents("provincia").alias("provincia"), "anio_lectivo").agg(
+        F.count_distinct("cod_amie").cast("bigint").alias("instituciones_libro"),
+        F.sum("total_estudiantes").cast("bigint").alias("estudiantes_libro"),
+    )
+    register = clean_register.groupBy(
+        fold_accents("provincia").alias("provincia"), school_year(F.col("anio_lectivo")).alias("anio_lectivo")
+    ).agg(
+        F.count_distinct("amie").cast("bigint").alias("instituciones_registro"),
+        F.sum("total_estudiantes").cast("bigint").alias("estudiantes_registro"),
+    )
+    both = workbook.join(register, ["provincia", "anio_lectivo"], "full")
+    return both.select(
+        "provincia", "anio_lectivo", "instituciones_libro", "instituciones_registro",
+        (F.col("instituciones_libro") - F.col("instituciones_registro")).alias("dif_instituciones"),
+        "estudiantes_libro", "estudiantes_registro",
+        (F.col("estudiantes_libro") - F.col("estudiantes_registro")).alias("dif_estudiantes"),
+    )
+
+
+def enrolment_vs_register_reconciliation_at(spark: SparkSession, folder: str) -> DataFrame:
+    clean = enrolment.enrolment_clean_rows_at(spark, folder)
+    locations = enrolment.dim_location(clean)
+    institutions = enrolment.dim_institution(clean, locations)
+    return enrolment_vs_register(enrolment.fact_enrolment(clean), institutions, locations,
+                                 clean_school_register_at(spark, folder))

@@ -116,3 +116,15 @@ def test_copied_register_lines_count_once(spark):
     assert twice.count() == once.count() and twice.exceptAll(once).count() == 0
     req = {r.columna: r.filas for r in register_required_columns(doubled).collect()}
     assert req["amie"] == 2
+
+
+def test_enrolment_vs_register(spark):
+    from cordillera.plans.schools import enrolment_vs_register
+    _, locations, institutions, fact = build(spark)
+    register = clean_school_register(school_register_scan(register_lines(spark)))
+    out = {(r.provincia, r.anio_lectivo): r for r in enrolment_vs_register(fact, institutions, locations, register).collect()}
+    loja = out[("LOJA", "2022-2023")]
+    assert (loja.instituciones_libro, loja.instituciones_registro, loja.dif_instituciones) == (2, 1, 1)
+    assert (loja.estudiantes_libro, loja.estudiantes_registro, loja.dif_estudiantes) == (61, 10, 51)
+    guayas = out[("GUAYAS", "2022-2023")]
+    assert guayas.instituciones_libro is None and guayas.estudiantes_registro == 4

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row aggregate to every row of `df`.
+    """Add each column of a one-row global aggregate to every row of `df`.
 
-    `one_row` must be a global aggregation (exactly one row), so broadcasting it is always safe;
-    the join is on a constant key, which keeps the result a plain broadcast hash join.
+    Each value becomes an uncorrelated scalar subquery: Spark computes the aggregate once and
+    inlines the value into the projection, so no join is planned at all.
     """
-    return df.withColumn("__one", F.lit(1)).join(
-        F.broadcast(one_row.withColumn("__one", F.lit(1))), "__one", "left"
-    ).drop("__one")
+    out = df
+    for name in one_row.columns:
+        out = out.withColumn(name, one_row.select(name).scalar())
+    return out

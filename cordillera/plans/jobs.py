@@ -9,6 +9,7 @@ than from the raw input.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,17 @@ def _row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
+def write_tables(tables: dict[str, DataFrame], out_root: str, parallelism: int = 4) -> dict[str, str]:
+    """Publish each table as a new version under `out_root/<name>`, several Spark jobs at a time.
+
+    The tables are independent, so their jobs can share the cluster; small tables no longer wait
+    behind large ones.
+    """
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = {name: pool.submit(replace_table, df, f"{out_root}/{name}") for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _with_time_key(df: DataFrame) -> DataFrame:
     return df.withColumn("id_tiempo", time_key(F.col("fecha")))
 
@@ -63,7 +75,7 @@ def envelope_to_facts(spark: SparkSession, log: DataFrame, out_root: str) -> Dat
     # Partitioned by indicator, so each fact table reads only its own indicators' files.
     envelope_path = write_version(current_envelope(log), f"{out_root}/envelope", partition_by=["indicador"])
     current = spark.read.parquet(envelope_path)
-    paths = {name: replace_table(df, f"{out_root}/{name}") for name, df in fact_tables(current).items()}
+    paths = write_tables(fact_tables(current), out_root)
     return _row_counts(spark, {"envelope": envelope_path, **paths})
 
 
@@ -84,10 +96,10 @@ SILVER_CLEANERS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 
 def files_to_silver(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
     """Clean every agency file into its silver table, replace each, and profile each written table."""
-    profiles = []
-    for name, (source, cleaner) in SILVER_CLEANERS.items():
-        path = replace_table(cleaner(read_table(spark, folder, source)), f"{out_root}/{name}")
-        profiles.append(null_profile(spark.read.parquet(path)).select(F.lit(name).alias("tabla"), "*"))
+    cleaned = {name: cleaner(read_table(spark, folder, source)) for name, (source, cleaner) in SILVER_CLEANERS.items()}
+    paths = write_tables(cleaned, out_root)
+    profiles = [null_profile(spark.read.parquet(path)).select(F.lit(name).alias("tabla"), "*")
+                for name, path in paths.items()]
     out = profiles[0]
     for p in profiles[1:]:
         out = out.unionByName(p)
@@ -129,10 +141,9 @@ def gold_refresh(spark: SparkSession, log: DataFrame, out_root: str) -> DataFram
     """Rebuild the seven gold tables, write them and register each under a stable view name."""
     current = spark.read.parquet(
         write_version(current_envelope(log), f"{out_root}/envelope", partition_by=["indicador"]))
-    paths = {}
-    for name, df in gold_tables(current).items():
-        paths[name] = replace_table(df, f"{out_root}/{name}")
-        spark.read.parquet(paths[name]).createOrReplaceTempView(name)
+    paths = write_tables(gold_tables(current), out_root)
+    for name, path in paths.items():
+        spark.read.parquet(path).createOrReplaceTempView(name)
     return _row_counts(spark, paths).withColumnRenamed("tabla", "vista")
 
 

@@ -138,3 +138,63 @@ def test_value_added(current):
     got = {(r.fecha, r.cod_provincia, r.cod_canton, r.sector): (r.vab_miles_usd, r.fecha_extraccion)
            for r in facts.expand_value_added(current).collect()}
     assert got == expected
+
+
+def test_labour_survey(current):
+    expected = {}
+    for _, key, when, d in records(current, "INEC_ENEMDU_POBLACIONES"):
+        year, month, name = d.get("anio_fiscal"), d.get("mes_fiscal"), d.get("nombre_indicador")
+        if any(v is not None and not re.fullmatch(r"-?\d+", text(v).strip()) for v in (year, month)) or name is None:
+            continue
+        try:
+            fecha = dt.date(int(year) if year is not None else 2000, int(month) if month is not None else 1, 1)
+        except ValueError:
+            continue
+        m = d.get("metricas") or {}
+        if any(m.get(k) is not None and not NUMBER.fullmatch(text(m[k]).strip()) for k in facts.LABOUR_METRICS):
+            continue
+        vals = {k: None if m.get(k) is None else rounded(m[k], 2) for k in facts.LABOUR_METRICS}
+        first = {"periodo_original": d.get("periodo_original"), "sexo_hombre": vals["sexo_hombre"], "sexo_mujer": vals["sexo_mujer"]}
+        last = {k: vals[k] for k in ("nacional_total", "area_urbana", "area_rural")}
+        k = (fecha, name)
+        expected[k] = {**(expected[k] if k in expected else first), **last, "fecha_extraccion": when}
+    got = {(r.fecha, r.nombre_indicador): r for r in facts.expand_labour_survey(current).collect()}
+    assert set(got) == set(expected)
+    for k, v in expected.items():
+        assert {c: getattr(got[k], c) for c in v} == v, k
+
+
+def test_employment_matrix(current):
+    expected = {}
+    for ind, key, when, d in records(current, "MATRIZ_EMPLEO_VAB", "MATRIZ_EMPLEO_TOTAL"):
+        digits = re.sub(r"[^0-9]", "", text(d.get("anio")) or "")
+        fecha = dt.date(int(digits) if digits else 2000, 1, 1)
+        v = d.get("valor")
+        if d.get("codigo_cie") is None or (v is not None and not NUMBER.fullmatch(text(v).strip())):
+            continue
+        tipo = "VAB" if ind == "MATRIZ_EMPLEO_VAB" else "EMPLEO_TOTAL"
+        first = {"seccion": d.get("seccion"), "industria": d.get("industria"), "unidad": d.get("unidad")}
+        k = (fecha, d["codigo_cie"], tipo)
+        expected[k] = {**(expected[k] if k in expected else first),
+                       "valor": None if v is None else rounded(v, 2), "fecha_extraccion": when}
+    got = {(r.fecha, r.codigo_cie, r.tipo): r for r in facts.expand_employment_matrix(current).collect()}
+    assert set(got) == set(expected)
+    for k, v in expected.items():
+        assert {c: getattr(got[k], c) for c in v} == v, k
+
+
+def test_census_activity(current):
+    expected = {}
+    for _, key, when, d in records(current, "CENSO_RAMA_ACTIVIDAD"):
+        entries = d.get("ramas_actividad") or {}
+        if any(v is not None and not re.fullmatch(r"-?\d+", text(v).strip()) for v in entries.values()):
+            continue
+        code = d.get("codigo_provincia")
+        prov = str(code).zfill(2) if code is not None else CODES.get(fold(d.get("provincia")), "90")
+        canton = fold(d.get("canton")) if d.get("canton") is not None else None
+        for rama, n in entries.items():
+            expected[(prov, canton, d.get("sexo"), d.get("rango_edad"), rama)] = (
+                None if n is None else int(text(n).strip()), when)
+    got = {(r.cod_provincia, r.canton, r.sexo, r.rango_edad, r.rama_actividad): (r.personas_ocupadas, r.fecha_extraccion)
+           for r in facts.expand_census_activity(current).collect()}
+    assert got == expected

@@ -102,7 +102,7 @@ def _shard_writer(folder: str, tokenizer: str, end_id: int):
         ids, lengths, shard = [], [], 0
         for rows in batches:
             if writer is None and len(rows):
-                encoder, name = tokens.TextEncoder(tokenizer), uuid.uuid4().hex
+                encoder, name = tokens.worker_encoder(tokenizer), uuid.uuid4().hex
                 sink = fs.open_output_stream(f"{inner}/tokens-{name}.arrow")
                 writer, shard = SequenceWriter(sink, encoder.width), int(rows["shard"].iloc[0])
                 end = end_id.to_bytes(encoder.width, "little")

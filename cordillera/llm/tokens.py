@@ -12,6 +12,7 @@ import os
 import re
 import sys
 from collections.abc import Iterator
+from types import ModuleType
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -31,7 +32,7 @@ PIECE = re.compile(rf"[{SPACE}]*[{LETTERS}]+(?=[{SPACE}.,]|\Z)|[{SPACE}]*[^{SPAC
 WORD = re.compile(rf"( ?)([{LETTERS}]+)")
 GAP = re.compile(rf"(?<=[^{SPACE}]) (?=[^{SPACE}])")
 HUGE, CHUNK, OVERLAP, AGREE = 50_000, 16_384, 512, 4
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
 class TextEncoder:
@@ -122,9 +123,17 @@ def _splice(text: str, before: list, after: list, begin: int, end: int) -> tuple
     return None
 
 
+def worker_encoder(file: str) -> TextEncoder:
+    """The encoder of this Python worker. It outlives a task, so the next one finds its pieces remembered."""
+    kept = sys.modules.setdefault("cordillera_worker_encoders", ModuleType("cordillera_worker_encoders"))
+    if file not in vars(kept):
+        vars(kept)[file] = TextEncoder(file)
+    return vars(kept)[file]
+
+
 def _counter(file: str):
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = TextEncoder(file)
+        encoder = worker_encoder(file)
         for texts in batches:
             yield pd.Series([len(encoder.encode(t or "")) // encoder.width for t in texts], dtype="int64")
     return count

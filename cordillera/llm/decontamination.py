@@ -14,16 +14,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cordillera.llm.shared import bound, lower_ascii, small_side, word_runs, words_of, written
+from cordillera.llm.shared import bound, lower_words, small_side, word_runs, words_of, written
 from cordillera.tables import read_table
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Letters, digits and everything beyond ASCII.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
 
 
-def _words(text: Column | str) -> Column:
-    return words_of(lower_ascii(F.col(text) if isinstance(text, str) else text), WORD)
+def _words(text: str) -> Column:
+    return lower_words(words_of(F.col(text), WORD))
 
 
 def item_windows(items: DataFrame, item_id: str = "item_id", text: str = "text") -> DataFrame:
@@ -84,7 +85,7 @@ def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     hit = written(both.select("d", "v", exact.alias("exact")), "exact").select(
         "d", "v", _hit_words(spans).alias("n_hit"), ids_of.alias("ids"))
 
-    counted = rows.select("doc_id", "version", F.size(_words("text")).cast("bigint").alias("n_words"))
+    counted = rows.select("doc_id", "version", F.size(words_of(F.col("text"), WORD)).cast("bigint").alias("n_words"))
     out = counted.join(hit, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("version") == F.col("v")), "left")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("bigint"))
     ids = F.coalesce("ids", F.array().cast("array<string>"))

@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cordillera.llm.shared import components, lower_ascii, small_side, word_runs, words_of, written
+from cordillera.llm.shared import components, lower_words, small_side, word_runs, words_of, written
 from cordillera.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -47,7 +47,7 @@ def _needed(size: Column, k: int, percent: int) -> Column:
 
 def shingle_sets(docs: DataFrame, text: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
     """Add `shingles`: the sorted distinct shingle hashes of `text` (empty without words, or NULL text)."""
-    runs = word_runs(words_of(lower_ascii(F.col(text)), WORD), words)
+    runs = word_runs(lower_words(words_of(F.col(text), WORD)), words)
     return docs.withColumn("shingles", F.sort_array(F.array_distinct(runs)))
 
 

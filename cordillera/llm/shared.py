@@ -40,6 +40,11 @@ def words_of(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), F.lit(0))
 
 
+def lower_words(words: Column) -> Column:
+    """`lower_ascii` for each word of an array; only words with a capital pay for the translation."""
+    return F.transform(words, lambda w: F.when(F.lower(w) == w, w).otherwise(lower_ascii(w)))
+
+
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` with `value` computed once, however often `use` reads it, also inside other lambdas."""
     return F.get(F.transform(F.array(value), use), 0)

@@ -18,7 +18,7 @@ from cordillera.llm.shared import bound, lower_words, small_side, word_runs, wor
 from cordillera.tables import read_table
 
 # Letters, digits and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
 

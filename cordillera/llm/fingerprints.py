@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cordillera.llm.shared import bound, word_runs, words_of
 
 # Words of spaced scripts, cut at 32 characters; every other visible character is a word of its own.
-WORD = r"[^\s\x{2E80}-\x{10FFFF}]{1,32}|\S"
+WORD = r"[!-~\x{80}-\x{2E7F}]{1,32}|\S"
 KMER_WORDS = 3
 SELECTED = 64
 # A k-mer's hash and its place share one 64-bit number: the hash above, the place in the lower 26 bits.

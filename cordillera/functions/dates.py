@@ -35,12 +35,12 @@ def safe_make_date(year: Column, month: Column, day: Column) -> Column:
 
 
 def spanish_month_period(c: Column | str) -> Column:
-    """`dic-07` gives 2007-12-01: a Spanish month abbreviation, then after the last `-` a year
-    y meaning 20y when y <= 30 and 19y otherwise. Anything else gives NULL."""
+    """`dic-07` gives 2007-12-01: a Spanish month abbreviation, then after the last `-` a year of one or two
+    digits y meaning 20y when y <= 30 and 19y otherwise. Anything else gives NULL."""
     v = F.lower(_col(c))
     month = F.array_position(F.array(*[F.lit(m) for m in SPANISH_MONTHS]), F.substring(v, 1, 3))
     y_text = F.substring_index(v, "-", -1)
-    y = F.when(y_text.rlike(r"^[0-9]{1,4}$"), y_text.cast("int"))
+    y = F.when(y_text.rlike(r"^[0-9]{1,2}$"), y_text.cast("int"))
     year = F.when(y <= 30, y + 2000).otherwise(y + 1900)
     return F.when((month > 0) & y.isNotNull(), safe_make_date(year, month.cast("int"), F.lit(1)))
 

@@ -34,24 +34,30 @@ def decimal_comma_number(c: Column | str) -> Column:
     return to_number(F.regexp_replace(_col(c), ",", "."))
 
 
+def exact_number(c: Column | str) -> Column:
+    """Trimmed text to a decimal with 20 digits before the point and 18 after it: every 64-bit integer keeps
+    all its digits, which a double would not. NULL for empty, sentinel or malformed text."""
+    t = strip(_col(c))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,18)"))
+
+
 def integral_number(c: Column | str, type_name: str = "bigint") -> Column:
-    """A number that is integral (`2019.0` gives 2019) as an integer type, else NULL."""
-    v = to_number(c)
-    return F.when((v == F.floor(v)) & (F.abs(v) < 9.0e18), v.try_cast(type_name))
+    """A number that is integral (`2019.0` gives 2019) as an integer type, else NULL, also beyond its range."""
+    v = exact_number(c)
+    return F.when(v == F.floor(v), v.try_cast(type_name))
 
 
 def truncated_count(c: Column | str) -> Column:
-    """A count truncated toward zero (`12.9` gives 12); 0 when NULL or not numeric."""
-    v = to_number(c)
+    """A count truncated toward zero (`12.9` gives 12); 0 when NULL, not numeric or beyond 32 bits."""
+    v = exact_number(c)
     toward_zero = F.when(v < 0, F.ceil(v)).otherwise(F.floor(v))
-    return F.coalesce(F.when(F.abs(v) < 2.0e9, toward_zero).try_cast("int"), F.lit(0))
+    return F.coalesce(toward_zero.try_cast("int"), F.lit(0))
 
 
 def round_half_up(c: Column, scale: int, precision: int) -> Column:
     """Round half away from zero in exact decimal arithmetic and type as decimal(precision, scale).
 
-    Text or doubles are first taken as decimals of their shortest written form, so 2.675
-    rounds to 2.68 as it is written, not as the nearest binary double. Overflow gives NULL.
+    Text or doubles are taken as decimals of their shortest written form, so 2.675 rounds to 2.68
+    as it is written, not as the nearest binary double. They are rounded once. Overflow gives NULL.
     """
-    exact = c.try_cast("decimal(38,12)")
-    return F.round(exact, scale).try_cast(f"decimal({precision},{scale})")
+    return c.try_cast(f"decimal({precision},{scale})")

@@ -36,7 +36,8 @@ def is_valid_json(c: Column) -> Column:
 
     Wrapping the text in brackets and asking for the array's length parses all of it: a truncated
     value fails, and trailing content shows up as a second element. The text must also open and
-    close like a JSON value, which rules out texts that only parse once wrapped (`1], [2`).
+    close like a JSON value, which rules out texts that only parse once wrapped (`1], [2`). A second,
+    strict parse refuses what that lenient one lets through: single quotes and raw control characters.
     """
     t = F.btrim(c, F.lit(" \t\n\r"))
     first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
@@ -47,7 +48,9 @@ def is_valid_json(c: Column) -> Column:
         | t.rlike(r"^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$")
     )
     single = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
-    return F.coalesce(closed & single, F.lit(False))
+    strict = F.from_json(F.concat(F.lit('{"v":'), t, F.lit("}")), "v string, refused string",
+                         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "refused"})
+    return F.coalesce(closed & single & strict["refused"].isNull(), F.lit(False))
 
 
 def classify_arrivals(log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:

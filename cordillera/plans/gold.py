@@ -184,8 +184,9 @@ def gold_value_added_by_sector(value_added_rows: DataFrame, geo: DataFrame) -> D
         F.sum("v").over(per_sector).alias("s"),
         F.sum("v").over(per_province).alias("p_total"),
     )
-    history = Window.partitionBy("provincia", "sector").orderBy("anio", "cod_provincia")
-    prev = F.lag("v").over(history)
+    # Two codes may share a name, so the previous row can be of the same year; of the year before, the highest code counts.
+    earlier = Window.partitionBy("provincia", "sector").orderBy("anio").rangeBetween(Window.unboundedPreceding, -1)
+    prev = F.max(F.struct("anio", "cod_provincia", "v")).over(earlier)["v"]
     ranked = with_totals.select(
         "anio", "provincia", "cod_provincia", "sector",
         F.round("v", 2).cast("decimal(28,2)").alias("vab_miles_usd"),

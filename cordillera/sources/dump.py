@@ -16,7 +16,7 @@ from cordillera.operators.merge import is_valid_json
 
 INSERT_PREFIX = "insert into tab_consolidado"
 # Possessive quantifiers keep matching linear and stack-free on payloads of any length.
-VALUE_PATTERN = r"(?:^|,)\s*+('(?:[^']++|'')*+'|[^,']*+)"
+VALUE_PATTERN = r",\s*+('(?:[^']++|'')*+'|[^,']*+)"
 DATE_CALL_PATTERN = r"(?i)to_date\(\s*'([^']*)'\s*,\s*'[^']*'\s*\)"
 VALUES_PATTERN = r"(?is)\bvalues\s*\((.*)\)\s*;?\s*$"
 FIELDS = ["id", "indicador", "fecha_extraccion", "estado", "necesita_respaldo", "detalle_error", "datos_json",
@@ -48,7 +48,7 @@ def parse_inserts(lines: DataFrame) -> DataFrame:
     inserts = lines.filter(head == INSERT_PREFIX).dropDuplicates(["source_file", "line_no"])
     values_text = F.regexp_extract(F.col("line"), VALUES_PATTERN, 1)
     dated = F.regexp_replace(values_text, DATE_CALL_PATTERN, "'$1'")
-    raw = F.regexp_extract_all(dated, F.lit(VALUE_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), dated), F.lit(VALUE_PATTERN), 1)
     parsed = inserts.select("source_file", "line_no", F.transform(raw, _unquote).alias("__v"))
     field = {name: F.try_element_at(F.col("__v"), F.lit(i + 1)) for i, name in enumerate(FIELDS)}
     payload = _unwrap_json(field["datos_json"])

@@ -2,7 +2,7 @@
 
 Lines arrive as (`source_file`, `line_no`, `line`). Fields are split with one regular expression
 that honours double-quoted fields holding `;` and doubled quotes, so the split runs inside the JVM.
-Each file's header is joined back by file name (one row per file, broadcast), and fields are picked
+Each file's header is joined back by file name (one row per file), and fields are picked
 by header name, so files may order or omit columns differently.
 """
 
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 PREAMBLE_LINES = 10
 HEADER_LINE = PREAMBLE_LINES + 1
 
-# One field: a double-quoted run (with "" inside) or plain text up to the next `;`.
-FIELD_PATTERN = r'(?:^|;)("(?:[^"]|"")*"|[^;]*)'
+# One field behind its `;`: a double-quoted run (with "" inside) or plain text up to the next `;`.
+# Possessive quantifiers keep fields of any length off the stack.
+FIELD_PATTERN = r';("(?:[^"]++|"")*+"|[^;]*+)'
 
 # Output column and the exact header name it is read from.
 REGISTER_COLUMNS = {
@@ -49,7 +50,7 @@ REGISTER_COLUMNS = {
 def split_fields(line: Column) -> Column:
     """Split a `;` line into unquoted fields; a byte-order mark at the start is ignored."""
     text = F.regexp_replace(line, "^﻿", "")
-    raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(";"), text), F.lit(FIELD_PATTERN), 1)
     return F.transform(
         raw,
         lambda f: F.when(
@@ -76,7 +77,7 @@ def register_data_lines(lines: DataFrame) -> DataFrame:
     data = distinct_lines(lines.filter(
         (F.col("line_no") > HEADER_LINE) & (F.regexp_replace("line", r"^[\s\x{FEFF}]+|\s+$", "") != "")
     )).select("source_file", "line_no", split_fields(F.col("line")).alias("__fields"))
-    return data.join(F.broadcast(register_headers(lines)), "source_file")
+    return data.join(register_headers(lines), "source_file")
 
 
 def field_by_name(name: str) -> Column:

@@ -10,20 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cordillera.llm.decontamination import without_contaminated
-from cordillera.llm.language_id import fit, with_language
+from cordillera.llm.language_id import UNKNOWN, fit, with_language
 from cordillera.llm.near_duplicates import without_near_duplicates
 from cordillera.llm.packing import packed_sequences
 from cordillera.llm.repeated_spans import without_repeated_spans
 from cordillera.llm.shared import written
 from cordillera.tables import read_table
 
-LEAST_LANGUAGE_SCORE = 0.5
-
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents most of whose words are in one language; texts without letters go."""
+    """Keep documents with a language; texts without letters go. Texts that mix languages stay."""
     found = with_language(docs, fit(docs))
-    return found.filter(F.col("score") >= LEAST_LANGUAGE_SCORE).select(*docs.columns)
+    return found.filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,15 +5,14 @@ key inserts it; a later row replaces the payload, extraction time and hash only
 from the key's current hash. The current hash after any row is that row's hash, so a row changes the
 key exactly when its hash differs from the previous valid row's hash. The merge is therefore:
 
-1. classify every row against its predecessor (a lag per key in arrival order), and
+1. mark every row that differs from its predecessor (a lag per key in arrival order), and
 2. keep, per key, the insert row's status fields and the last changing row's payload.
 
 One key may hold a large share of all rows (a series re-scraped on every run). A plain window per key
-would put all of that key's rows in one task, so the lag is computed in two levels: rows are cut into
-buckets of `bucket_width` consecutive arrival ids; a window per (key, bucket) finds predecessors inside
-a bucket, and a second, much smaller window over per-bucket summaries supplies the predecessor of
-each bucket's first row. The final step is an aggregation with map-side combination, so no step ever
-gathers more than one bucket of a key in one task.
+would put all of that key's rows in one task, so rows are cut into buckets of `bucket_width` consecutive
+arrival ids. Each (key, bucket) is reduced to one summary row, and a second, much smaller window over the
+summaries decides whether a bucket's first valid row changes the key. The log is read once, and no step
+ever gathers more than one bucket of a key in one task.
 """
 
 from __future__ import annotations
@@ -53,50 +52,46 @@ def is_valid_json(c: Column) -> Column:
     return F.coalesce(closed & single & strict["refused"].isNull(), F.lit(False))
 
 
-def classify_arrivals(log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Every landed row with flags `__valid`, `__insert` (first valid row of its key) and
-    `__change` (insert, or hash differing from the previous valid row of its key)."""
-    rows = log.withColumn("__valid", is_valid_json(F.col("datos_json"))).withColumn(
-        "__bucket", F.floor(F.col("arrival_id") / F.lit(bucket_width)))
-    # One exchange on (key, bucket); the bucket summaries and the row windows both reuse it, so every
-    # payload is parsed once and no task holds more than one bucket of a key.
-    spread = rows.repartition(*KEY, "__bucket")
-    valid_hash = F.when(F.col("__valid"), F.col("hash_contenido"))
-    valid_flag = F.col("__valid").cast("int")
-
-    summaries = spread.groupBy(*KEY, "__bucket").agg(
-        F.max_by(valid_hash, F.when(F.col("__valid"), F.col("arrival_id"))).alias("__bucket_last_hash"),
-        F.max(valid_flag).alias("__bucket_valid"),
-    )
-    earlier_buckets = Window.partitionBy(*KEY).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    summaries = summaries.select(
-        *KEY, "__bucket",
-        F.last("__bucket_last_hash", ignorenulls=True).over(earlier_buckets).alias("__prev_bucket_hash"),
-        F.max("__bucket_valid").over(earlier_buckets).alias("__prev_bucket_valid"),
+def _bucket_summaries(log: DataFrame, bucket_width: int) -> DataFrame:
+    """One row per key and bucket: its first valid row, the payload of its last row that differs from the valid
+    row before it in the bucket, its last hash, and counts. The log is read and parsed once."""
+    rows = log.select(
+        "arrival_id", *KEY, *STATUS_FIELDS, *PAYLOAD_FIELDS, is_valid_json(F.col("datos_json")).alias("__valid"),
+        F.floor(F.col("arrival_id") / F.lit(bucket_width)).alias("__bucket")).repartition(*KEY, "__bucket")
+    in_bucket = Window.partitionBy(*KEY, "__bucket", "__valid").orderBy("arrival_id")
+    opens = F.row_number().over(in_bucket) == 1
+    differs = ~F.col("hash_contenido").eqNullSafe(F.lag("hash_contenido").over(in_bucket))
+    marked = rows.withColumn("__changes", F.col("__valid") & ~opens & differs)
+    payload = F.struct(F.col("arrival_id").alias("last_arrival_id"), *PAYLOAD_FIELDS)
+    valid_id = F.when(F.col("__valid"), F.col("arrival_id"))
+    return marked.groupBy(*KEY, "__bucket").agg(
+        F.min_by(F.struct(*STATUS_FIELDS), valid_id).alias("__status"),
+        F.min_by(payload, valid_id).alias("__opening"),
+        F.max_by(payload, F.when(F.col("__changes"), F.col("arrival_id"))).alias("__changed"),
+        F.max_by(F.struct("hash_contenido"), valid_id).alias("__last"),
+        F.count(F.lit(1)).alias("__read"), F.count_if("__valid").alias("__n_valid"),
+        F.count_if("__changes").alias("__n_changed"),
     )
 
-    earlier_rows = Window.partitionBy(*KEY, "__bucket").orderBy("arrival_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    joined = spread.join(summaries, [*KEY, "__bucket"])
-    valid_before_in_bucket = F.coalesce(F.max(valid_flag).over(earlier_rows), F.lit(0)) == 1
-    prev_hash = F.when(valid_before_in_bucket, F.last(valid_hash, ignorenulls=True).over(earlier_rows)).otherwise(
-        F.col("__prev_bucket_hash"))
-    has_prev = valid_before_in_bucket | (F.coalesce(F.col("__prev_bucket_valid"), F.lit(0)) == 1)
-    classified = joined.withColumn("__has_prev", has_prev).withColumn("__prev_hash", prev_hash)
-    return classified.select(
-        *[c for c in log.columns], "__valid",
-        (F.col("__valid") & ~F.col("__has_prev")).alias("__insert"),
-        (F.col("__valid") & (~F.col("__has_prev") | ~F.col("hash_contenido").eqNullSafe(F.col("__prev_hash")))).alias(
-            "__change"),
-    )
 
+def _linked_buckets(log: DataFrame, bucket_width: int) -> DataFrame:
+    """Bucket summaries with `__inserts` (the bucket holds the key's first valid row) and `__updates` (its
+    first valid row differs from the last valid row of the buckets before)."""
+    earlier = Window.partitionBy(*KEY).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    linked = _bucket_summaries(log, bucket_width).withColumn("__before", F.last("__last", ignorenulls=True).over(earlier))
+    present, known = F.col("__n_valid") > 0, F.col("__before").isNotNull()
+    same = F.col("__opening.hash_contenido").eqNullSafe(F.col("__before.hash_contenido"))
+    return linked.withColumns({"__inserts": present & ~known, "__updates": present & known & ~same})
 
-def fold_changes(changes: DataFrame) -> DataFrame:
-    """Reduce the changing rows of each key to one current envelope row."""
-    current = changes.groupBy(*KEY).agg(
-        F.min_by(F.struct(*STATUS_FIELDS), "arrival_id").alias("__first"),
-        F.max_by(F.struct(F.col("arrival_id").alias("last_arrival_id"), *PAYLOAD_FIELDS), "arrival_id").alias("__last"),
-    )
+
+def hash_gated_upsert(log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """The current envelope: one row per (indicador, dato_clave) after applying every landed row."""
+    opening = F.when(F.col("__inserts") | F.col("__updates"), F.col("__opening"))
+    latest = F.coalesce("__changed", opening)
+    current = _linked_buckets(log, bucket_width).groupBy(*KEY).agg(
+        F.max_by("__status", F.when(F.col("__inserts"), F.col("__bucket"))).alias("__first"),
+        F.max_by(latest, F.when(latest.isNotNull(), F.col("__bucket"))).alias("__last"),
+    ).filter(F.col("__last").isNotNull())
     return current.select(
         *KEY,
         F.col("__last.fecha_extraccion").alias("fecha_extraccion"),
@@ -107,21 +102,15 @@ def fold_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def hash_gated_upsert(log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """The current envelope: one row per (indicador, dato_clave) after applying every landed row."""
-    classified = classify_arrivals(log, bucket_width)
-    return fold_changes(classified.filter(F.col("__change")))
-
-
 def merge_outcomes(log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Per indicador: rows read, rejected (invalid JSON), inserted, updated and left unchanged."""
-    classified = classify_arrivals(log, bucket_width)
-    return classified.groupBy("indicador").agg(
-        F.count(F.lit(1)).cast("bigint").alias("leidos"),
-        F.count_if(~F.col("__valid")).cast("bigint").alias("rechazados"),
-        F.count_if(F.col("__insert")).cast("bigint").alias("insertados"),
-        F.count_if(F.col("__change") & ~F.col("__insert")).cast("bigint").alias("actualizados"),
-        F.count_if(F.col("__valid") & ~F.col("__change")).cast("bigint").alias("sin_cambio"),
+    inserted, updated = F.col("__inserts").cast("bigint"), F.col("__n_changed") + F.col("__updates").cast("bigint")
+    return _linked_buckets(log, bucket_width).groupBy("indicador").agg(
+        F.sum("__read").alias("leidos"),
+        F.sum(F.col("__read") - F.col("__n_valid")).alias("rechazados"),
+        F.sum(inserted).alias("insertados"),
+        F.sum(updated).alias("actualizados"),
+        F.sum(F.col("__n_valid") - inserted - updated).alias("sin_cambio"),
     )
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Upper-case Latin letters that decompose into a base letter plus combining marks, and
-# their base letters, position by position. Folding upper-cases first, so only upper
-# case is listed; combining marks left by already-decomposed text are removed separately.
-ACCENTED_UPPER = "ÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇÝŸĀĂĄĆĈĊČĎĒĔĖĘĚĜĞĠĢĤĨĪĬĮİĴĶĹĻĽŃŅŇŌŎŐŔŖŘŚŜŞŠŢŤŨŪŬŮŰŲŴŶŹŻŽ"
-BASE_UPPER = "AAAAAAEEEEIIIIOOOOOUUUUNCYYAAACCCCDEEEEEGGGGHIIIIIJKLLLNNNOOORRRSSSSTTUUUUUUWYZZZ"
+# Upper-case letters that decompose into a base letter plus combining marks, and their base letters,
+# position by position. Folding upper-cases first, so only upper case is needed; combining marks left
+# by already-decomposed text are removed separately.
+_BASES = {c: unicodedata.normalize("NFD", c)[0] for c in map(chr, range(0xC0, 0x2000))
+          if unicodedata.category(c) == "Lu" and unicodedata.normalize("NFD", c)[0] != c}
+ACCENTED_UPPER, BASE_UPPER = "".join(_BASES), "".join(_BASES.values())
 
 
 def _col(c: Column | str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cordillera.operators.merge import hash_gated_upsert, is_valid_json, merge_outcomes
+from cordillera.session import scratch_path
 from cordillera.tables import read_table
 
 STATUSES = ("COMPLETO", "INCOMPLETO")
@@ -21,6 +22,14 @@ def current_envelope(log: DataFrame) -> DataFrame:
     return hash_gated_upsert(log)
 
 
+def written_envelope(log: DataFrame) -> DataFrame:
+    """The current envelope as a written table partitioned by indicator, for queries that expand several
+    indicators: the log is merged once, and each expander reads only its own indicators' files."""
+    current, path = current_envelope(log), scratch_path(log.sparkSession, "envelope")
+    current.write.partitionBy("indicador").parquet(path)
+    return log.sparkSession.read.schema(current.schema).parquet(path)
+
+
 def envelope_scan_complete(current: DataFrame, indicador: str | None = None) -> DataFrame:
     """Current records whose extraction completed, of one indicator or of all."""
     rows = current.filter(F.col("estado") == "COMPLETO")

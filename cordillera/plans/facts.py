@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cordillera.functions.dates import parse_calendar_date, safe_make_date
 from cordillera.functions.numbers import NUMBER_PATTERN, round_half_up
 from cordillera.functions.text import ACCENTED_UPPER, BASE_UPPER, fold_accents, pad_code, strip, title_case
-from cordillera.plans.envelope import current_envelope
+from cordillera.plans.envelope import current_envelope, written_envelope
 from cordillera.tables import read_table
 
 # Province name (as folded upper-case text) to two-digit province code; unknown names map to 90.
@@ -41,9 +41,16 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 # ---------------------------------------------------------------- payload helpers
 
-def _records(current: DataFrame, indicators: list[str], schema: str) -> DataFrame:
-    rows = current.filter(F.col("indicador").isin(*indicators))
-    return rows.select("indicador", "dato_clave", "fecha_extraccion", F.from_json("datos_json", schema).alias("j"))
+def _records(current: DataFrame, indicators: list[str], schema: str, objects: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed payloads `j` of the indicators. `__kind` says what is wrong where the payload, or a value present
+    at one of the paths `objects`, is not a JSON object."""
+    rows = current.filter(F.col("indicador").isin(*indicators)).select(
+        "indicador", "dato_clave", "fecha_extraccion", "datos_json", F.from_json("datos_json", schema).alias("j"))
+    kind = _reason(
+        (~F.regexp_replace("datos_json", r"^\s+", "").startswith("{"), "datos_json no es objeto"),
+        *[(F.col(f"j.{path}").isNull() & F.get_json_object("datos_json", f"$.{path}").isNotNull(), f"{path} no es objeto")
+          for path in objects])
+    return rows.withColumn("__kind", kind).drop("datos_json")
 
 
 def _text(c: Column) -> Column:
@@ -73,7 +80,7 @@ def _reason(*checks: tuple[Column, str]) -> Column:
 
 
 def _split(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
-    tagged = df.withColumn("__motivo", reason)
+    tagged = df.withColumn("__motivo", F.coalesce("__kind", reason)).drop("__kind")
     accepted = tagged.filter(F.col("__motivo").isNull()).drop("__motivo")
     rejected = tagged.filter(F.col("__motivo").isNotNull()).select(
         "indicador", "dato_clave", F.col("__motivo").alias("motivo"))
@@ -81,8 +88,8 @@ def _split(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
 
 
 def _entries(raw_object: Column) -> Column:
-    """A JSON object given as raw text, as a map of raw value texts (NULL when not an object)."""
-    return F.from_json(raw_object, "map<string,string>")
+    """A JSON object given as raw text, as a map of raw value texts without null entries (NULL when not an object)."""
+    return F.map_filter(F.from_json(raw_object, "map<string,string>"), lambda _, v: v.isNotNull())
 
 
 def _bad_object(raw_object: Column) -> Column:
@@ -134,7 +141,7 @@ def oil_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     rec = _records(current, OIL_INDICATORS, "fecha_fiscal string, valor string")
     fecha_text = _text(F.col("j.fecha_fiscal"))
     fecha = F.when(fecha_text.rlike(ISO_DATE_PATTERN), F.try_to_date(fecha_text, "yyyy-MM-dd"))
-    typed = rec.select("indicador", "dato_clave", "fecha_extraccion", fecha.alias("fecha"),
+    typed = rec.select("indicador", "dato_clave", "fecha_extraccion", "__kind", fecha.alias("fecha"),
                        F.col("j.fecha_fiscal").alias("__fecha_raw"), F.col("j.valor").alias("__valor"))
     reason = _reason(
         (F.col("__fecha_raw").isNull(), "fecha_fiscal ausente"),
@@ -173,11 +180,11 @@ IEE_METRICS = {"iee_global": "iee_global", "iee_comercio": "comercio", "iee_cons
 def expectation_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     schema = ("periodo_fiscal string, fecha_publicacion string, metricas struct<"
               + ", ".join(f"{k} string" for k in IEE_METRICS.values()) + ">")
-    rec = _records(current, ["BCE_IEE_GLOBAL"], schema)
+    rec = _records(current, ["BCE_IEE_GLOBAL"], schema, ("metricas",))
     periodo = F.col("j.periodo_fiscal")
     source = F.when(periodo.isNull() | (periodo == ""), F.col("j.fecha_publicacion")).otherwise(periodo)
     typed = rec.select(
-        "indicador", "dato_clave", "fecha_extraccion", source.alias("__fecha_raw"),
+        "indicador", "dato_clave", "fecha_extraccion", "__kind", source.alias("__fecha_raw"),
         parse_calendar_date(_text(source)).alias("fecha"),
         *[F.col(f"j.metricas.{src}").alias(f"__{dst}") for dst, src in IEE_METRICS.items()],
     )
@@ -212,7 +219,7 @@ def gdp_records(current: DataFrame, indicator: str, measures: dict[str, str]) ->
     rec = _records(current, [indicator], schema)
     year, bad_year = _year_of(F.col("j.anio_fiscal"), F.col("j.anio"))
     typed = rec.select(
-        "indicador", "dato_clave", "fecha_extraccion", bad_year.alias("__bad_year"),
+        "indicador", "dato_clave", "fecha_extraccion", "__kind", bad_year.alias("__bad_year"),
         safe_make_date(year, F.lit(1), F.lit(1)).alias("fecha"),
         *[F.col(f"j.{src}").alias(f"__{dst}") for dst, src in measures.items()],
     )
@@ -253,11 +260,11 @@ LABOUR_METRICS = ["nacional_total", "area_urbana", "area_rural", "sexo_hombre",
 def labour_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     schema = ("anio_fiscal string, mes_fiscal string, periodo_original string, nombre_indicador string, "
               "metricas struct<" + ", ".join(f"{m} string" for m in LABOUR_METRICS) + ">")
-    rec = _records(current, ["INEC_ENEMDU_POBLACIONES"], schema)
+    rec = _records(current, ["INEC_ENEMDU_POBLACIONES"], schema, ("metricas",))
     year = F.coalesce(_int(F.col("j.anio_fiscal")), F.lit(2000).cast("bigint"))
     month = F.coalesce(_int(F.col("j.mes_fiscal")), F.lit(1).cast("bigint"))
     typed = rec.select(
-        "indicador", "dato_clave", "fecha_extraccion",
+        "indicador", "dato_clave", "fecha_extraccion", "__kind",
         _bad_integer(F.col("j.anio_fiscal")).alias("__bad_year"),
         _bad_integer(F.col("j.mes_fiscal")).alias("__bad_month"),
         safe_make_date(year, month, F.lit(1)).alias("fecha"),
@@ -293,7 +300,7 @@ def value_added_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     rec = _records(current, ["VAB_CANTONAL_CIIU"], schema)
     sectors = _entries(F.col("j.sectores"))
     typed = rec.select(
-        "indicador", "dato_clave", "fecha_extraccion",
+        "indicador", "dato_clave", "fecha_extraccion", "__kind",
         _bad_integer(F.col("j.anio")).alias("__bad_year"),
         F.when(F.col("j.anio").isNotNull(), safe_make_date(_int(F.col("j.anio")), F.lit(1), F.lit(1))).alias("fecha"),
         F.col("j.anio").alias("__anio"),
@@ -341,7 +348,7 @@ def employment_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     digits = F.regexp_replace(F.coalesce(F.col("j.anio"), F.lit("")), "[^0-9]", "")
     year = F.when(digits == "", F.lit(2000).cast("bigint")).otherwise(digits.try_cast("bigint"))
     typed = rec.select(
-        "indicador", "dato_clave", "fecha_extraccion",
+        "indicador", "dato_clave", "fecha_extraccion", "__kind",
         safe_make_date(year, F.lit(1), F.lit(1)).alias("fecha"),
         F.col("j.codigo_cie").alias("codigo_cie"),
         F.when(F.col("indicador") == "MATRIZ_EMPLEO_VAB", F.lit("VAB")).otherwise(F.lit("EMPLEO_TOTAL")).alias("tipo"),
@@ -374,7 +381,7 @@ def census_records(current: DataFrame, indicator: str, entries_key: str) -> tupl
               f"{entries_key} string")
     rec = _records(current, [indicator], schema)
     typed = rec.select(
-        "indicador", "dato_clave", "fecha_extraccion",
+        "indicador", "dato_clave", "fecha_extraccion", "__kind",
         F.col("j.provincia").alias("__prov_raw"),
         F.col("j.codigo_provincia").alias("__cod_raw"),
         F.col("j.canton").alias("__canton_raw"),
@@ -444,12 +451,13 @@ def school_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
               + ", ".join(f"{f} string" for f in SCHOOL_FIELDS)
               + ">, estudiantes_resumen struct<total_estudiantes string>, "
               "estudiantes_detallado struct<bachillerato_3er_ano struct<h string, m string>>")
-    rec = _records(current, ["MINEDUC_AMIE_COSTA"], schema)
+    rec = _records(current, ["MINEDUC_AMIE_COSTA"], schema, (
+        "institucion", "estudiantes_resumen", "estudiantes_detallado", "estudiantes_detallado.bachillerato_3er_ano"))
     h = F.col("j.estudiantes_detallado.bachillerato_3er_ano.h")
     m = F.col("j.estudiantes_detallado.bachillerato_3er_ano.m")
     total = F.col("j.estudiantes_resumen.total_estudiantes")
     typed = rec.select(
-        "indicador", "dato_clave", "fecha_extraccion",
+        "indicador", "dato_clave", "fecha_extraccion", "__kind",
         _inst("amie").alias("amie"),
         F.col("j.periodo_lectivo").alias("periodo_lectivo"),
         F.col("j.anio_base").alias("__anio_base"),
@@ -510,17 +518,14 @@ def company_records(current: DataFrame, table: Mapping[str, str] | None = None)
               "tipo_compania string>, ubicacion struct<provincia string, canton string>, "
               "financiero_ciiu struct<ciiu_nivel1 string, ciiu_nivel6 string, capital_suscrito string, "
               "ultimo_balance_anio string>")
-    rec = _records(current, ["SUPERCIAS_DIRECTORIO"], schema)
+    rec = _records(current, ["SUPERCIAS_DIRECTORIO"], schema, ("empresa_metadata", "ubicacion", "financiero_ciiu"))
     expediente = F.col("j.empresa_metadata.expediente")
-    exp_text = _text(expediente)
-    exp_number = F.when(exp_text.rlike(NUMBER_PATTERN), exp_text.try_cast("decimal(38,6)"))
     balance = _text(F.col("j.financiero_ciiu.ultimo_balance_anio"))
     provincia = F.col("j.ubicacion.provincia")
     nombre = F.col("j.empresa_metadata.nombre")
     typed = rec.select(
-        "indicador", "dato_clave", "fecha_extraccion",
-        F.coalesce(exp_number.try_cast("bigint"), F.when(expediente.isNull(), F.lit(0).cast("bigint"))).alias("expediente"),
-        expediente.alias("__exp_raw"),
+        "indicador", "dato_clave", "fecha_extraccion", "__kind",
+        F.coalesce(_int(expediente), F.when(expediente.isNull(), F.lit(0).cast("bigint"))).alias("expediente"),
         F.col("j.periodo_reporte").alias("periodo_reporte"),
         provincia.alias("__prov_raw"),
         F.when(provincia.isNull() | (provincia == ""), F.lit("Sin Dato")).otherwise(title_case(provincia)).alias("provincia"),
@@ -644,7 +649,7 @@ def expand_companies_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payload_rejects_at(spark: SparkSession, folder: str) -> DataFrame:
-    return payload_rejects(_current(spark, folder))
+    return payload_rejects(written_envelope(read_table(spark, folder, "envelope_log")))
 
 
 def province_code_lookup_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -666,4 +671,4 @@ def rejects_by_reason(current: DataFrame) -> DataFrame:
 
 
 def rejects_by_reason_at(spark: SparkSession, folder: str) -> DataFrame:
-    return rejects_by_reason(_current(spark, folder))
+    return rejects_by_reason(written_envelope(read_table(spark, folder, "envelope_log")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cordillera.operators.stamps import attach_row
 from cordillera.plans import facts
 from cordillera.plans.dimensions import canton_key, dim_geography, geography_contributions
-from cordillera.plans.envelope import current_envelope
+from cordillera.plans.envelope import current_envelope, written_envelope
 from cordillera.tables import read_table
 
 
@@ -259,16 +259,18 @@ def labour_productivity_by_industry(matrix: DataFrame) -> DataFrame:
 
 
 def approx_active_companies_by_province(companies: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Estimated distinct active companies per province from mergeable HLL sketches.
+    """Estimated distinct active companies per province, from sketches that tasks build and merge.
 
-    Each task builds a sketch per province and sketches merge by union, so no company list is ever
-    shuffled or gathered. Small provinces stay in the sketch's exact coupon mode; larger ones carry
-    a relative standard error of about 0.8% at lg_k = 14. Merging is a register-wise maximum, so the
-    result does not depend on partitioning.
+    Up to a hundred companies the sketch still lists its entries, so the count is exact. Beyond that the
+    estimate comes from HyperLogLog++ registers (relative standard error 1%), which merge by maximum. Both
+    depend only on the set of companies, not on partitioning or order.
     """
     active = companies.filter((F.col("situacion_legal") == "ACTIVA") | F.col("situacion_legal").isNull())
-    sketches = active.groupBy("cod_provincia").agg(F.hll_sketch_agg("expediente", lg_k).alias("__s"))
-    return sketches.select("cod_provincia", F.hll_sketch_estimate("__s").cast("double").alias("empresas_activas_aprox"))
+    counted = active.groupBy("cod_provincia").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("expediente", lg_k)).alias("__few"),
+        F.approx_count_distinct("expediente", 0.01).alias("__many"))
+    return counted.select("cod_provincia", F.when(F.col("__few") <= 100, F.col("__few")).otherwise(
+        F.col("__many")).cast("double").alias("empresas_activas_aprox"))
 
 
 # ---------------------------------------------------------------- folder-level entry points
@@ -278,7 +280,7 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_gdp_trend_at(spark: SparkSession, folder: str) -> DataFrame:
-    cur = _current(spark, folder)
+    cur = written_envelope(read_table(spark, folder, "envelope_log"))
     return gold_gdp_trend(facts.expand_gdp_real(cur), facts.expand_gdp_nominal(cur))
 
 
@@ -291,19 +293,19 @@ def gold_employment_trend_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_graduates_vs_companies_at(spark: SparkSession, folder: str) -> DataFrame:
-    cur = _current(spark, folder)
+    cur = written_envelope(read_table(spark, folder, "envelope_log"))
     contributions = geography_contributions(cur)
     return gold_graduates_vs_companies(facts.expand_schools(cur), facts.expand_companies(cur),
                                        dim_geography(contributions), contributions)
 
 
 def gold_expectations_vs_gdp_at(spark: SparkSession, folder: str) -> DataFrame:
-    cur = _current(spark, folder)
+    cur = written_envelope(read_table(spark, folder, "envelope_log"))
     return gold_expectations_vs_gdp(facts.expand_gdp_real(cur), facts.expand_expectations(cur))
 
 
 def gold_value_added_by_sector_at(spark: SparkSession, folder: str) -> DataFrame:
-    cur = _current(spark, folder)
+    cur = written_envelope(read_table(spark, folder, "envelope_log"))
     return gold_value_added_by_sector(facts.value_added_rows(cur), dim_geography(geography_contributions(cur)))
 
 

@@ -40,11 +40,11 @@ def features(word: str) -> list[int]:
     return [zlib.crc32(n.encode("utf-8", "replace")) % SLOTS for n in names]
 
 
-def marginals(scores: np.ndarray, valid: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def marginals(scores: np.ndarray, valid: np.ndarray, moves: np.ndarray, learning: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over chains: word probabilities (chain, word, language) and summed transitions.
 
     `scores` are the words' scores, `valid` marks words (each chain starts with its valid ones), `moves`
-    are the transition scores.
+    are the transition scores. Only `learning` needs the summed transitions; without it they stay zero.
     """
     emit = np.exp(scores - scores.max(axis=2, keepdims=True))
     step = np.exp(moves - moves.max())
@@ -57,10 +57,10 @@ def marginals(scores: np.ndarray, valid: np.ndarray, moves: np.ndarray) -> tuple
     moved = np.zeros((labels, labels))
     for t in range(length - 2, -1, -1):
         ahead = emit[:, t + 1] * backward[:, t + 1]
-        pairs_norm = np.einsum("ci,ij,cj->c", forward[:, t], step, ahead)
-        weight = np.where(valid[:, t + 1], 1 / np.maximum(pairs_norm, 1e-30), 0)
-        moved += step * ((forward[:, t] * weight[:, None]).T @ ahead)
         now = ahead @ step.T
+        if learning:
+            weight = np.where(valid[:, t + 1], 1 / np.maximum((forward[:, t] * now).sum(axis=1), 1e-30), 0)
+            moved += step * ((forward[:, t] * weight[:, None]).T @ ahead)
         backward[:, t] = np.where(valid[:, t + 1, None], now / now.sum(axis=1, keepdims=True), 1)
     both = forward * backward
     return both / both.sum(axis=2, keepdims=True), moved
@@ -149,7 +149,7 @@ def _predict(texts: list[str | None], model: dict, table: dict[str, int], scores
         flat[at:at + len(words)] = [table[w] for w in words]
         valid[at:at + len(words)] = True
     shaped = valid.reshape(-1, CHAIN)
-    found, _ = marginals(scores[0][flat].reshape(-1, CHAIN, size), shaped, model["moves"])
+    found, _ = marginals(scores[0][flat].reshape(-1, CHAIN, size), shaped, model["moves"], learning=False)
     by_chain = (found * shaped[..., None]).sum(axis=1)
     totals = np.zeros((len(texts), size))
     np.add.at(totals, np.repeat(np.arange(len(texts)), chains), by_chain)

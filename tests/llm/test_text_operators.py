@@ -1,6 +1,7 @@
 """The text operators against brute-force versions and exact round trips, on small made-up rows."""
 
 import io
+import itertools
 import os
 import random
 import re
@@ -222,3 +223,22 @@ def test_zip_directories(monkeypatch):
         assert [web_archives.read_range(out, m.offset, m.size) for m in found.values() if m.stored] == [b"A" * 150, b"third"]
     with pytest.raises(ValueError):
         web_archives.members(io.BytesIO(b"no archive"), 10)
+
+
+def test_chain_probabilities_equal_sums_over_all_paths():
+    dice = np.random.default_rng(3)
+    scores, moves = dice.normal(size=(2, 4, 3)), dice.normal(size=(3, 3))
+    valid = np.array([[True] * 4, [True, True, False, False]])
+    found, moved = language_id.marginals(scores, valid, moves)
+    expected, steps = np.zeros((2, 4, 3)), np.zeros((3, 3))
+    for c, length in enumerate(valid.sum(axis=1)):
+        paths = list(itertools.product(range(3), repeat=int(length)))
+        weights = np.array([np.exp(sum(scores[c, t, y] for t, y in enumerate(p)) + sum(moves[a, b] for a, b in zip(p, p[1:])))
+                            for p in paths])
+        for path, weight in zip(paths, weights / weights.sum()):
+            for t, y in enumerate(path):
+                expected[c, t, y] += weight
+            for a, b in zip(path, path[1:]):
+                steps[a, b] += weight
+    assert np.allclose(found[valid], expected[valid]) and np.allclose(moved, steps)
+    assert np.allclose(language_id.marginals(scores, valid, moves, learning=False)[0][valid], expected[valid])

@@ -123,7 +123,10 @@ def enrolment_vs_register(fact: DataFrame, institutions: DataFrame, locations: D
         F.count_distinct("amie").cast("bigint").alias("instituciones_registro"),
         F.sum("total_estudiantes").cast("bigint").alias("estudiantes_registro"),
     )
-    both = workbook.join(register, ["provincia", "anio_lectivo"], "full")
+    # Each side has one row per pair; grouping also matches NULL provinces and years, which a join would not.
+    counts = [c for side in (workbook, register) for c in side.columns[2:]]
+    both = workbook.unionByName(register, allowMissingColumns=True).groupBy("provincia", "anio_lectivo").agg(
+        *[F.max(c).alias(c) for c in counts])
     return both.select(
         "provincia", "anio_lectivo", "instituciones_libro", "instituciones_registro",
         (F.col("instituciones_libro") - F.col("instituciones_registro")).alias("dif_instituciones"),

@@ -121,4 +121,4 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str | None = None,
     if header_row is None:
         return rows
     header = rows.filter(F.col("row_no") == header_row).select("source_file", F.col("cells").alias("header"))
-    return rows.filter(F.col("row_no") > header_row).join(F.broadcast(header), "source_file")
+    return rows.filter(F.col("row_no") > header_row).join(header, "source_file")

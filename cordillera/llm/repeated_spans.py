@@ -1,8 +1,8 @@
 """Remove passages that repeat across documents: every run of consecutive sentences is hashed and joined.
 
-A span is two consecutive sentences of at least 100 bytes together, sliding by one sentence. Spans with
-equal text anywhere in the corpus are occurrences of one passage; the first (smallest doc_id, then
-position) stays, and the sentences that any other occurrence covers are removed.
+A span is the shortest run of two or more consecutive sentences that has at least 100 bytes; one starts at
+every sentence. Spans with equal text anywhere in the corpus are occurrences of one passage; the first
+(smallest doc_id, then position) stays, and the sentences that any other occurrence covers are removed.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from cordillera.tables import read_table
 # A sentence with its closing marks and following white space; the sentences of a text join back to it.
 SENTENCE = r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+"
 SPAN_BYTES = 100
+WHITE = " \t\r\n"
 
 
 def _sentences(text: Column) -> Column:
@@ -23,13 +24,21 @@ def _sentences(text: Column) -> Column:
 
 
 def _spans(text: Column, least_bytes: int) -> Column:
-    """(at, span) for every two consecutive sentences that are long enough."""
+    """(at, n, span) for every sentence that opens a long enough run: its place, the run's sentences and hash."""
+    def length(s: Column, i: Column) -> Column:
+        """Sentences from `i` on that reach the bytes together; 0 where the text ends before."""
+        start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("bytes"), F.lit(0).alias("found"))
+        return F.aggregate(F.slice(s, i + 1, least_bytes), start, lambda a, x: F.when(a["found"] > 0, a).otherwise(F.struct(
+            (a["n"] + 1).alias("n"), (a["bytes"] + F.octet_length(x)).alias("bytes"),
+            F.when((a["n"] > 0) & (a["bytes"] + F.octet_length(x) >= least_bytes), a["n"] + 1).otherwise(0).alias("found"))),
+            lambda a: a["found"])
+
     def runs(s: Column) -> Column:
-        pairs = F.transform(F.slice(s, F.lit(1), F.greatest(F.size(s) - 1, F.lit(0))), lambda x, i: F.struct(
-            i.alias("at"), F.xxhash64(F.rtrim(x), F.rtrim(F.get(s, i + 1))).alias("span"),
-            (F.octet_length(x) + F.octet_length(F.get(s, i + 1))).alias("bytes")))
-        return F.filter(pairs, lambda p: p["bytes"] >= least_bytes)
-    return bound(_sentences(text), runs)
+        each = F.transform(s, lambda x, i: F.struct(i.alias("at"), F.when(
+            F.octet_length(x) + F.octet_length(F.get(s, i + 1)) >= least_bytes, 2).otherwise(length(s, i)).alias("n")))
+        long = F.filter(each, lambda r: r["n"] > 0)
+        return F.transform(long, lambda r: F.struct(r["at"], r["n"], F.xxhash64(F.slice(s, r["at"] + 1, r["n"])).alias("span")))
+    return bound(F.transform(_sentences(text), lambda x: F.btrim(x, F.lit(WHITE))), runs)
 
 
 def without_repeated_spans(docs: DataFrame, least_bytes: int = SPAN_BYTES) -> DataFrame:
@@ -41,13 +50,13 @@ def without_repeated_spans(docs: DataFrame, least_bytes: int = SPAN_BYTES) -> Da
     """
     keyed = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
     spans = keyed.select("doc_id", "version", F.explode(_spans(F.col("text"), least_bytes)).alias("s")).select(
-        "doc_id", "version", "s.at", "s.span")
+        "doc_id", "version", "s.at", "s.n", "s.span")
     repeated = spans.groupBy("span").agg(F.count("*").alias("n")).filter("n > 1").select("span")
     repeated = written(spans.join(small_side(written(repeated, "repeated")), "span"), "occurrences")
     first = repeated.groupBy("span").agg(F.min(F.struct("doc_id", "version", "at")).alias("first"))
     later = repeated.join(first, "span").filter(~F.struct("doc_id", "version", "at").eqNullSafe(F.col("first")))
     covered = later.select(F.col("doc_id").alias("_d"), F.col("version").alias("_v"),
-                           F.explode(F.array(F.col("at"), F.col("at") + 1)).alias("at"))
+                           F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("at"))
     covered = written(covered.distinct(), "covered")
     few = covered.count() <= 4_000_000  # positions; at most some tens of megabytes
     removed = covered.groupBy("_d", "_v").agg(F.collect_list("at").alias("_at"))

@@ -111,6 +111,13 @@ def test_repeated_passages_stay_once(spark):
     assert repeated_spans.without_repeated_spans(frame(spark, [])).count() == 0
 
 
+def test_repeated_passages_of_short_sentences(spark):
+    shouted = " ".join(w.upper() + "!!" for w in prose(5, 60).replace(".", "").split())
+    rows = frame(spark, [(1, f"Starts here. {shouted}\nEnds here."), (2, f"Opens so. {shouted} Closes so."), (3, "No. Yes. No. Yes.")])
+    found = {r.doc_id: r.text for r in repeated_spans.without_repeated_spans(rows).collect()}
+    assert found == {1: f"Starts here. {shouted}\nEnds here.", 2: "Opens so. Closes so.", 3: "No. Yes. No. Yes."}
+
+
 def test_fingerprints_follow_order_and_repeats(spark):
     parts = [prose(i, 100) for i in range(3)]
     rows = frame(spark, [(1, " ".join(parts)), (2, " ".join(parts)), (3, " ".join([parts[0], parts[1], prose(9, 100)])),

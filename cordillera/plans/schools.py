@@ -83,6 +83,21 @@ def school_level_frequencies(clean_register: DataFrame) -> DataFrame:
     return counts.orderBy(F.col("filas").desc(), F.col("nivel_educacion").asc())
 
 
+def final_year_outcomes(clean_register: DataFrame) -> DataFrame:
+    """Final-year students per school year, province and sex: promoted, held back and dropped out, with rates.
+
+    Rates are shares of the reported outcomes, which need not add up to the enrolled students.
+    """
+    outcomes = ("promovidos", "no_promovidos", "abandono")
+    sides = [F.struct(F.lit(sex).alias("sexo"), F.col(enrolled).alias("estudiantes"), *[F.col(f"bach3_{short}_{c}").alias(c) for c in outcomes])
+             for sex, enrolled, short in (("Femenino", "bach3_femenino", "fem"), ("Masculino", "bach3_masculino", "masc"))]
+    by_sex = clean_register.select("anio_lectivo", "cod_provincia", F.inline(F.array(*sides)))
+    sums = by_sex.groupBy("anio_lectivo", "cod_provincia", "sexo").agg(
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("estudiantes", *outcomes)])
+    reported = F.col("promovidos") + F.col("no_promovidos") + F.col("abandono")
+    return sums.select("*", *[F.try_divide(100 * F.col(c), reported).alias(f"pct_{c}") for c in outcomes])
+
+
 def school_register_scan_at(spark: SparkSession, folder: str) -> DataFrame:
     return school_register_scan(read_table(spark, folder, "school_register_lines"))
 
@@ -103,6 +118,10 @@ def school_level_frequencies_at(spark: SparkSession, folder: str) -> DataFrame:
     return school_level_frequencies(clean_school_register_at(spark, folder))
 
 
+def final_year_outcomes_at(spark: SparkSession, folder: str) -> DataFrame:
+    return final_year_outcomes(clean_school_register_at(spark, folder))
+
+
 def enrolment_vs_register(fact: DataFrame, institutions: DataFrame, locations: DataFrame,
                           clean_register: DataFrame) -> DataFrame:
     """Schools and students per province and school year in the school-history workbook against the

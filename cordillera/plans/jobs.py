@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cordillera.operators.profile import null_profile
 from cordillera.operators.sinks import replace_table, write_version
 from cordillera.plans import companies, enrolment, facts, gold, schools, silver
-from cordillera.plans.dimensions import dim_geography, dim_time_build, geography_contributions, time_key
+from cordillera.plans.dimensions import dim_geography, dim_time_build, geographic_facts, geography_contributions, time_key
 from cordillera.plans.envelope import current_envelope, extraction_status
 from cordillera.session import scratch_path
 from cordillera.tables import read_table
@@ -50,7 +50,7 @@ def _with_time_key(df: DataFrame) -> DataFrame:
 
 def fact_tables(current: DataFrame) -> dict[str, DataFrame]:
     """The two dimensions and eleven fact tables of the envelope, plus the rejected records."""
-    contributions = geography_contributions(current)
+    contributions, placed = geography_contributions(current), geographic_facts(current)
     rejects = facts.payload_rejects(current).unionByName(facts.oil_risk_rejects(current))
     return {
         "dim_tiempo": dim_time_build(current),
@@ -60,12 +60,9 @@ def fact_tables(current: DataFrame) -> dict[str, DataFrame]:
         "petroleo_riesgo": _with_time_key(facts.expand_oil_risk(current)),
         "iee": _with_time_key(facts.expand_expectations(current)),
         "enemdu": _with_time_key(facts.expand_labour_survey(current)),
-        "vab_cantonal": _with_time_key(facts.expand_value_added(current)),
+        "vab_cantonal": _with_time_key(placed.pop("vab_cantonal")),
         "matriz_empleo": _with_time_key(facts.expand_employment_matrix(current)),
-        "censo_actividad": facts.expand_census_activity(current),
-        "censo_ocupacion": facts.expand_census_occupation(current),
-        "mineduc_amie": facts.expand_schools(current),
-        "supercias_directorio": facts.expand_companies(current),
+        **placed,
         "rechazos": rejects,
     }
 

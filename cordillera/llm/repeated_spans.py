@@ -54,7 +54,8 @@ def without_repeated_spans(docs: DataFrame, least_bytes: int = SPAN_BYTES) -> Da
     repeated = spans.groupBy("span").agg(F.count("*").alias("n")).filter("n > 1").select("span")
     repeated = written(spans.join(small_side(written(repeated, "repeated")), "span"), "occurrences")
     first = repeated.groupBy("span").agg(F.min(F.struct("doc_id", "version", "at")).alias("first"))
-    later = repeated.join(first, "span").filter(~F.struct("doc_id", "version", "at").eqNullSafe(F.col("first")))
+    # Written first, so that the join can broadcast it or split the occurrences of a very common span.
+    later = repeated.join(small_side(written(first, "first")), "span").filter(~F.struct("doc_id", "version", "at").eqNullSafe(F.col("first")))
     covered = later.select(F.col("doc_id").alias("_d"), F.col("version").alias("_v"),
                            F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("at"))
     covered = written(covered.distinct(), "covered")

@@ -7,6 +7,7 @@ one at the end. Each sequence is finally cut down to the shortest permitted leng
 
 from __future__ import annotations
 
+import os
 import sys
 from bisect import bisect_left, insort
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cordillera.llm.shared import written
+from cordillera.llm.tokens import with_token_counts
 from cordillera.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,8 +25,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LENGTHS = (2048, 4096, 8192)
 SEQUENCE_COST = 64  # what a sequence costs besides its positions
 GROUP_PIECES = 50_000
-# Words, digits and marks: the tokens that lengths are counted in when no other length is given.
-TOKEN = r"[\p{L}\p{M}]+|\p{N}|[^\s\p{L}\p{M}\p{N}]"
 
 
 def best_fit(sizes: list[int], lengths: tuple[int, ...] = LENGTHS) -> list[tuple[int, int]]:
@@ -78,11 +78,12 @@ def pack_documents(docs: DataFrame, length: str, lengths: tuple[int, ...] = LENG
         _pack_group(lengths), "doc_id bigint, start bigint, length bigint, sequence_id bigint, offset bigint, capacity int")
 
 
-def packed_sequences(docs: DataFrame) -> DataFrame:
-    """Pack documents by their number of words, digits and marks, plus one end mark each."""
-    counted = docs.select("doc_id", (F.size(F.regexp_extract_all(
-        F.coalesce("text", F.lit("")), F.lit(TOKEN), F.lit(0))) + 1).alias("n_tokens"))
-    return pack_documents(counted, "n_tokens")
+def packed_sequences(docs: DataFrame, file: str | None = None) -> DataFrame:
+    """Pack documents by their exact number of tokens, plus one end id each. The tokenizer `file` defaults to
+    byte_bpe_50k.json in the folder named by TOKENIZER_DIR, as for token files."""
+    file = file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = with_token_counts(docs.select("doc_id", "text"), file).select("doc_id", (F.col("n_tokens") + 1).alias("n_tokens"))
+    return pack_documents(written(counted, "lengths"), "n_tokens")  # written, so that no text is encoded twice
 
 
 def packed_documents_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -168,6 +168,15 @@ def test_packing_keeps_every_token(spark):
     assert packing.pack_documents(rows.limit(0), "n").count() == 0
 
 
+def test_packed_lengths_are_those_of_the_tokenizer(spark):
+    texts = [(1, prose(1, 300)), (2, "x" * 5000), (3, "中文" * 6000), (4, ""), (5, None)]
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, found = tokens.TextEncoder(file).tokenizer, {}
+    for r in packing.packed_sequences(frame(spark, texts), file).collect():
+        found[r.doc_id] = found.get(r.doc_id, 0) + r.length
+    assert found == {i: len(library.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in texts}
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.NET/en/1?x", "http://a.example.net/de/1", "https://example.com/de/", "http://x.org/fr/2#t", "http://spam.info/a/3",
             "http://spam.info/b/4", "http://good.info/a/5", None, "no url", "http://example.net"]

@@ -40,9 +40,12 @@ def least_common(k: int, percent: int) -> int:
 
 
 def _needed(size: Column, k: int, percent: int) -> Column:
-    """As `least_common`, for a set of `size`: small unions fit the sketch whole, so no margin is needed."""
-    return F.when(size * 100 <= k * percent, F.ceil(size * percent / 100)).otherwise(
-        F.lit(least_common(k, percent))).cast("int")
+    """As `least_common`, for a set of `size`: small unions fit the sketch whole, so no margin is needed.
+
+    A set just above that may have a partner inside it, with no more in common than the similarity asks for.
+    """
+    exact = F.ceil(size * percent / 100)
+    return F.when(size * 100 <= k * percent, exact).otherwise(F.least(F.lit(least_common(k, percent)), exact)).cast("int")
 
 
 def shingle_sets(docs: DataFrame, text: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
@@ -130,8 +133,8 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     a, b = rest.alias("a"), rest.alias("b")
     left = F.least(F.col("a.r") - F.col("a.i"), F.col("b.r") - F.col("b.i"))
     whole = (F.col("a.n") * 100 <= SKETCH * percent) & (F.col("b.n") * 100 <= SKETCH * percent)
-    needed = F.when(whole, F.ceil((F.col("a.n") + F.col("b.n")) * percent / (100 + percent))).otherwise(
-        F.lit(least_common(SKETCH, percent)))
+    exact = F.ceil((F.col("a.n") + F.col("b.n")) * percent / (100 + percent))
+    needed = F.when(whole, exact).otherwise(F.least(F.lit(least_common(SKETCH, percent)), exact))
     pairs = a.join(b, (F.col("a.v") == F.col("b.v")) & (F.col("a.component") < F.col("b.component")) & (left >= needed))
     pairs = written(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), "pairs")
     return ties.union(_confirmed(pairs, sets, SKETCH, percent))

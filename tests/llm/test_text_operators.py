@@ -75,6 +75,14 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates.near_duplicates(frame(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("percent, words, cut", [(85, 222, 32), (80, 210, 41)])
+def test_a_shortened_copy_near_the_threshold_is_linked(spark, percent, words, cut):
+    text = prose(12, words).split()
+    rows = frame(spark, [(1, " ".join(text)), (2, " ".join(text[:-cut])), (3, prose(13, words))])
+    found = near_duplicates.near_duplicates(rows, percent=percent).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1, 3: 3}
+
+
 def test_contamination_matches_brute_force(spark):
     items = [(1, prose(1, 30)), (2, prose(2, 13)), (3, "Short ONE here"), (4, None), (5, "..."), (6, prose(1, 30))]
     texts = [(i, prose(50 + i, 60)) for i in range(10)]

@@ -54,6 +54,11 @@ def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     NULL or empty text has no words and is clean. Repeated rows get equal results. A NULL item id counts as
     an empty id. Without items, or without documents, nothing is hit.
     """
+    return _judged(docs, items, doc_id, text).drop("version")
+
+
+def _judged(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """As `contamination`, with `version`, a hash of the text that tells rows of equal ids apart."""
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     windows = written(item_windows(items), "windows")
     parts = written(windows.select("window", F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("of"),
@@ -89,16 +94,18 @@ def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     out = counted.join(hit, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("version") == F.col("v")), "left")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("bigint"))
     ids = F.coalesce("ids", F.array().cast("array<string>"))
-    return out.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(ids).cast("bigint").alias("n_items"),
+    return out.select("doc_id", "version", "n_words", n_hit.alias("n_hit"), F.size(ids).cast("bigint").alias("n_items"),
                       F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
                       ((n_hit > 0) & (n_hit * 20 >= F.col("n_words"))).alias("contaminated"))
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that are not contaminated by any item; all columns stay as they are."""
-    bad = contamination(docs, items).filter("contaminated").select(F.col("doc_id").alias("_bad_id")).distinct()
+    """The documents that are not contaminated by any item; all columns stay as they are. Documents are
+    told apart by id and text, so one without an id, or with a repeated one, takes no other along."""
+    bad = _judged(docs, items).filter("contaminated").select(
+        F.col("doc_id").alias("_bad_id"), F.col("version").alias("_bad_version")).distinct()
     bad = small_side(written(bad, "contaminated"))
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_bad_id")), "left_anti")
+    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_bad_id")) & (F.xxhash64("text") == F.col("_bad_version")), "left_anti")
 
 
 def contaminated_documents_at(spark: SparkSession, folder: str) -> DataFrame:

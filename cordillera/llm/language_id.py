@@ -127,8 +127,8 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict | None:
     return train([(r["lang"], [w[:40] for w in r["words"]]) for r in picked.collect()])
 
 
-def _predict(texts: list[str | None], model: dict, table: dict[str, int], scores: list[np.ndarray]) -> list[tuple[str, float]]:
-    """Language and score of each text; `table` and `scores` keep what is known of words seen before."""
+def _predict(texts: list[str | None], model: dict, table: dict[str, int], scores: list[np.ndarray]) -> list[tuple[str, float, float]]:
+    """Language, score and certainty of each text; `table` and `scores` keep what is known of words seen before."""
     size = len(model["names"])
     split = [WORD.findall(t) if t else [] for t in texts]
     new = [w for w in {w for words in split for w in words} if w not in table]
@@ -141,7 +141,7 @@ def _predict(texts: list[str | None], model: dict, table: dict[str, int], scores
     lengths = np.array([len(w) for w in split])
     chains = -(-lengths // CHAIN)
     if not chains.sum():
-        return [(UNKNOWN, 0.0)] * len(texts)
+        return [(UNKNOWN, 0.0, 0.0)] * len(texts)
     flat = np.zeros(chains.sum() * CHAIN, int)
     valid = np.zeros(len(flat), bool)
     starts = np.concatenate([[0], np.cumsum(chains)[:-1]]) * CHAIN
@@ -154,7 +154,9 @@ def _predict(texts: list[str | None], model: dict, table: dict[str, int], scores
     totals = np.zeros((len(texts), size))
     np.add.at(totals, np.repeat(np.arange(len(texts)), chains), by_chain)
     best = totals.argmax(axis=1)
-    return [(model["names"][b], float(min(1.0, totals[i, b] / lengths[i]))) if lengths[i] else (UNKNOWN, 0.0)
+    tops = np.bincount(np.repeat(np.arange(len(texts)), chains), (found.max(axis=2) * shaped).sum(axis=1), len(texts))
+    sure = (tops / np.maximum(lengths, 1) * size - 1) / (size - 1) if size > 1 else np.ones(len(texts))
+    return [(model["names"][b], float(min(1.0, totals[i, b] / lengths[i])), float(np.clip(sure[i], 0, 1))) if lengths[i] else (UNKNOWN, 0.0, 0.0)
             for i, b in enumerate(best)]
 
 
@@ -164,26 +166,28 @@ def _labeller(shared):
         table: dict[str, int] = {}
         scores = [np.zeros((0, len(model["names"])), np.float32)]
         for texts in batches:
-            rows: list[tuple[str, float]] = []
+            rows: list[tuple[str, float, float]] = []
             for i in range(0, len(texts), 50):
                 if len(table) > CACHED_WORDS:
                     table, scores = {}, [scores[0][:0]]
                 rows += _predict(texts.iloc[i:i + 50].tolist(), model, table, scores)
-            yield pd.DataFrame(rows, columns=["lang_pred", "score"])
+            yield pd.DataFrame(rows, columns=["lang_pred", "score", "certainty"])
     return label
 
 
 def with_language(docs: DataFrame, model: dict | None) -> DataFrame:
-    """Add lang_pred and score (the share of words in that language, 0 to 1) from the whole `text`.
+    """Add lang_pred, score (the share of words in that language, 0 to 1) and certainty from the whole `text`.
 
+    Certainty is the mean over the words of their likeliest language's probability, from 0 (all languages equally
+    likely) to 1. It is high where a text mixes learned languages, and low in a language that was not learned.
     NULL texts and texts without letters get `und` and 0, and so does every text without a model.
     """
     if model is None:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "certainty": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    label = F.pandas_udf(_labeller(shared), "lang_pred string, score double", F.PandasUDFType.SCALAR_ITER)
+    label = F.pandas_udf(_labeller(shared), "lang_pred string, score double, certainty double", F.PandasUDFType.SCALAR_ITER)
     found = docs.withColumn("_found", label(F.col("text")))
-    return found.select(*[docs[c] for c in docs.columns], "_found.lang_pred", "_found.score")
+    return found.select(*[docs[c] for c in docs.columns], "_found.lang_pred", "_found.score", "_found.certainty")
 
 
 def document_languages_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,4 +196,4 @@ def document_languages_at(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select(
         "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out"))
     model = fit(docs.filter("NOT coalesce(held_out, false)"))
-    return with_language(docs.select("doc_id", "held_out", "text"), model).drop("text")
+    return with_language(docs.select("doc_id", "held_out", "text"), model).drop("text", "certainty")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cordillera.llm.decontamination import without_contaminated
-from cordillera.llm.language_id import UNKNOWN, fit, with_language
+from cordillera.llm.language_id import fit, with_language
 from cordillera.llm.near_duplicates import without_near_duplicates
 from cordillera.llm.packing import packed_sequences
 from cordillera.llm.repeated_spans import without_repeated_spans
@@ -18,10 +18,18 @@ from cordillera.llm.shared import written
 from cordillera.tables import read_table
 
 
+CERTAINTY = 0.7  # learned languages, mixed or not, lie above; other scripts far below
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents with a language; texts without letters go. Texts that mix languages stay."""
-    found = with_language(docs, fit(docs))
-    return found.filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """Keep documents whose words belong to learned languages; texts that mix them stay, texts without letters go.
+
+    Without labelled documents no language is learned, and every text with letters stays.
+    """
+    model = fit(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return with_language(docs, model).filter(F.col("certainty") >= CERTAINTY).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

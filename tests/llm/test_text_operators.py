@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cordillera.llm import (
     decontamination, fingerprints, language_id, near_duplicates, packing, repeated_spans, token_files, tokens, url_rules, web_archives,
 )
@@ -108,6 +109,25 @@ def test_contamination_matches_brute_force(spark):
     assert decontamination.contamination(frame(spark, []), table).count() == 0
 
 
+def test_a_contaminated_document_takes_no_other_along(spark):
+    items = spark.createDataFrame([(1, prose(1, 30))], "item_id bigint, text string")
+    texts = [(None, prose(1, 30)), (None, prose(2, 30)), (7, prose(1, 30)), (7, prose(3, 30)), (8, None)]
+    kept = decontamination.without_contaminated(frame(spark, texts), items).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {texts[1], texts[3], texts[4]}
+
+
+def test_only_texts_in_no_learned_language_go(spark):
+    # Made-up words of two learned languages and of one that no labelled document has.
+    dice = random.Random(4)
+    make = lambda letters, n: " ".join("".join(dice.choice(letters) for _ in range(5)) for _ in range(n))
+    rows = [(i, make(s, 60), x) for i, (x, s) in enumerate([("aa", "abcde"), ("zz", "vwxyz")] * 20)]
+    rows += [(100, make("abcde", 30) + " " + make("vwxyz", 30), None), (101, make("αβγδε", 60), None), (102, "12 !", None), (103, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = lambda d: {r.doc_id for r in corpus_pipeline.known_language(spark, d, "").collect()}
+    assert kept(docs) == {*range(40), 100}
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == {*range(40), 100, 101}
+
+
 def test_repeated_passages_stay_once(spark):
     passage = ". ".join(prose(i, 12).replace(".", "") for i in range(6)) + ". "
     texts = [(1, "First own text here. " + passage + "End of one."), (2, "Second one. " + passage + "End of two."),

@@ -1,7 +1,8 @@
 """Judge pages by their URL: stated host rules first, then association rules mined from labelled pages.
 
-FP-growth finds the combinations of URL tokens that often come with a bad label. Rules with enough support
-and confidence are indexed by their rarest token; a page meets only the rules listed under its own tokens.
+FP-growth finds the combinations of URL tokens that often come with a bad label. A rule rests on a fixed number
+of bad pages, whatever the size of the input, and its share of bad pages must be clearly above the overall one.
+Rules are indexed by their rarest token; a page meets only the rules listed under its own tokens.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ HOST_RULES = (
     ("allow", "org", "/fr/"),
 )
 BAD = "=bad"
-SUPPORT = 0.001
+BAD_PAGES = 10  # a rule rests on at least so many
 CONFIDENCE = 0.5
+DEVIATIONS = 3  # standard deviations between a rule's share of bad pages and the overall one
 
 
 def with_parts(pages: DataFrame, url: str = "url") -> DataFrame:
@@ -49,14 +51,18 @@ def tokens() -> Column:
     return F.array_distinct(F.filter(parts, lambda t: ~t.rlike(r"^[0-9]+$")))
 
 
-def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
-    """Rules (tokens, confidence) from pages with host, path and a boolean `bad`. None without pages."""
+def mine_rules(labelled: DataFrame, bad_pages: int = BAD_PAGES, confidence: float = CONFIDENCE) -> DataFrame:
+    """Rules (tokens, confidence) from pages with host, path and a boolean `bad`. None with fewer than `bad_pages` pages."""
     baskets = written(labelled.select(F.when(F.col("bad"), F.array_append(tokens(), F.lit(BAD))).otherwise(tokens()).alias("items")),
                       "baskets")
-    if baskets.isEmpty():
+    pages = baskets.count()
+    if pages < bad_pages:
         return labelled.sparkSession.createDataFrame([], "tokens array<string>, confidence double")
+    support = (bad_pages - 0.5) / pages  # half a page less, as the product is rounded up to whole pages
     rules = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets).associationRules
-    return written(rules.filter(F.col("consequent")[0] == BAD).select(F.col("antecedent").alias("tokens"), "confidence"), "rules")
+    overall, matched = F.col("confidence") / F.col("lift"), F.col("support") * pages / F.col("confidence")
+    clear = F.col("confidence") - overall > DEVIATIONS * F.sqrt(overall * (1 - overall) / matched)
+    return written(rules.filter((F.col("consequent")[0] == BAD) & clear).select(F.col("antecedent").alias("tokens"), "confidence"), "rules")
 
 
 def judge(pages: DataFrame, labels: DataFrame, rules: tuple = HOST_RULES) -> DataFrame:

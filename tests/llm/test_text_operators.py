@@ -208,8 +208,9 @@ def test_packed_lengths_are_those_of_the_tokenizer(spark):
 def test_url_rules(spark):
     urls = ["http://A.Example.NET/en/1?x", "http://a.example.net/de/1", "https://example.com/de/", "http://x.org/fr/2#t", "http://spam.info/a/3",
             "http://spam.info/b/4", "http://good.info/a/5", None, "no url", "http://example.net"]
+    urls += [f"http://{host}.info/c/{i}" for i in range(12) for host in ("spam", "good")]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
-    labels = spark.createDataFrame([(4, 0, 0), (5, 1, 1), (6, 1, 0), (7, None, None)], "doc_id bigint, quality int, toxic int")
+    labels = spark.createDataFrame([(4, 0, 0), (5, 1, 1), (6, 1, 0), (7, None, None)] + [(10 + i, i % 2, 0) for i in range(24)], "doc_id bigint, quality int, toxic int")
     found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_rules.judge(pages, labels).collect()}
     assert found[0] == ("a.example.net", "/en/1", "example.net/en/", "allow") and found[1][2:] == ("net/", "block")
     assert found[2][2:] == ("example.com/de/", "block") and found[3][2:] == ("org/fr/", "allow")
@@ -217,6 +218,15 @@ def test_url_rules(spark):
     assert url_rules.judge(pages, labels.limit(0)).count() == len(urls)
 
 
+def test_url_rules_rest_on_a_number_of_bad_pages(spark):
+    pages = spark.range(20_000).selectExpr("id AS page_id", """CASE WHEN id < 15 THEN concat('http://spam.info/a/', id)
+        WHEN id = 15 THEN 'http://once.info/b/1' ELSE concat('http://good', id % 7, '.info/a/', id) END AS url""")
+    labels = pages.selectExpr("page_id AS doc_id", "int(page_id > 15) AS quality", "0 AS toxic")
+    blocked = lambda n: {r.page_id for r in url_rules.judge(pages.filter(f"page_id >= {n}"), labels).filter("verdict = 'block'").collect()}
+    assert blocked(0) == set(range(15))
+    assert blocked(15) == set()
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_tokens_equal_the_library(name):
     encoder = tokens.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))

@@ -1,61 +1,130 @@
-"""Remove passages that repeat across documents: every run of consecutive sentences is hashed and joined.
+"""Remove passages that repeat across documents, also those that begin or end inside a sentence.
 
-A span is the shortest run of two or more consecutive sentences that has at least 100 bytes; one starts at
-every sentence. Spans with equal text anywhere in the corpus are occurrences of one passage; the first
-(smallest doc_id, then position) stays, and the sentences that any other occurrence covers are removed.
+Texts are cut into pieces: sentences, and long sentences further before words whose checksum is the least of
+some window of WINDOW words. Such cuts depend on the words around them only, so copies of a passage are cut alike
+wherever they stand, and no piece of a long sentence has more than WINDOW words. A span is a shortest run of two
+or more pieces that has at least 100 bytes; one starts and one ends at every piece. A passage of over 50 words of
+usual length holds at least one. Spans with equal text anywhere in the corpus are occurrences of one passage; the
+first (smallest doc_id, then position) stays, and the pieces that any other occurrence covers are removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+import sys
+from collections.abc import Iterator
+from hashlib import blake2b
+from zlib import crc32
+
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from cordillera.llm.shared import bound, small_side, written
+from cordillera.llm.shared import small_side, written
 from cordillera.tables import read_table
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A sentence with its closing marks and following white space; the sentences of a text join back to it.
-SENTENCE = r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+"
+SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
+WORD = re.compile(r"\S+\s*|\s+")
+WINDOW = 8
 SPAN_BYTES = 100
 WHITE = " \t\r\n"
+ROWS = 200  # texts whose spans are held at once
+
+
+def pieces(text: str) -> list[str]:
+    """The pieces of `text`, which join back to it."""
+    out = []
+    for sentence in SENTENCE.findall(text):
+        words = WORD.findall(sentence)
+        if len(words) > WINDOW:
+            marks = [crc32(w.rstrip().encode()) for w in words]
+            start, least = 0, -1
+            for i in range(len(words) - WINDOW + 1):
+                end = i + WINDOW - 1
+                if least < i:
+                    least = min(range(end, i - 1, -1), key=marks.__getitem__)  # the last one of equals
+                elif marks[end] <= marks[least]:
+                    least = end
+                if least > start:
+                    out.append("".join(words[start:least]))
+                    start = least
+            out.append("".join(words[start:]))
+        else:
+            out.append(sentence)
+    return out
+
 
+def spans(text: str, least_bytes: int = SPAN_BYTES) -> list[tuple[int, int, int]]:
+    """(at, n, span): first piece, number of pieces and hash of every span."""
+    parts = [p.strip(WHITE).encode() for p in pieces(text)]
+    sizes, runs = [len(p) for p in parts], set()
+    start, total = 0, 0
+    for end, size in enumerate(sizes):  # the shortest run that ends at each piece
+        total += size
+        while end - start > 1 and total - sizes[start] >= least_bytes:
+            total -= sizes[start]
+            start += 1
+        if end > start and total >= least_bytes:
+            runs.add((start, end - start + 1))
+    end, total = 0, 0
+    for start, size in enumerate(sizes):  # and the one that starts there
+        while end < len(sizes) and (end - start < 2 or total < least_bytes):
+            total += sizes[end]
+            end += 1
+        if end - start < 2 or total < least_bytes:
+            break
+        runs.add((start, end - start))
+        total -= size
+    return [(at, n, int.from_bytes(blake2b(b"\n".join(parts[at:at + n]), digest_size=8).digest(), "little", signed=True))
+            for at, n in runs]
 
-def _sentences(text: Column) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SENTENCE), F.lit(0))
 
+def _finder(least_bytes: int):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, ROWS):
+                some = batch.slice(k, ROWS)
+                found = [(row, *s) for row, text in enumerate(some.column(2).to_pylist()) for s in spans(text, least_bytes)]
+                row, at, n, span = zip(*found) if found else ((), (), (), ())
+                row = pa.array(row, pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [some.column(0).take(row), some.column(1).take(row), pa.array(at, pa.int32()), pa.array(n, pa.int32()),
+                     pa.array(span, pa.int64())], ["doc_id", "version", "at", "n", "span"])
+    return find
 
-def _spans(text: Column, least_bytes: int) -> Column:
-    """(at, n, span) for every sentence that opens a long enough run: its place, the run's sentences and hash."""
-    def length(s: Column, i: Column) -> Column:
-        """Sentences from `i` on that reach the bytes together; 0 where the text ends before."""
-        start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("bytes"), F.lit(0).alias("found"))
-        return F.aggregate(F.slice(s, i + 1, least_bytes), start, lambda a, x: F.when(a["found"] > 0, a).otherwise(F.struct(
-            (a["n"] + 1).alias("n"), (a["bytes"] + F.octet_length(x)).alias("bytes"),
-            F.when((a["n"] > 0) & (a["bytes"] + F.octet_length(x) >= least_bytes), a["n"] + 1).otherwise(0).alias("found"))),
-            lambda a: a["found"])
 
-    def runs(s: Column) -> Column:
-        each = F.transform(s, lambda x, i: F.struct(i.alias("at"), F.when(
-            F.octet_length(x) + F.octet_length(F.get(s, i + 1)) >= least_bytes, 2).otherwise(length(s, i)).alias("n")))
-        long = F.filter(each, lambda r: r["n"] > 0)
-        return F.transform(long, lambda r: F.struct(r["at"], r["n"], F.xxhash64(F.slice(s, r["at"] + 1, r["n"])).alias("span")))
-    return bound(F.transform(_sentences(text), lambda x: F.btrim(x, F.lit(WHITE))), runs)
+@F.pandas_udf(StringType())
+def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
+    """Texts without the pieces at the places `removed`; NULL where nothing is removed."""
+    def left(text: str, places: set[int]) -> str:
+        return "".join(p for i, p in enumerate(pieces(text)) if i not in places)
+    return pd.Series([None if at is None else left(t, set(at)) for t, at in zip(texts, removed)], dtype=object)
 
 
 def without_repeated_spans(docs: DataFrame, least_bytes: int = SPAN_BYTES) -> DataFrame:
     """Documents (doc_id, text, ...) with every repeated passage left only where it occurs first.
 
-    All columns stay; `n_removed` is added, the number of sentences taken out. NULL and empty texts, and
-    texts of one sentence, stay as they are. A text that only repeats others becomes empty. Rows with equal
+    All columns stay; `n_removed` is added, the number of pieces taken out. NULL and empty texts, and
+    texts of one piece, stay as they are. A text that only repeats others becomes empty. Rows with equal
     doc_id and text are one document.
     """
     keyed = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    spans = keyed.select("doc_id", "version", F.explode(_spans(F.col("text"), least_bytes)).alias("s")).select(
-        "doc_id", "version", "s.at", "s.n", "s.span")
-    repeated = spans.groupBy("span").agg(F.count("*").alias("n")).filter("n > 1").select("span")
-    repeated = written(spans.join(small_side(written(repeated, "repeated")), "span"), "occurrences")
+    schema = StructType([keyed.schema["doc_id"]]).add("version", "long").add("at", "integer").add("n", "integer").add("span", "long")
+    found = written(keyed.filter("text IS NOT NULL").mapInArrow(_finder(least_bytes), schema), "spans")
+    repeated = found.groupBy("span").agg(F.count("*").alias("n")).filter("n > 1").select("span")
+    repeated = written(found.join(small_side(written(repeated, "repeated")), "span"), "occurrences")
     first = repeated.groupBy("span").agg(F.min(F.struct("doc_id", "version", "at")).alias("first"))
     # Written first, so that the join can broadcast it or split the occurrences of a very common span.
-    later = repeated.join(small_side(written(first, "first")), "span").filter(~F.struct("doc_id", "version", "at").eqNullSafe(F.col("first")))
+    later = repeated.join(small_side(written(first, "first")), "span")
+    # Neither the first occurrence nor, in text that repeats itself, one that overlaps it.
+    same = F.struct("doc_id", "version").eqNullSafe(F.struct("first.doc_id", "first.version"))
+    later = later.filter(~(same & (F.col("at") < F.col("first.at") + F.col("n"))))
     covered = later.select(F.col("doc_id").alias("_d"), F.col("version").alias("_v"),
                            F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("at"))
     covered = written(covered.distinct(), "covered")
@@ -63,8 +132,7 @@ def without_repeated_spans(docs: DataFrame, least_bytes: int = SPAN_BYTES) -> Da
     removed = covered.groupBy("_d", "_v").agg(F.collect_list("at").alias("_at"))
     out = docs.join(F.broadcast(removed) if few else removed,
                     F.col("doc_id").eqNullSafe(F.col("_d")) & (F.xxhash64("text") == F.col("_v")), "left")
-    left = bound(_sentences(F.col("text")), lambda s: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(s) - 1), F.col("_at")), lambda i: F.get(s, i)), ""))
+    left = _without(F.when(F.col("_at").isNotNull(), F.col("text")), F.col("_at"))
     return out.select(*[(F.when(F.col("_at").isNull(), F.col("text")).otherwise(left).alias("text")
                          if c == "text" else docs[c]) for c in docs.columns],
                       F.coalesce(F.size("_at"), F.lit(0)).alias("n_removed"))

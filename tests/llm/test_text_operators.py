@@ -146,6 +146,19 @@ def test_repeated_passages_of_short_sentences(spark):
     assert found == {1: f"Starts here. {shouted}\nEnds here.", 2: "Opens so. Closes so.", 3: "No. Yes. No. Yes."}
 
 
+def test_repeated_passages_inside_sentences(spark):
+    plain = lambda seed, n: prose(seed, n).replace(".", "")
+    for seed in range(300):  # every passage of 51 words shares a span, wherever its sentences begin and end
+        passage = plain(seed, 51)
+        a, b = (repeated_spans.spans(f"{plain(1000 + seed + k, 3 + seed % 20)} {passage} {plain(3000 + seed + k, seed % 17)}") for k in (0, 500))
+        assert {s for *_, s in a} & {s for *_, s in b}, seed
+    passage = plain(1, 80)
+    texts = [(1, f"{plain(2, 20)} {passage} {plain(3, 20)}."), (2, f"{plain(4, 9)} {passage} {plain(5, 30)}."), (3, "again " * 300)]
+    found = {r.doc_id: r.text for r in repeated_spans.without_repeated_spans(frame(spark, texts)).collect()}
+    assert found[1] == texts[0][1] and 100 <= len(found[3]) < 200
+    assert found[2].startswith(plain(4, 9)) and found[2].endswith(plain(5, 30) + ".") and len(found[2].split()) <= 39 + 16
+
+
 def test_fingerprints_follow_order_and_repeats(spark):
     parts = [prose(i, 100) for i in range(3)]
     rows = frame(spark, [(1, " ".join(parts)), (2, " ".join(parts)), (3, " ".join([parts[0], parts[1], prose(9, 100)])),

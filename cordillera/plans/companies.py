@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 
 from cordillera.functions.numbers import integral_number, to_number
 from cordillera.functions.text import blank_to_null, pad_code, title_case
+from cordillera.sources.text_files import read_csv_records
 from cordillera.tables import read_table
 
+RANKING_COLUMNS = ["anio", "expediente", "nombre", "tamanio", "ciiu_n1", "ciiu_n6", "provincia", "ingresos_ventas", "activos",
+                   "patrimonio", "utilidad_an_imp", "n_empleados", "total_gastos", "impuesto_renta"]
 RANKING_MEASURES = ["ingresos_ventas", "activos", "patrimonio", "utilidad_an_imp", "n_empleados"]
 
 
+def read_company_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered ranking files (CSV) under `folder` as text rows, ready for cleaning."""
+    return read_csv_records(spark, folder, RANKING_COLUMNS)
+
+
 def clean_company_ranking(ranking: DataFrame) -> DataFrame:
     """Typed ranking rows; rows with neither revenue nor assets drop (a `-` is not missing here)."""
     t = {c: blank_to_null(c) for c in ranking.columns}

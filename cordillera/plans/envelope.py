@@ -7,6 +7,8 @@ hash-gated merge of it (see `cordillera.operators.merge`); the reports here read
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +24,12 @@ def current_envelope(log: DataFrame) -> DataFrame:
     return hash_gated_upsert(log)
 
 
-def written_envelope(log: DataFrame) -> DataFrame:
+def written_envelope(log: DataFrame, indicators: Sequence[str] | None = None) -> DataFrame:
     """The current envelope as a written table partitioned by indicator, for queries that expand several
-    indicators: the log is merged once, and each expander reads only its own indicators' files."""
+    indicators: the log is merged once, and each expander reads only its own indicators' files. Only the records
+    of `indicators` are merged, or all; the indicator is part of the merge key, so others make no difference."""
+    if indicators is not None:
+        log = log.filter(F.col("indicador").isin(*indicators))
     current, path = current_envelope(log), scratch_path(log.sparkSession, "envelope")
     current.write.partitionBy("indicador").parquet(path)
     return log.sparkSession.read.schema(current.schema).parquet(path)

@@ -35,6 +35,9 @@ DEFAULT_PROVINCE_CODES = {
 }
 UNKNOWN_PROVINCE = "90"
 
+GDP_INDICATORS = ["PIB_REAL_PER_CAPITA", "PIB_NOMINAL_PER_CAPITA"]
+GEOGRAPHIC_INDICATORS = ["VAB_CANTONAL_CIIU", "CENSO_RAMA_ACTIVIDAD", "CENSO_GRUPO_OCUPACION", "MINEDUC_AMIE_COSTA", "SUPERCIAS_DIRECTORIO"]
+
 INTEGER_PATTERN = r"^-?[0-9]+$"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -233,6 +236,7 @@ def gdp_records(current: DataFrame, indicator: str, measures: dict[str, str]) ->
 
 REAL_GDP_MEASURES = {"pib_musd": "pib_real_millones", "poblacion": "poblacion_total",
                      "pib_percapita": "pib_pc_real_usd", "variacion_pct": "tasa_variacion_anual"}
+NOMINAL_GDP_MEASURES = {"pib_percapita_nominal_usd": "pib_pc_nominal_usd"}
 REAL_GDP_TYPES = {"pib_musd": (4, 14), "poblacion": (4, 14), "pib_percapita": (4, 12), "variacion_pct": (4, 8)}
 
 
@@ -246,7 +250,7 @@ def expand_gdp_real(current: DataFrame) -> DataFrame:
 
 def expand_gdp_nominal(current: DataFrame) -> DataFrame:
     """One row per year of nominal per-capita GDP (2 decimals)."""
-    accepted, _ = gdp_records(current, "PIB_NOMINAL_PER_CAPITA", {"pib_percapita_nominal_usd": "pib_pc_nominal_usd"})
+    accepted, _ = gdp_records(current, "PIB_NOMINAL_PER_CAPITA", NOMINAL_GDP_MEASURES)
     typed = accepted.select("fecha", "dato_clave", "fecha_extraccion",
                             _rounded(F.col("__pib_percapita_nominal_usd"), 2, 12).alias("pib_percapita_nominal_usd"))
     return _first_last(typed, ["fecha"], [], ["pib_percapita_nominal_usd", "fecha_extraccion"])
@@ -572,7 +576,7 @@ def payload_rejects(current: DataFrame) -> DataFrame:
     parts = [
         expectation_records(current)[1],
         gdp_records(current, "PIB_REAL_PER_CAPITA", REAL_GDP_MEASURES)[1],
-        gdp_records(current, "PIB_NOMINAL_PER_CAPITA", {"pib_percapita_nominal_usd": "pib_pc_nominal_usd"})[1],
+        gdp_records(current, "PIB_NOMINAL_PER_CAPITA", NOMINAL_GDP_MEASURES)[1],
         labour_records(current)[1],
         value_added_records(current)[1],
         employment_records(current)[1],

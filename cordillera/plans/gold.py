@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cordillera.operators.stamps import attach_row
 from cordillera.plans import facts
-from cordillera.plans.dimensions import canton_key, dim_geography, geography_contributions
+from cordillera.plans.dimensions import dim_geography, geographic_facts, geography_contributions
 from cordillera.plans.envelope import current_envelope, written_envelope
 from cordillera.tables import read_table
 
@@ -168,11 +168,9 @@ def gold_expectations_vs_gdp(real: DataFrame, expectations: DataFrame) -> DataFr
     return attach_row(attach_row(out, stamps_iee), stamps_pib).orderBy("anio")
 
 
-def gold_value_added_by_sector(value_added_rows: DataFrame, geo: DataFrame) -> DataFrame:
+def gold_value_added_by_sector(value_added: DataFrame, geo: DataFrame) -> DataFrame:
     """Per year, province and sector: value added, national and within-sector shares, province rank and change."""
-    keyed = value_added_rows.filter(F.col("fecha").isNotNull()).withColumn(
-        "canton_key", canton_key(F.col("cod_canton"), F.col("__canton_raw")))
-    named = keyed.join(geo.select("cod_provincia", "canton_key", "provincia"), ["cod_provincia", "canton_key"], "left")
+    named = value_added.filter(F.col("fecha").isNotNull()).join(geo.select("id_geo", "provincia"), "id_geo", "left")
     grouped = named.groupBy(F.year("fecha").alias("anio"), "provincia", "cod_provincia", "sector").agg(
         F.sum("vab_miles_usd").alias("v"))
     per_year = Window.partitionBy("anio")
@@ -280,7 +278,7 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_gdp_trend_at(spark: SparkSession, folder: str) -> DataFrame:
-    cur = written_envelope(read_table(spark, folder, "envelope_log"))
+    cur = written_envelope(read_table(spark, folder, "envelope_log"), facts.GDP_INDICATORS)
     return gold_gdp_trend(facts.expand_gdp_real(cur), facts.expand_gdp_nominal(cur))
 
 
@@ -293,20 +291,20 @@ def gold_employment_trend_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_graduates_vs_companies_at(spark: SparkSession, folder: str) -> DataFrame:
-    cur = written_envelope(read_table(spark, folder, "envelope_log"))
+    cur = written_envelope(read_table(spark, folder, "envelope_log"), facts.GEOGRAPHIC_INDICATORS)
     contributions = geography_contributions(cur)
     return gold_graduates_vs_companies(facts.expand_schools(cur), facts.expand_companies(cur),
                                        dim_geography(contributions), contributions)
 
 
 def gold_expectations_vs_gdp_at(spark: SparkSession, folder: str) -> DataFrame:
-    cur = written_envelope(read_table(spark, folder, "envelope_log"))
+    cur = written_envelope(read_table(spark, folder, "envelope_log"), [*facts.GDP_INDICATORS[:1], "BCE_IEE_GLOBAL"])
     return gold_expectations_vs_gdp(facts.expand_gdp_real(cur), facts.expand_expectations(cur))
 
 
 def gold_value_added_by_sector_at(spark: SparkSession, folder: str) -> DataFrame:
-    cur = written_envelope(read_table(spark, folder, "envelope_log"))
-    return gold_value_added_by_sector(facts.value_added_rows(cur), dim_geography(geography_contributions(cur)))
+    cur = written_envelope(read_table(spark, folder, "envelope_log"), facts.GEOGRAPHIC_INDICATORS)
+    return gold_value_added_by_sector(geographic_facts(cur)["vab_cantonal"], dim_geography(geography_contributions(cur)))
 
 
 def companies_by_province_status_at(spark: SparkSession, folder: str) -> DataFrame:

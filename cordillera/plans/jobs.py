@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from cordillera.operators.profile import null_profile
 from cordillera.operators.sinks import replace_table, write_version
-from cordillera.plans import companies, enrolment, facts, gold, schools, silver
+from cordillera.plans import companies, enrolment, facts, schools, silver
 from cordillera.plans.dimensions import dim_geography, dim_time_build, geographic_facts, geography_contributions, time_key
-from cordillera.plans.envelope import current_envelope, extraction_status
+from cordillera.plans.envelope import current_envelope
 from cordillera.session import scratch_path
 from cordillera.tables import read_table
 
@@ -117,33 +117,6 @@ def enrolment_snowflake_load(spark: SparkSession, sheet: DataFrame, out_root: st
     return _row_counts(spark, paths).unionByName(audit)
 
 
-def gold_tables(current: DataFrame) -> dict[str, DataFrame]:
-    """The seven dashboard tables built from one current envelope."""
-    contributions = geography_contributions(current)
-    geo = dim_geography(contributions)
-    real, nominal = facts.expand_gdp_real(current), facts.expand_gdp_nominal(current)
-    return {
-        "gold_extraction_status": extraction_status(current),
-        "gold_gdp_trend": gold.gold_gdp_trend(real, nominal),
-        "gold_oil_moving_avg": gold.gold_oil_moving_avg(facts.expand_oil_risk(current)),
-        "gold_employment_trend": gold.gold_employment_trend(facts.expand_labour_survey(current)),
-        "gold_graduates_vs_companies": gold.gold_graduates_vs_companies(
-            facts.expand_schools(current), facts.expand_companies(current), geo, contributions),
-        "gold_expectations_vs_gdp": gold.gold_expectations_vs_gdp(real, facts.expand_expectations(current)),
-        "gold_value_added_by_sector": gold.gold_value_added_by_sector(facts.value_added_rows(current), geo),
-    }
-
-
-def gold_refresh(spark: SparkSession, log: DataFrame, out_root: str) -> DataFrame:
-    """Rebuild the seven gold tables, write them and register each under a stable view name."""
-    current = spark.read.parquet(
-        write_version(current_envelope(log), f"{out_root}/envelope", partition_by=["indicador"]))
-    paths = write_tables(gold_tables(current), out_root)
-    for name, path in paths.items():
-        spark.read.parquet(path).createOrReplaceTempView(name)
-    return _row_counts(spark, paths).withColumnRenamed("tabla", "vista")
-
-
 def envelope_to_facts_at(spark: SparkSession, folder: str) -> DataFrame:
     return envelope_to_facts(spark, read_table(spark, folder, "envelope_log"), scratch_path(spark, "envelope-facts"))
 
@@ -154,7 +127,3 @@ def files_to_silver_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrolment_snowflake_load_at(spark: SparkSession, folder: str) -> DataFrame:
     return enrolment_snowflake_load(spark, read_table(spark, folder, "enrolment_sheet"), scratch_path(spark, "snowflake"))
-
-
-def gold_refresh_at(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_refresh(spark, read_table(spark, folder, "envelope_log"), scratch_path(spark, "gold"))

@@ -47,15 +47,13 @@ def test_gdp_trend(spark):
 
 
 def test_value_added_ranking_with_ties(spark):
-    geo = spark.createDataFrame([("01", "0101", "Azuay"), ("02", "0201", "Bolívar"), ("03", "0301", "Cañar")],
-                                "cod_provincia string, canton_key string, provincia string")
+    geo = spark.createDataFrame([(1, "Azuay"), (2, "Bolívar"), (3, "Cañar")], "id_geo bigint, provincia string")
     rows = [
-        (dt.date(2020, 1, 1), "01", "0101", "A", Decimal(60), None), (dt.date(2020, 1, 1), "02", "0201", "A", Decimal(30), None),
-        (dt.date(2020, 1, 1), "02", "0201", "B", Decimal(30), None), (dt.date(2020, 1, 1), "03", "0301", "B", Decimal(10), None),
-        (dt.date(2021, 1, 1), "01", "0101", "A", Decimal(90), None), (None, "01", "0101", "A", Decimal(1), None),
+        (dt.date(2020, 1, 1), "01", 1, "A", Decimal(60)), (dt.date(2020, 1, 1), "02", 2, "A", Decimal(30)),
+        (dt.date(2020, 1, 1), "02", 2, "B", Decimal(30)), (dt.date(2020, 1, 1), "03", 3, "B", Decimal(10)),
+        (dt.date(2021, 1, 1), "01", 1, "A", Decimal(90)), (None, "01", 1, "A", Decimal(1)),
     ]
-    va = spark.createDataFrame(rows, "fecha date, cod_provincia string, cod_canton string, sector string, "
-                                     "vab_miles_usd decimal(16,4), __canton_raw string")
+    va = spark.createDataFrame(rows, "fecha date, cod_provincia string, id_geo bigint, sector string, vab_miles_usd decimal(16,4)")
     out = {(r.anio, r.provincia, r.sector): r for r in gold.gold_value_added_by_sector(va, geo).collect()}
     assert len(out) == 5
     a20 = out[(2020, "Azuay", "A")]

@@ -13,15 +13,15 @@ the public functions select the published columns.
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from cordillera.functions.dates import parse_calendar_date, safe_make_date
 from cordillera.functions.numbers import NUMBER_PATTERN, round_half_up
-from cordillera.functions.text import ACCENTED_UPPER, BASE_UPPER, fold_accents, pad_code, strip, title_case
+from cordillera.functions.text import fold_accents, pad_code, strip, title_case
 from cordillera.plans.envelope import current_envelope, written_envelope
 from cordillera.tables import read_table
 
@@ -44,15 +44,35 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 # ---------------------------------------------------------------- payload helpers
 
+def _text_paths(schema: StructType, prefix: str = "") -> list[str]:
+    paths = []
+    for field in schema.fields:
+        if isinstance(field.dataType, StructType):
+            paths += _text_paths(field.dataType, f"{prefix}{field.name}.")
+        elif isinstance(field.dataType, StringType):
+            paths.append(prefix + field.name)
+    return paths
+
+
 def _records(current: DataFrame, indicators: list[str], schema: str, objects: tuple[str, ...] = ()) -> DataFrame:
     """Parsed payloads `j` of the indicators. `__kind` says what is wrong where the payload, or a value present
-    at one of the paths `objects`, is not a JSON object."""
+    at one of the paths `objects`, is not a JSON object, or where a single value is an object or a list.
+
+    An object under a text field is read as its JSON text. A text may look the same, so the few values that begin with a
+    bracket are looked up again as VARIANT, which remembers the kind."""
     rows = current.filter(F.col("indicador").isin(*indicators)).select(
         "indicador", "dato_clave", "fecha_extraccion", "datos_json", F.from_json("datos_json", schema).alias("j"))
+    payload = F.try_parse_json("datos_json")
+
+    def nested(path: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get(payload, f"$.{path}", "variant"))
+        return F.when(F.substring(f"j.{path}", 1, 1).isin("{", "["), F.coalesce(kind.rlike("^(OBJECT|ARRAY)"), F.lit(False)))
+
     kind = _reason(
         (~F.regexp_replace("datos_json", r"^\s+", "").startswith("{"), "datos_json no es objeto"),
         *[(F.col(f"j.{path}").isNull() & F.get_json_object("datos_json", f"$.{path}").isNotNull(), f"{path} no es objeto")
-          for path in objects])
+          for path in objects],
+        *[(nested(path), f"{path} no es valor simple") for path in _text_paths(StructType.fromDDL(schema))])
     return rows.withColumn("__kind", kind).drop("datos_json")
 
 
@@ -90,38 +110,20 @@ def _split(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def _entries(raw_object: Column) -> Column:
-    """A JSON object given as raw text, as a map of raw value texts without null entries (NULL when not an object)."""
-    return F.map_filter(F.from_json(raw_object, "map<string,string>"), lambda _, v: v.isNotNull())
-
-
-def _bad_object(raw_object: Column) -> Column:
-    return raw_object.isNotNull() & _entries(raw_object).isNull()
+def _entries(values: Column) -> Column:
+    """The entries of a parsed JSON object that are not null."""
+    return F.map_filter(values, lambda _, v: v.isNotNull())
 
 
-def fold_name(name: str) -> str:
-    """Python twin of `fold_accents` for parameter tables: strip, upper case, accents removed."""
-    upper = name.strip().upper().translate(str.maketrans(ACCENTED_UPPER, BASE_UPPER))
-    return "".join(ch for ch in unicodedata.normalize("NFD", upper) if not unicodedata.category(ch).startswith("M"))
-
-
-def province_code_map(table: Mapping[str, str] | None = None) -> Column:
-    """The province code table as a literal map keyed by folded name.
+def lookup_province(df: DataFrame, raw: Column, out: str, table: Mapping[str, str] | None = None) -> DataFrame:
+    """Add `out`: the code of the folded raw name; NULL or unmatched names give 90.
 
-    The table is a small parameter, so it becomes part of the expression: no join, no shuffle.
-    When two names fold alike, the first one listed wins.
+    The table is a small parameter, so its folded names and its codes become part of the expression: no join, no shuffle.
     """
     table = DEFAULT_PROVINCE_CODES if table is None else table
-    folded: dict[str, str] = {}
-    for name, code in table.items():
-        folded.setdefault(fold_name(name), code)
-    return F.create_map(*[F.lit(x) for pair in folded.items() for x in pair])
-
-
-def lookup_province(df: DataFrame, raw: Column, out: str, table: Mapping[str, str] | None = None) -> DataFrame:
-    """Add `out`: the code of the folded raw name; NULL or unmatched names give 90."""
-    folded = fold_accents(F.coalesce(raw, F.lit("")))
-    return df.withColumn(out, F.coalesce(F.try_element_at(province_code_map(table), folded), F.lit(UNKNOWN_PROVINCE)))
+    names, codes = F.array(*[fold_accents(F.lit(name)) for name in table]), F.array(*map(F.lit, table.values()))
+    place = F.array_position(names, fold_accents(F.coalesce(raw, F.lit("")))).cast("int")
+    return df.withColumn(out, F.coalesce(F.get(codes, place - 1), F.lit(UNKNOWN_PROVINCE)))
 
 
 def _first_last(df: DataFrame, key: list[str], first: list[str], last: list[str]) -> DataFrame:
@@ -300,8 +302,8 @@ def expand_labour_survey(current: DataFrame) -> DataFrame:
 
 def value_added_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     schema = ("anio string, provincia string, codigo_provincia string, canton string, codigo_canton string, "
-              "sectores string")
-    rec = _records(current, ["VAB_CANTONAL_CIIU"], schema)
+              "sectores map<string,string>")
+    rec = _records(current, ["VAB_CANTONAL_CIIU"], schema, ("sectores",))
     sectors = _entries(F.col("j.sectores"))
     typed = rec.select(
         "indicador", "dato_clave", "fecha_extraccion", "__kind",
@@ -312,13 +314,11 @@ def value_added_records(current: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("j.codigo_canton").isNotNull(), pad_code(F.col("j.codigo_canton"), 4)).alias("cod_canton"),
         F.col("j.provincia").alias("__prov_raw"),
         F.col("j.canton").alias("__canton_raw"),
-        F.col("j.sectores").alias("__sectores_raw"),
         sectors.alias("__sectores"),
     )
     reason = _reason(
         (F.col("__bad_year"), "anio no entero"),
         (F.col("__anio").isNotNull() & F.col("fecha").isNull(), "anio fuera de rango"),
-        (_bad_object(F.col("__sectores_raw")), "sectores no es objeto"),
         (F.coalesce(F.exists(F.map_values("__sectores"), lambda v: _bad_number(v)), F.lit(False)),
          "sectores con valor no numerico"),
     )
@@ -382,8 +382,8 @@ def expand_employment_matrix(current: DataFrame) -> DataFrame:
 
 def census_records(current: DataFrame, indicator: str, entries_key: str) -> tuple[DataFrame, DataFrame]:
     schema = (f"provincia string, codigo_provincia string, canton string, sexo string, rango_edad string, "
-              f"{entries_key} string")
-    rec = _records(current, [indicator], schema)
+              f"{entries_key} map<string,string>")
+    rec = _records(current, [indicator], schema, (entries_key,))
     typed = rec.select(
         "indicador", "dato_clave", "fecha_extraccion", "__kind",
         F.col("j.provincia").alias("__prov_raw"),
@@ -392,12 +392,10 @@ def census_records(current: DataFrame, indicator: str, entries_key: str) -> tupl
         fold_accents(F.col("j.canton")).alias("canton"),
         F.col("j.sexo").alias("sexo"),
         F.col("j.rango_edad").alias("rango_edad"),
-        F.col(f"j.{entries_key}").alias("__entries_raw"),
         _entries(F.col(f"j.{entries_key}")).alias("__entries"),
     )
     reason = _reason(
-        (_bad_object(F.col("__entries_raw")), f"{entries_key} no es objeto"),
-        (F.coalesce(F.exists(F.map_values("__entries"), lambda v: _bad_integer(v)), F.lit(False)),
+        (F.coalesce(F.exists(F.map_values("__entries"), lambda v: _int(v).try_cast("int").isNull()), F.lit(False)),
          f"{entries_key} con conteo no entero"),
     )
     accepted, rejected = _split(typed, reason)

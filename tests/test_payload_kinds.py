@@ -33,6 +33,14 @@ COMPANY = {"periodo_reporte": "2024", "empresa_metadata": {"expediente": 12}}
      "estudiantes_detallado no es objeto"),
     ("SUPERCIAS_DIRECTORIO", {**COMPANY, "empresa_metadata": "bad"}, "empresa_metadata no es objeto"),
     ("SUPERCIAS_DIRECTORIO", {**COMPANY, "empresa_metadata": {"expediente": 12.7}}, "empresa_metadata.expediente no entero"),
+    ("SUPERCIAS_DIRECTORIO", {**COMPANY, "periodo_reporte": {"a": 1}}, "periodo_reporte no es valor simple"),
+    ("INEC_ENEMDU_POBLACIONES", {"nombre_indicador": {"a": 1}}, "nombre_indicador no es valor simple"),
+    ("VAB_CANTONAL_CIIU", {"codigo_provincia": {"x": 1}, "sectores": {"Z": 5}}, "codigo_provincia no es valor simple"),
+    ("VAB_CANTONAL_CIIU", {"sectores": '{"Z":5}'}, "sectores no es objeto"),
+    ("MATRIZ_EMPLEO_VAB", {"codigo_cie": [1]}, "codigo_cie no es valor simple"),
+    ("CENSO_RAMA_ACTIVIDAD", {"ramas_actividad": '{"Z":5}'}, "ramas_actividad no es objeto"),
+    ("CENSO_GRUPO_OCUPACION", {"grupos_ocupacion": {"Z": 3_000_000_000}}, "grupos_ocupacion con conteo no entero"),
+    ("MINEDUC_AMIE_COSTA", {"periodo_lectivo": "2024", "institucion": {"amie": {"a": 1}}}, "institucion.amie no es valor simple"),
 ])
 def test_wrong_kinds_are_rejected(spark, indicador, payload, reason):
     current = envelope(spark, (indicador, payload))
@@ -47,6 +55,12 @@ def test_absent_and_null_objects_are_accepted(spark):
     assert [(r.expediente, r.cod_provincia) for r in facts.expand_companies(current).collect()] == [(12, "90")]
 
 
+def test_texts_that_look_like_objects_are_texts(spark):
+    current = envelope(spark, ("INEC_ENEMDU_POBLACIONES", {"nombre_indicador": '{"a": 1}', "periodo_original": "[x"}))
+    assert facts.payload_rejects(current).count() == 0
+    assert [r.nombre_indicador for r in facts.expand_labour_survey(current).collect()] == ['{"a": 1}']
+
+
 def test_null_entries_give_no_rows(spark):
     current = envelope(spark, ("VAB_CANTONAL_CIIU", {"anio": 2020, "sectores": {"a": None, "b": 2}}),
                        ("CENSO_RAMA_ACTIVIDAD", {"provincia": "LOJA", "ramas_actividad": {"a": None, "b": 3}}))

@@ -63,17 +63,15 @@ def _records(current: DataFrame, indicators: list[str], schema: str, objects: tu
     rows = current.filter(F.col("indicador").isin(*indicators)).select(
         "indicador", "dato_clave", "fecha_extraccion", "datos_json", F.from_json("datos_json", schema).alias("j"))
     payload = F.try_parse_json("datos_json")
-
-    def nested(path: str) -> Column:
-        kind = F.schema_of_variant(F.try_variant_get(payload, f"$.{path}", "variant"))
-        return F.when(F.substring(f"j.{path}", 1, 1).isin("{", "["), F.coalesce(kind.rlike("^(OBJECT|ARRAY)"), F.lit(False)))
-
+    values = F.array(*[F.struct(F.lit(f"$.{path}").alias("path"), F.substring(f"j.{path}", 1, 1).alias("head"))
+                       for path in _text_paths(StructType.fromDDL(schema))])
+    nested = F.get(F.filter(values, lambda v: F.when(v["head"].isin("{", "["), F.schema_of_variant(
+        F.try_variant_get(payload, v["path"], "variant")).rlike("^(OBJECT|ARRAY)"))), 0)["path"]
     kind = _reason(
         (~F.regexp_replace("datos_json", r"^\s+", "").startswith("{"), "datos_json no es objeto"),
         *[(F.col(f"j.{path}").isNull() & F.get_json_object("datos_json", f"$.{path}").isNotNull(), f"{path} no es objeto")
-          for path in objects],
-        *[(nested(path), f"{path} no es valor simple") for path in _text_paths(StructType.fromDDL(schema))])
-    return rows.withColumn("__kind", kind).drop("datos_json")
+          for path in objects])
+    return rows.withColumn("__kind", F.coalesce(kind, F.concat(F.substring(nested, 3, 1000), F.lit(" no es valor simple")))).drop("datos_json")
 
 
 def _text(c: Column) -> Column:

@@ -4,10 +4,10 @@
    shingle of all of them. Documents with equal sets form one class, and classes are compared, so
    thousands of exact copies cost as much as one document.
 2. The sketch of a set is its k smallest hashes: one hash function serves as shingle identity and as
-   random order. A short head of each sketch first finds the classes that could have a partner at all.
-3. Of those, inverted lists of retained values give candidates. A value is listed only for classes that
-   need it: with at least t retained values in common, two sketches must share one of their
-   (size - t + 1) rarest. Frequent passages thus bring no candidates.
+   random order. Inverted lists of the values that a short sketch retains count what classes have in common, and
+   leave the classes that could have a partner at all.
+3. Of those, inverted lists of their rarest shingles give candidates: two similar sets must share one of them.
+   Frequent passages thus bring no candidates.
 4. Lists are first tied to one central class each. Afterwards only pairs of different components are
    taken from a list, so a large group of copies never expands into all its pairs.
 5. Sketches of the union estimate the similarity of each candidate; the full sets confirm it.
@@ -109,16 +109,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links (a, b) that tie together every group of similar sets (node, shingles)."""
-    retained = sets.select("node", F.size("shingles").alias("n"), F.explode(F.slice("shingles", 1, SKETCH)).alias("v"))
-    frequency = retained.groupBy("v").agg(F.count("*").alias("df"))
-    ranked = (retained.join(frequency, "v").groupBy("node", "n")
-              .agg(F.sort_array(F.collect_set(F.struct("df", "v"))).alias("by_rarity")))  # at most SKETCH values
-    size = F.size("by_rarity")
-    lists = ranked.select(
-        "node", "n", size.alias("r"), F.size(F.filter("by_rarity", lambda e: e["df"] == 1)).alias("own"),
-        F.posexplode(F.slice("by_rarity", F.lit(1), size - _needed(F.col("n"), SKETCH, percent) + 1)).alias("i", "e"))
-    lists = written(lists.filter("e.df > 1").select("node", "n", "r", "own", "i", F.col("e.v").alias("v")), "lists")
+    """Confirmed links (a, b) that tie together every group of similar sets (node, shingles).
+
+    All sets order their shingles alike, rarest first. From the first one that two similar sets share, each has as many
+    left as they must have in common. So a shingle is listed only for sets with that many left for some partner, and
+    two sets are compared only over one that leaves enough for both. Values that no other set has count too: copies
+    with many changes of their own drop out before any pair is made.
+    """
+    each = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("v"))
+    frequency = each.groupBy("v").agg(F.count("*").alias("df")).filter("df > 1")
+    shared = each.join(frequency, "v").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("df", "v"))).alias("shared"))
+    own = F.col("n") - F.size("shared")
+    listed = F.greatest(F.lit(0), F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - own).cast("int")
+    lists = shared.select("node", "n", own.alias("own"), F.posexplode(F.slice("shared", F.lit(1), listed)).alias("i", "e"))
+    lists = written(lists.select("node", "n", "own", (F.col("n") - F.col("own") - F.col("i")).alias("left"), F.col("e.v").alias("v")), "lists")
 
     # The class with the fewest values of its own is closest to the text that the others were made from.
     hubs = lists.groupBy("v").agg(F.min(F.struct("own", "node")).alias("hub"), F.count("*").alias("c")).filter("c > 1")
@@ -127,15 +131,13 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
 
     labels = components(ties)
     labelled = (lists.join(labels, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")).select("node", "n", "r", "i", "v", "component"))
+                .withColumn("component", F.coalesce("component", "node")).select("node", "n", "left", "v", "component"))
     open_lists = labelled.groupBy("v").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo <> hi")
     rest = written(labelled.join(open_lists.select("v"), "v"), "open")
     a, b = rest.alias("a"), rest.alias("b")
-    left = F.least(F.col("a.r") - F.col("a.i"), F.col("b.r") - F.col("b.i"))
-    whole = (F.col("a.n") * 100 <= SKETCH * percent) & (F.col("b.n") * 100 <= SKETCH * percent)
-    exact = F.ceil((F.col("a.n") + F.col("b.n")) * percent / (100 + percent))
-    needed = F.when(whole, exact).otherwise(F.least(F.lit(least_common(SKETCH, percent)), exact))
-    pairs = a.join(b, (F.col("a.v") == F.col("b.v")) & (F.col("a.component") < F.col("b.component")) & (left >= needed))
+    common = F.ceil((F.col("a.n") + F.col("b.n")) * percent / (100 + percent))
+    pairs = a.join(b, (F.col("a.v") == F.col("b.v")) & (F.col("a.component") < F.col("b.component"))
+                   & (F.least("a.left", "b.left") >= common))
     pairs = written(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), "pairs")
     return ties.union(_confirmed(pairs, sets, SKETCH, percent))
 

@@ -6,22 +6,29 @@ wherever they stand, and no piece of a long sentence has more than WINDOW words.
 or more pieces that has at least 100 bytes; one starts and one ends at every piece. A passage of over 50 words of
 usual length holds at least one. Spans with equal text anywhere in the corpus are occurrences of one passage; the
 first (smallest doc_id, then position) stays, and the pieces that any other occurrence covers are removed.
+
+Spans outnumber texts a hundred times, so they are never written as rows: each task packs the spans of many texts into
+arrays by hash, and another task compares those of equal hashes.
 """
 
 from __future__ import annotations
 
 import re
 import sys
+import zlib
 from collections.abc import Iterator
 from hashlib import blake2b
 from zlib import crc32
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from cordillera.llm.shared import small_side, written
 from cordillera.tables import read_table
@@ -34,7 +41,8 @@ WORD = re.compile(r"\S+\s*|\s+")
 WINDOW = 8
 SPAN_BYTES = 100
 WHITE = " \t\r\n"
-ROWS = 200  # texts whose spans are held at once
+SPANS_AT_ONCE = 500_000
+BUCKET_BYTES = 16 << 20  # text whose spans are compared by one task
 
 
 def pieces(text: str) -> list[str]:
@@ -85,57 +93,143 @@ def spans(text: str, least_bytes: int = SPAN_BYTES) -> list[tuple[int, int, int]
             for at, n in runs]
 
 
-def _finder(least_bytes: int):
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lasting(span: np.ndarray, doc: np.ndarray, at: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For occurrences in order of (span, doc, at): the index of each span's first one, and which others stay with it.
+
+    Those are the first one itself and, in text that repeats itself, occurrences that overlap it.
+    """
+    opens = np.ones(len(span), bool)
+    opens[1:] = span[1:] != span[:-1]
+    first = np.flatnonzero(opens)[opens.cumsum() - 1] if len(span) else np.zeros(0, np.int64)
+    return opens, (doc == doc[first]) & (at < end[first])
+
+
+def _packer(least_bytes: int, buckets: int, schema: pa.Schema):
+    """Spans of many texts at a time, packed by hash into `buckets` rows.
+
+    Of a span that several of these texts hold, only the first occurrence goes on to be compared; the others come later
+    than that in any case. So the most common passage brings one entry for each batch of texts, not one for each text.
+    """
+    def packed(held: list[tuple], runs: list[tuple]) -> Iterator[pa.RecordBatch]:
+        order = sorted(range(len(held)), key=lambda i: (held[i][0] is not None, held[i][0] or 0, held[i][1]))
+        place = np.empty(len(held), np.int64)
+        place[order] = np.arange(len(held))
+        doc, at, n, span = np.array(runs, np.int64).reshape(-1, 4).T
+        doc = place[doc]
+        by_span = np.lexsort((at, doc, span))
+        span, doc, at, end = span[by_span], doc[by_span], at[by_span], (at + n)[by_span]
+        opens, stays = _lasting(span, doc, at, end)
+        whole = np.maximum.reduceat(np.where(stays, end, 0), np.flatnonzero(opens)) if len(span) else end
+        # Entries without a span are known to come later than another.
+        later = ~stays
+        span, doc, at, end = (np.concatenate(c) for c in (
+            (span[opens], span[later]), (doc[opens], doc[later]), (at[opens], at[later]), (whole, end[later])))
+        known = np.arange(len(span)) >= opens.sum()
+        bucket = span % buckets
+        by_place = np.lexsort((at, doc, known, bucket))
+        cuts = np.searchsorted(bucket[by_place], np.arange(buckets + 1))
+        for b in np.flatnonzero(np.diff(cuts)):
+            some = by_place[cuts[b]:cuts[b + 1]]
+            docs, local = np.unique(doc[some], return_inverse=True)
+            places = np.stack([local, at[some], end[some]]).astype("<u4")
+            row = [[int(b)], [[held[order[d]][0] for d in docs]], [[held[order[d]][1] for d in docs]],
+                   [span[some][~known[some]].astype("<i8").tobytes()], [zlib.compress(places.tobytes(), 1)]]
+            yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(row, schema)], schema=schema)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple, int] = {}
+        runs: list[tuple] = []
         for batch in batches:
-            for k in range(0, batch.num_rows, ROWS):
-                some = batch.slice(k, ROWS)
-                found = [(row, *s) for row, text in enumerate(some.column(2).to_pylist()) for s in spans(text, least_bytes)]
-                row, at, n, span = zip(*found) if found else ((), (), (), ())
-                row = pa.array(row, pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [some.column(0).take(row), some.column(1).take(row), pa.array(at, pa.int32()), pa.array(n, pa.int32()),
-                     pa.array(span, pa.int64())], ["doc_id", "version", "at", "n", "span"])
+            for name, version, text in zip(*[c.to_pylist() for c in batch.columns]):
+                if (name, version) not in held:
+                    runs += [(len(held), *run) for run in spans(text, least_bytes)]
+                    held[name, version] = len(held)
+                if len(runs) > SPANS_AT_ONCE:
+                    yield from packed(list(held), runs)
+                    held, runs = {}, []
+        yield from packed(list(held), runs)
+    return pack
+
+
+def _later_runs(schema: pa.Schema):
+    """For one bucket: the runs of each document that repeat an earlier occurrence, as at * 2**32 + end."""
+    def find(rows: pa.Table) -> pa.Table:
+        names, versions = (pa.concat_arrays([c.flatten() for c in rows[k].chunks]) for k in ("names", "versions"))
+        ranks = [pc.rank(c, sort_keys="ascending", null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
+                 for c in (names, versions)]
+        order = ranks[0] * (len(names) + 1) + ranks[1]
+        columns, base = [], 0
+        for count, span, places in zip(pc.list_value_length(rows["names"]).to_pylist(), rows["spans"].to_pylist(), rows["places"].to_pylist()):
+            doc, at, end = np.frombuffer(zlib.decompress(places), "<u4").reshape(3, -1).astype(np.int64)
+            columns.append((np.frombuffer(span, "<i8"), doc + base, at, end))
+            base += count
+        compared = [np.concatenate([c[i][:len(c[0])] for c in columns]) for i in range(4)]
+        known = [np.concatenate([c[i][len(c[0]):] for c in columns]) for i in range(1, 4)]
+        span, doc, at, end = compared
+        by_span = np.lexsort((at, order[doc], span))
+        span, doc, at, end = (c[by_span] for c in compared)
+        later = ~_lasting(span, order[doc], at, end)[1]
+        doc, at, end = (np.concatenate(pair) for pair in zip((doc[later], at[later], end[later]), known))
+        by_doc = np.lexsort((at, doc))
+        docs, starts = np.unique(doc[by_doc], return_index=True)
+        runs = pa.ListArray.from_arrays(pa.array(np.append(starts, len(doc)), pa.int32()), pa.array(((at << 32) + end)[by_doc], pa.int64()))
+        return pa.Table.from_arrays([names.take(pa.array(docs)), versions.take(pa.array(docs)), runs], schema=schema)
     return find
 
 
-@F.pandas_udf(StringType())
-def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
-    """Texts without the pieces at the places `removed`; NULL where nothing is removed."""
-    def left(text: str, places: set[int]) -> str:
-        return "".join(p for i, p in enumerate(pieces(text)) if i not in places)
-    return pd.Series([None if at is None else left(t, set(at)) for t, at in zip(texts, removed)], dtype=object)
+@F.arrow_udf(ArrayType(LongType()))
+def _merged(runs: pa.Array) -> pa.Array:
+    """Runs without overlaps, in order."""
+    out = []
+    for some in runs:
+        some = np.sort(some.values.to_numpy())
+        at, end = some >> 32, np.maximum.accumulate(some & 0xFFFFFFFF)
+        opens = np.append(True, at[1:] > end[:-1])
+        out.append((at[opens] << 32) + end[np.append(np.flatnonzero(opens)[1:], len(at)) - 1])
+    return pa.array(out, pa.list_(pa.int64()))
 
 
-def without_repeated_spans(docs: DataFrame, least_bytes: int = SPAN_BYTES) -> DataFrame:
+@F.pandas_udf(StringType())
+def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
+    """Texts without the pieces in the runs `removed`; NULL where nothing is removed."""
+    def left(text: str, runs: np.ndarray) -> str:
+        parts, kept, at = pieces(text), [], 0
+        for run in map(int, runs):
+            kept += parts[at:run >> 32]
+            at = run & 0xFFFFFFFF
+        return "".join(kept + parts[at:])
+    return pd.Series([None if runs is None else left(t, runs) for t, runs in zip(texts, removed)], dtype=object)
+
+
+def repeated_runs(docs: DataFrame, least_bytes: int = SPAN_BYTES) -> DataFrame:
+    """doc_id, version (hash of the text) and runs: the pieces of each document that repeat an earlier passage."""
+    name = docs.schema["doc_id"].dataType
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").filter("text IS NOT NULL")
+    size = keyed.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    packed = StructType().add("bucket", "long").add("names", ArrayType(name)).add("versions", ArrayType(LongType())).add(
+        "spans", "binary").add("places", "binary")
+    found = StructType().add("doc_id", name).add("version", "long").add("runs", ArrayType(LongType()))
+    rows = keyed.mapInArrow(_packer(least_bytes, size // BUCKET_BYTES + 1, to_arrow_schema(packed)), packed)
+    later = rows.groupBy("bucket").applyInArrow(_later_runs(to_arrow_schema(found)), found)
+    return later.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("runs")).alias("runs")).select(
+        "doc_id", "version", _merged("runs").alias("runs"))
+
+
+def without_repeated_spans(docs: DataFrame, least_bytes: int = SPAN_BYTES, removed: str = "n_removed") -> DataFrame:
     """Documents (doc_id, text, ...) with every repeated passage left only where it occurs first.
 
-    All columns stay; `n_removed` is added, the number of pieces taken out. NULL and empty texts, and
-    texts of one piece, stay as they are. A text that only repeats others becomes empty. Rows with equal
-    doc_id and text are one document.
+    All columns stay; the column `removed` is added, or replaced, with the number of pieces taken out. NULL and empty
+    texts, and texts of one piece, stay as they are. A text that only repeats others becomes empty. Rows with equal
+    doc_id and text are one document. A very long text is held whole by the task that reads it, with its spans.
     """
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    schema = StructType([keyed.schema["doc_id"]]).add("version", "long").add("at", "integer").add("n", "integer").add("span", "long")
-    found = written(keyed.filter("text IS NOT NULL").mapInArrow(_finder(least_bytes), schema), "spans")
-    repeated = found.groupBy("span").agg(F.count("*").alias("n")).filter("n > 1").select("span")
-    repeated = written(found.join(small_side(written(repeated, "repeated")), "span"), "occurrences")
-    first = repeated.groupBy("span").agg(F.min(F.struct("doc_id", "version", "at")).alias("first"))
-    # Written first, so that the join can broadcast it or split the occurrences of a very common span.
-    later = repeated.join(small_side(written(first, "first")), "span")
-    # Neither the first occurrence nor, in text that repeats itself, one that overlaps it.
-    same = F.struct("doc_id", "version").eqNullSafe(F.struct("first.doc_id", "first.version"))
-    later = later.filter(~(same & (F.col("at") < F.col("first.at") + F.col("n"))))
-    covered = later.select(F.col("doc_id").alias("_d"), F.col("version").alias("_v"),
-                           F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("at"))
-    covered = written(covered.distinct(), "covered")
-    few = covered.count() <= 4_000_000  # positions; at most some tens of megabytes
-    removed = covered.groupBy("_d", "_v").agg(F.collect_list("at").alias("_at"))
-    out = docs.join(F.broadcast(removed) if few else removed,
-                    F.col("doc_id").eqNullSafe(F.col("_d")) & (F.xxhash64("text") == F.col("_v")), "left")
-    left = _without(F.when(F.col("_at").isNotNull(), F.col("text")), F.col("_at"))
-    return out.select(*[(F.when(F.col("_at").isNull(), F.col("text")).otherwise(left).alias("text")
-                         if c == "text" else docs[c]) for c in docs.columns],
-                      F.coalesce(F.size("_at"), F.lit(0)).alias("n_removed"))
+    runs = written(repeated_runs(docs, least_bytes), "repeated").select(F.col("doc_id").alias("of"), "version", "runs")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    out = rows.join(small_side(runs), F.col("row.doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("row.text") == F.col("version")), "left")
+    left = _without(F.when(F.col("runs").isNotNull(), F.col("row.text")), F.col("runs"))
+    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(left)
+    count = F.aggregate("runs", F.lit(0).cast("bigint"), lambda n, run: n + run.bitwiseAND(0xFFFFFFFF) - F.shiftright(run, 32))
+    return out.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != removed],
+                      F.coalesce(count, F.lit(0)).cast("int").alias(removed))
 
 
 def documents_without_repeated_spans_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,8 +39,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def passages_once(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep repeated passages only where they occur first; n_chars follows the text."""
-    left = without_repeated_spans(docs)
-    return left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("bigint")).otherwise(
+    removed = "pieces_removed_" + "_".join(docs.columns)  # a name that no column has
+    left = without_repeated_spans(docs, removed=removed)
+    return left.withColumn("n_chars", F.when(F.col(removed) > 0, F.length("text").cast("bigint")).otherwise(
         F.col("n_chars"))).select(*docs.columns)
 
 

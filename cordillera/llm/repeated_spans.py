@@ -42,7 +42,7 @@ WINDOW = 8
 SPAN_BYTES = 100
 WHITE = " \t\r\n"
 SPANS_AT_ONCE = 500_000
-BUCKET_BYTES = 16 << 20  # text whose spans are compared by one task
+BUCKET_BYTES = 16 << 20  # text whose spans are compared by one task, at most
 
 
 def pieces(text: str) -> list[str]:
@@ -209,7 +209,8 @@ def repeated_runs(docs: DataFrame, least_bytes: int = SPAN_BYTES) -> DataFrame:
     packed = StructType().add("bucket", "long").add("names", ArrayType(name)).add("versions", ArrayType(LongType())).add(
         "spans", "binary").add("places", "binary")
     found = StructType().add("doc_id", name).add("version", "long").add("runs", ArrayType(LongType()))
-    rows = keyed.mapInArrow(_packer(least_bytes, size // BUCKET_BYTES + 1, to_arrow_schema(packed)), packed)
+    buckets = max(size // BUCKET_BYTES + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows = keyed.mapInArrow(_packer(least_bytes, buckets, to_arrow_schema(packed)), packed)
     later = rows.groupBy("bucket").applyInArrow(_later_runs(to_arrow_schema(found)), found)
     return later.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("runs")).alias("runs")).select(
         "doc_id", "version", _merged("runs").alias("runs"))

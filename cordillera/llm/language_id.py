@@ -18,11 +18,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cordillera.llm.shared import small_side, written
 from cordillera.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-WORD = re.compile(r"[^\W\d_]+")
+# Signs that count as word characters but are no letters, such as fractions and circled numbers.
+NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+# Letters only. Writing without spaces is cut, so that all of it is labelled.
+WORD = re.compile(rf"[^\W\d_{NUMERALS}]{{1,40}}")
 CHAIN = 32  # words labelled together
 SLOTS = 1 << 17  # hashed features
 SAMPLE_DOCS = 400  # training documents per language, at most
@@ -33,7 +37,7 @@ UNKNOWN = "und"
 
 def features(word: str) -> list[int]:
     """Hashed slots of a word's features: itself, first and last letters, and letter pairs and triples."""
-    w = word.lower()[:40]
+    w = word.lower()
     marked = f"^{w}$"
     names = [f"w{w}", f"p{w[:2]}", f"p{w[:3]}", f"s{w[-2:]}", f"s{w[-3:]}"]
     names += {marked[i:i + 2] for i in range(len(marked) - 1)} | {marked[i:i + 3] for i in range(len(marked) - 2)}
@@ -118,13 +122,14 @@ def train(samples: list[tuple[str, list[str]]], rounds: int = 40) -> dict | None
 def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict | None:
     """Train on documents (text, lang). At most `sample_docs` per language, picked by a hash of the text,
     and SAMPLE_WORDS consecutive words of each reach the driver; rows without text or lang are left out."""
-    words = F.regexp_extract_all("text", F.lit(r"\p{L}+"), F.lit(0))
-    order = F.xxhash64("text")
-    usable = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", order.alias("key"))
-    top = usable.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("key"))).filter(F.col("n") <= sample_docs)
-    picked = top.select("lang", "key", words.alias("words")).select("lang", F.slice(
+    usable = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("key"))
+    # Only hashes are ranked; then the chosen texts are fetched, equal ones once.
+    ranked = usable.select("lang", "key").distinct().withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("key")))
+    chosen = small_side(written(ranked.filter(F.col("n") <= sample_docs).drop("n"), "sample"))
+    words = F.regexp_extract_all("text", F.lit(r"\p{L}{1,40}"), F.lit(0))
+    picked = usable.join(chosen, ["lang", "key"]).select("lang", "key", words.alias("words")).select("lang", "key", F.slice(
         "words", F.pmod("key", F.greatest(F.size("words") - SAMPLE_WORDS, F.lit(1))).cast("int") + 1, SAMPLE_WORDS).alias("words"))
-    return train([(r["lang"], [w[:40] for w in r["words"]]) for r in picked.collect()])
+    return train([(r["lang"], r["words"]) for r in picked.dropDuplicates(["lang", "key"]).collect()])
 
 
 def _predict(texts: list[str | None], model: dict, table: dict[str, int], scores: list[np.ndarray]) -> list[tuple[str, float, float]]:
@@ -180,14 +185,16 @@ def with_language(docs: DataFrame, model: dict | None) -> DataFrame:
 
     Certainty is the mean over the words of their likeliest language's probability, from 0 (all languages equally
     likely) to 1. It is high where a text mixes learned languages, and low in a language that was not learned.
-    NULL texts and texts without letters get `und` and 0, and so does every text without a model.
+    NULL texts and texts without letters get `und` and 0, and so does every text without a model. Columns of `docs`
+    named like an added one are replaced.
     """
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score", "certainty")]
     if model is None:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "certainty": F.lit(0.0)})
+        return docs.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("certainty"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     label = F.pandas_udf(_labeller(shared), "lang_pred string, score double, certainty double", F.PandasUDFType.SCALAR_ITER)
-    found = docs.withColumn("_found", label(F.col("text")))
-    return found.select(*[docs[c] for c in docs.columns], "_found.lang_pred", "_found.score", "_found.certainty")
+    found = docs.select(*kept, label(F.col("text")).alias("_found"))
+    return found.select("*", "_found.lang_pred", "_found.score", "_found.certainty").drop("_found")
 
 
 def document_languages_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = fit(docs)
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return with_language(docs, model).filter(F.col("certainty") >= CERTAINTY).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")  # whatever the columns are called
+    return with_language(rows, model).filter(F.col("certainty") >= CERTAINTY).select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Spreadsheet workbooks (.xlsx) read in parallel: one workbook per task, rows of one sheet.
+"""Spreadsheet workbooks (.xlsx) read in parallel: one file per task, rows of one sheet.
+
+A workbook too large for one file is delivered in parts, `name.part-1.xlsx`, `name.part-2.xlsx` and so on, whose
+rows keep the numbers they have in the whole sheet. Its parts are read side by side under the workbook's own name.
 
 No Excel reader is needed: an .xlsx file is a zip of XML parts. Each task opens its workbook with
 `zipfile`, resolves the requested sheet through the workbook relationships, reads shared strings,
@@ -15,6 +18,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice, takewhile
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -30,6 +34,7 @@ REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 ROWS_SCHEMA = "source_file string, sheet string, row_no int, cells array<string>"
 CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
+PART = re.compile(r"\.part-\d+(?=\.xlsx$)")
 BATCH_ROWS = 10000
 
 
@@ -75,7 +80,7 @@ def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
 
 def workbook_rows(path: str, content: bytes, sheet: str | None) -> Iterator[tuple[str, str, int, list]]:
     """Rows of one sheet of one workbook, 0-based row numbers, cells in column order."""
-    name = posixpath.basename(path)
+    name = PART.sub("", posixpath.basename(path))
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared = _shared_strings(book)
         sheet_name, member = _sheet_part(book, sheet)
@@ -93,32 +98,39 @@ def workbook_rows(path: str, content: bytes, sheet: str | None) -> Iterator[tupl
                 element.clear()
 
 
-def _extract(sheet: str | None):
+def _extract(sheet: str | None, last_row: int | None = None):
+    """Task function: rows of each file, up to `last_row` if given."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for files in batches:
             for path, content in zip(files["path"], files["content"]):
-                rows = []
-                for row in workbook_rows(path, content, sheet):
-                    rows.append(row)
-                    if len(rows) >= BATCH_ROWS:
-                        yield pd.DataFrame(rows, columns=["source_file", "sheet", "row_no", "cells"])
-                        rows = []
-                if rows:
+                found = workbook_rows(path, content, sheet)
+                if last_row is not None:
+                    found = takewhile(lambda row: row[2] <= last_row, found)
+                while rows := list(islice(found, BATCH_ROWS)):
                     yield pd.DataFrame(rows, columns=["source_file", "sheet", "row_no", "cells"])
     return run
 
 
 def read_workbooks(spark: SparkSession, folder: str, sheet: str | None = None,
-                   header_row: int | None = None) -> DataFrame:
-    """Rows of one sheet of every .xlsx under `folder`, read in parallel (a workbook per task).
+                   header_row: int | dict[str, int] | None = None) -> DataFrame:
+    """Rows of one sheet of every .xlsx under `folder`, read in parallel (a file per task).
 
-    With `header_row`, only rows after it are returned, each with its file's header cells
-    (`header`), so cleaners can pick columns by name; without it, every row is returned.
+    With `header_row`, only rows after it are returned, each with its workbook's header cells (`header`), so
+    cleaners can pick columns by name. It is one number for all workbooks, or one for each workbook name; those
+    not named have their header in row 0. `header` is NULL where a workbook ends before its header row. Without
+    `header_row`, every row is returned.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
     per_file = files.select("path", "content").repartition(F.col("path"))
     rows = per_file.mapInPandas(_extract(sheet), ROWS_SCHEMA)
     if header_row is None:
         return rows
-    header = rows.filter(F.col("row_no") == header_row).select("source_file", F.col("cells").alias("header"))
-    return rows.filter(F.col("row_no") > header_row).join(header, "source_file")
+    at, last = F.lit(header_row), header_row
+    if isinstance(header_row, dict):
+        at, last = F.lit(0), max(header_row.values(), default=0)
+        for name, row in header_row.items():
+            at = F.when(F.col("source_file") == name, row).otherwise(at)
+    # Reading for the headers stops at the last header row, so the sheets are parsed once.
+    top = per_file.mapInPandas(_extract(sheet, last), ROWS_SCHEMA).filter(F.col("row_no") == at)
+    header = top.select("source_file", F.col("cells").alias("header")).dropDuplicates(["source_file"])
+    return rows.filter(F.col("row_no") > at).join(header, "source_file", "left")

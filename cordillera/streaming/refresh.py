@@ -29,33 +29,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cordillera.operators.merge import ENVELOPE_COLUMNS, KEY, apply_batch, hash_gated_upsert, is_valid_json
-from cordillera.plans import facts
-from cordillera.plans.dimensions import dim_geography, dim_time_build, geography_contributions
-
-# Fact tables and the indicators that feed them.
-FACT_SOURCES = {
-    "petroleo_riesgo": (["PRECIO_PETROLEO_WTI", "RIESGO_PAIS"], facts.expand_oil_risk),
-    "iee": (["BCE_IEE_GLOBAL"], facts.expand_expectations),
-    "pib_real": (["PIB_REAL_PER_CAPITA"], facts.expand_gdp_real),
-    "pib_nominal": (["PIB_NOMINAL_PER_CAPITA"], facts.expand_gdp_nominal),
-    "enemdu": (["INEC_ENEMDU_POBLACIONES"], facts.expand_labour_survey),
-    "vab_cantonal": (["VAB_CANTONAL_CIIU"], facts.expand_value_added),
-    "matriz_empleo": (["MATRIZ_EMPLEO_VAB", "MATRIZ_EMPLEO_TOTAL"], facts.expand_employment_matrix),
-    "censo_actividad": (["CENSO_RAMA_ACTIVIDAD"], facts.expand_census_activity),
-    "censo_ocupacion": (["CENSO_GRUPO_OCUPACION"], facts.expand_census_occupation),
-    "mineduc_amie": (["MINEDUC_AMIE_COSTA"], facts.expand_schools),
-    "supercias_directorio": (["SUPERCIAS_DIRECTORIO"], facts.expand_companies),
-}
+from cordillera.plans.facts import GEOGRAPHIC_INDICATORS
+from cordillera.plans.jobs import fact_tables
+
 DATED_INDICATORS = {"PRECIO_PETROLEO_WTI", "RIESGO_PAIS", "BCE_IEE_GLOBAL", "PIB_REAL_PER_CAPITA",
                     "PIB_NOMINAL_PER_CAPITA", "INEC_ENEMDU_POBLACIONES", "VAB_CANTONAL_CIIU", "MATRIZ_EMPLEO_VAB",
                     "MATRIZ_EMPLEO_TOTAL"}
+# Tables built from the envelope and the indicators that feed them.
+TABLE_SOURCES = {
+    "dim_tiempo": DATED_INDICATORS,
+    "dim_geografia": set(GEOGRAPHIC_INDICATORS),
+    "petroleo_riesgo": {"PRECIO_PETROLEO_WTI", "RIESGO_PAIS"},
+    "iee": {"BCE_IEE_GLOBAL"},
+    "pib_real": {"PIB_REAL_PER_CAPITA"},
+    "pib_nominal": {"PIB_NOMINAL_PER_CAPITA"},
+    "enemdu": {"INEC_ENEMDU_POBLACIONES"},
+    "vab_cantonal": {"VAB_CANTONAL_CIIU"},
+    "matriz_empleo": {"MATRIZ_EMPLEO_VAB", "MATRIZ_EMPLEO_TOTAL"},
+    "censo_actividad": {"CENSO_RAMA_ACTIVIDAD"},
+    "censo_ocupacion": {"CENSO_GRUPO_OCUPACION"},
+    "mineduc_amie": {"MINEDUC_AMIE_COSTA"},
+    "supercias_directorio": {"SUPERCIAS_DIRECTORIO"},
+}
 ENVELOPE_TYPES = {
     "indicador": "string", "dato_clave": "string", "fecha_extraccion": "timestamp_ntz", "estado": "string",
     "necesita_respaldo": "smallint", "detalle_error": "string", "datos_json": "string", "hash_contenido": "string",
     "last_arrival_id": "bigint",
 }
-GEO_INDICATORS = {"VAB_CANTONAL_CIIU", "CENSO_RAMA_ACTIVIDAD", "CENSO_GRUPO_OCUPACION", "MINEDUC_AMIE_COSTA",
-                  "SUPERCIAS_DIRECTORIO"}
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -95,11 +95,17 @@ def _empty_state(spark: SparkSession, landed: DataFrame) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def merge_batch(spark: SparkSession, state: DataFrame, landed: DataFrame, history: DataFrame) -> DataFrame:
+def _late_keys(state: DataFrame, landed: DataFrame) -> DataFrame:
+    """Keys that receive a row older than the newest one they have seen."""
+    oldest = landed.groupBy(*KEY).agg(F.min("arrival_id").alias("__min"))
+    return oldest.join(state.select(*KEY, "seen_arrival_id"), KEY).filter(F.col("__min") <= F.col("seen_arrival_id")).select(*KEY)
+
+
+def merge_batch(state: DataFrame, landed: DataFrame, history: DataFrame) -> DataFrame:
     """New envelope state after applying the valid rows `landed` of one batch.
 
     Keys whose batch rows all follow what the key has seen are merged with their stored row only;
-    keys that receive older rows are recomputed from `history` (every landed valid row so far).
+    keys that receive older rows are recomputed from `history`, which holds every valid row landed for them.
     """
     batch_keys = landed.groupBy(*KEY).agg(F.min("arrival_id").alias("__min"), F.max("arrival_id").alias("__max"))
     seen = state.select(*KEY, "seen_arrival_id")
@@ -146,26 +152,23 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_ro
     landed = spark.read.parquet(landed_path)
     # The set of indicators is small and fixed (13 source codes).
     touched = {r[0] for r in landed.select("indicador").distinct().collect()}
-    history_paths = [f"{_batch_root(state_root, b, commits[b])}/landed" for b in earlier] + [landed_path]
-    history = spark.read.parquet(*history_paths).filter(F.col("indicador").isin(*touched))
-
     parts = _indicator_parts(spark, state_root, commits, batch_id)
     touched_parts = [parts[i] for i in sorted(touched) if i in parts]
     state = spark.read.parquet(*touched_parts) if touched_parts else _empty_state(spark, landed)
-    merged = merge_batch(spark, state, landed, history)
+    history = landed
+    if not _late_keys(state, landed).isEmpty():  # only then is anything read that earlier batches landed
+        history = spark.read.parquet(*[f"{_batch_root(state_root, b, commits[b])}/landed" for b in earlier], landed_path)
+        history = history.filter(F.col("indicador").isin(*touched))
+    merged = merge_batch(state, landed, history)
     # One folder per touched indicator; the rows keep their indicador column.
     merged.withColumn("__part", F.col("indicador")).write.mode("errorifexists").partitionBy("__part").parquet(
         f"{out}/envelope")
     parts.update(_indicator_parts(spark, state_root, {**commits, batch_id: attempt}, batch_id + 1))
     envelope = (spark.read.parquet(*parts.values()) if parts else _empty_state(spark, landed)).drop("seen_arrival_id")
 
-    tables = {table: build for table, (indicators, build) in FACT_SOURCES.items() if touched & set(indicators)}
-    if touched & DATED_INDICATORS:
-        tables["dim_tiempo"] = dim_time_build
-    if touched & GEO_INDICATORS:
-        tables["dim_geografia"] = lambda env: dim_geography(geography_contributions(env))
-    for table, build in tables.items():
-        build(envelope).write.mode("errorifexists").parquet(f"{out}/facts/{table}")
+    for table, rows in fact_tables(envelope).items():
+        if touched & TABLE_SOURCES.get(table, set()):
+            rows.write.mode("errorifexists").parquet(f"{out}/facts/{table}")
     _mark_committed(spark, state_root, batch_id, attempt)
 
 

@@ -6,9 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cordillera.operators.merge import hash_gated_upsert
-from cordillera.plans import facts
+from cordillera.plans.jobs import fact_tables
 from cordillera.streaming.refresh import (
-    current_envelope_from_state, latest_fact_table, refresh_batch, start_envelope_refresh,
+    TABLE_SOURCES, current_envelope_from_state, latest_fact_table, refresh_batch, start_envelope_refresh,
 )
 
 
@@ -31,12 +31,17 @@ def test_stream_restart_and_replay(spark, data_root):
     log.filter(F.col("arrival_id") >= bounds[2]).coalesce(1).write.parquet(os.path.join(landing, "part2"))
     start_envelope_refresh(spark, stream, state).awaitTermination()
 
-    expected = hash_gated_upsert(log)
+    hash_gated_upsert(log).write.parquet(os.path.join(root, "expected"))
+    expected = spark.read.parquet(os.path.join(root, "expected"))
     assert same(current_envelope_from_state(spark, state), expected)
     # Replaying an applied batch changes nothing.
     refresh_batch(spark, log.filter(F.col("arrival_id") < bounds[1]), 0, state)
     assert same(current_envelope_from_state(spark, state), expected)
-    assert same(latest_fact_table(spark, state, "supercias_directorio"), facts.expand_companies(expected))
+    # Every table equals that of a batch run, its date and place keys included.
+    tables = fact_tables(expected)
+    assert set(TABLE_SOURCES) == set(tables) - {"rechazos"}
+    for name in TABLE_SOURCES:
+        assert same(latest_fact_table(spark, state, name), tables[name]), name
 
 
 def test_out_of_order_batches(spark, data_root):

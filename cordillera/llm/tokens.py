@@ -2,8 +2,9 @@
 
 Texts up to HUGE characters are encoded piece by piece: a cut between a word and the white space after it
 is one that no token crosses, so equal pieces are encoded once and remembered. Huge texts are encoded in
-overlapping chunks with offsets. Two chunks are spliced where white space separates words and both give the
-same tokens around it; where they don't agree, the overlap is doubled, up to the whole text.
+overlapping chunks with offsets. Two chunks are spliced where both give the same tokens around a place that is
+either a single space or line end between visible characters, or lies between two letters, as in scripts without
+spaces. Where they don't agree, the overlap is doubled, and at last the chunk itself, up to the whole text.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u017f"
 # White space with what follows it. A plain word also ends before a full stop or comma.
 PIECE = re.compile(rf"[{SPACE}]*[{LETTERS}]+(?=[{SPACE}.,]|\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 WORD = re.compile(rf"( ?)([{LETTERS}]+)")
-GAP = re.compile(rf"(?<=[^{SPACE}]) (?=[^{SPACE}])")
+VISIBLE = rf"[^{SPACE}\n\x0b\x0c]"
+GAP = re.compile(rf"(?<={VISIBLE})(?=[ \n]{VISIBLE})|(?<={VISIBLE}[ \n])(?={VISIBLE})")
 HUGE, CHUNK, OVERLAP, AGREE = 50_000, 16_384, 512, 4
 REMEMBERED = 500_000
 
@@ -94,7 +96,8 @@ class TextEncoder:
                 begin, stop = max(start, end - width), min(len(text), end - width + chunk + width)
                 ahead = self._tokens(text, begin, stop)
                 splice = _splice(text, tokens, ahead, begin, end)
-                if splice is None and begin == start:  # no common boundary: one longer chunk takes the place of both
+                if splice is None and begin == start:  # no common boundary: one chunk twice as long takes the place of both
+                    stop = min(len(text), max(stop, 2 * end - start))
                     tokens, splice = self._tokens(text, start, stop), (None, 0)
                 width *= 2
             left, right = splice
@@ -108,18 +111,18 @@ class TextEncoder:
 def _splice(text: str, before: list, after: list, begin: int, end: int) -> tuple[int, int] | None:
     """Indexes in both lists of the first token behind a common boundary within the overlap, if any.
 
-    The boundary is a single space between two visible characters, which no token crosses, and AGREE tokens
-    on either side must be equal in id and place.
+    AGREE tokens on either side must be equal in id and place. Between two letters that is enough, too: tokens made
+    by merging pairs are right wherever each two neighbours are, and both chunks show the two at the boundary.
     """
-    left = {t[1]: k for k, t in enumerate(before)}
-    right = {t[1]: k for k, t in enumerate(after)}
-    for gap in GAP.finditer(text, begin + 1, end - 1):
-        for at in (gap.start(), gap.end()):  # the space belongs to the next token, or to none
-            i, j = left.get(at), right.get(at)
-            if i is None or j is None or min(i, j) < AGREE or i + AGREE > len(before) or j + AGREE > len(after):
-                continue
-            if before[i - AGREE:i + AGREE] == after[j - AGREE:j + AGREE]:
-                return i, j
+    left, right = ({t[1]: k for k, t in reversed(list(enumerate(tokens)))} for tokens in (before, after))
+    for at in sorted(left.keys() & right.keys()):
+        i, j = left[at], right[at]
+        if not begin < at < end or min(i, j) < AGREE or i + AGREE > len(before) or j + AGREE > len(after):
+            continue
+        if before[i - 1][2] > at or before[i - AGREE:i + AGREE] != after[j - AGREE:j + AGREE]:
+            continue  # a token may end inside a character
+        if (text[at - 1].isalpha() and text[at].isalpha()) or GAP.match(text, at):
+            return i, j
     return None
 
 

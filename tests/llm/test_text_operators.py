@@ -251,6 +251,24 @@ def test_tokens_equal_the_library(name):
         assert encoder.encode(text) == encoder._packed(whole(text)), text
     for text in (prose(3, 4000), "a" * 9000 + " b c d e f g" * 50, "x\n\n  y " * 2000):
         assert encoder.encode_huge(text, 1000, 50) == whole(text)
+    # Random texts of one script without spaces, of lines of one word, and of marks that never splice.
+    for letters in ("中文字符語言的是不人有", "กขคงจ", "abcdeé", "abcde\n", "aé's中", "=-1", "a", "\u1100\u1161\u11a8"):
+        for _ in range(20):
+            text = "".join(dice.choice(letters) for _ in range(2500))
+            assert encoder.encode_huge(text, 300, 30) == whole(text), text
+
+
+def test_huge_texts_without_spaces_take_linear_time():
+    """Chunks of a text in a script without spaces are encoded about once each."""
+    encoder = tokens.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    dice, read, plain = random.Random(3), [], encoder._tokens
+    encoder._tokens = lambda text, start, end: read.append(end - start) or plain(text, start, end)
+    text = "".join(chr(dice.randrange(0x4E00, 0x5E00)) for _ in range(200_000))
+    assert encoder.encode_huge(text) == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(read) < 1.5 * len(text)
+    read.clear()
+    encoder.encode_huge("=" * 200_000)
+    assert sum(read) < 8 * 200_000
 
 
 def test_token_files_round_trip(spark):

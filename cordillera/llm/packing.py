@@ -1,8 +1,9 @@
 """Pack documents into training sequences of several permitted lengths: variable-capacity best fit.
 
 Longest pieces first, each goes to the open sequence it fills best. If none has room, a sequence is opened
-at the length that costs least for what can still fill it: a long one while much is left to place, a short
-one at the end. Each sequence is finally cut down to the shortest permitted length that holds its contents.
+at the length that costs least for each token that the remaining pieces could put into it. Training cost grows
+faster than length, as every position attends to those before it, so a long sequence is opened only where it
+is filled clearly better. Each sequence is finally cut down to the shortest permitted length that holds its contents.
 """
 
 from __future__ import annotations
@@ -24,22 +25,36 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LENGTHS = (2048, 4096, 8192)
 SEQUENCE_COST = 64  # what a sequence costs besides its positions
+ATTENTION_LENGTH = 65_536  # length at which attention costs as much as all else
 GROUP_PIECES = 50_000
 
 
+def _could_fill(falling: list[int], at: int, room: int) -> int:
+    """Tokens that fit in `room` if the longest piece that fits always comes next. `falling` holds the negated sizes
+    of all pieces, longest first; those before `at` are placed."""
+    filled = 0
+    while (at := bisect_left(falling, filled - room, at)) < len(falling):
+        filled -= falling[at]
+        at += 1
+    return filled
+
+
 def best_fit(sizes: list[int], lengths: tuple[int, ...] = LENGTHS) -> list[tuple[int, int]]:
     """(sequence, offset) for each size, given in descending order and none above the longest length."""
-    left, opened, free, used, placed = sum(sizes), 0, [], {}, []
-    for size in sizes:
-        at = bisect_left(free, (size, -1))
-        if at < len(free):
-            room, sequence = free.pop(at)
+    falling, opened, free, used, placed = [-size for size in sizes], 0, [], {}, []
+
+    def cost(length: int, at: int) -> float:
+        return (SEQUENCE_COST + length + length * length / ATTENTION_LENGTH) / _could_fill(falling, at, length)
+
+    for at, size in enumerate(sizes):
+        fits = bisect_left(free, (size, -1))
+        if fits < len(free):
+            room, sequence = free.pop(fits)
         else:
-            room = min((c for c in lengths if c >= size), key=lambda c: ((c + SEQUENCE_COST) / max(1, min(c, left)), c))
+            room = min((c for c in lengths if c >= size), key=lambda c: (cost(c, at), c))
             sequence, opened = opened, opened + 1
         placed.append((sequence, used.get(sequence, 0)))
         used[sequence] = used.get(sequence, 0) + size
-        left -= size
         if room > size:
             insort(free, (room - size, sequence))
     return placed

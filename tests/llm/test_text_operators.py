@@ -209,6 +209,19 @@ def test_packing_keeps_every_token(spark):
     assert packing.pack_documents(rows.limit(0), "n").count() == 0
 
 
+def test_each_length_is_opened_where_it_is_filled_best():
+    sizes = [5000] * 4 + [3900] * 4 + [2000] * 8
+    def capacities(lengths):
+        used = {}
+        for size, (sequence, _) in zip(sizes, packing.best_fit(sizes, lengths)):
+            used[sequence] = used.get(sequence, 0) + size
+        return sorted(min(c for c in packing.LENGTHS if c >= n) for n in used.values())
+    assert capacities(packing.LENGTHS) == [2048] * 4 + [4096] * 4 + [8192] * 4
+    # One length alone needs as many positions here, but more attention.
+    assert sum(capacities(packing.LENGTHS)) == sum(capacities((8192,)))
+    assert sum(c * c for c in capacities(packing.LENGTHS)) < sum(c * c for c in capacities((8192,)))
+
+
 def test_packed_lengths_are_those_of_the_tokenizer(spark):
     texts = [(1, prose(1, 300)), (2, "x" * 5000), (3, "中文" * 6000), (4, ""), (5, None)]
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -240,6 +253,16 @@ def test_url_rules_rest_on_a_number_of_bad_pages(spark):
     assert blocked(15) == set()
 
 
+def test_url_rules_of_long_paths_are_one_item(spark):
+    """Twenty bad pages share a path of 40 parts. A page with only one of them matches as well."""
+    deep = "/".join(f"part{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(40))
+    urls = [f"http://a.info/{deep}/{i}" for i in range(20)] + [f"http://b.info/fine/{i}" for i in range(80)] + ["http://c.info/x/partcb/1", "http://c.info/x/partzz/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    labels = spark.createDataFrame([(i, int(i >= 20), 0) for i in range(100)], "doc_id bigint, quality int, toxic int")
+    blocked = url_rules.judge(pages, labels).filter("verdict = 'block'").collect()
+    assert {r.page_id for r in blocked} == {*range(20), 100}
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_tokens_equal_the_library(name):
     encoder = tokens.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))

@@ -2,7 +2,9 @@
 
 FP-growth finds the combinations of URL tokens that often come with a bad label. A rule rests on a fixed number
 of bad pages, whatever the size of the input, and its share of bad pages must be clearly above the overall one.
-Rules are indexed by their rarest token; a page meets only the rules listed under its own tokens.
+Tokens that always occur together, like the parts of one long path, are mined as one item: a page matches a rule if it
+has a token of each of the rule's groups. Rules are indexed by the tokens of their rarest group; a page meets only
+the rules listed under its own tokens.
 """
 
 from __future__ import annotations
@@ -52,17 +54,28 @@ def tokens() -> Column:
 
 
 def mine_rules(labelled: DataFrame, bad_pages: int = BAD_PAGES, confidence: float = CONFIDENCE) -> DataFrame:
-    """Rules (tokens, confidence) from pages with host, path and a boolean `bad`. None with fewer than `bad_pages` pages."""
-    baskets = written(labelled.select(F.when(F.col("bad"), F.array_append(tokens(), F.lit(BAD))).otherwise(tokens()).alias("items")),
+    """Rules (groups, confidence) from pages with host, path and a boolean `bad`. A group holds tokens that occur on
+    the same pages. None with fewer than `bad_pages` pages."""
+    pages = written(labelled.select(F.monotonically_increasing_id().alias("page"), "bad", tokens().alias("tokens")), "labelled")
+    total = pages.count()
+    if total < bad_pages:
+        return labelled.sparkSession.createDataFrame([], "groups array<array<string>>, confidence double")
+    each = pages.select("page", "bad", F.explode_outer("tokens").alias("token"))
+    places = each.filter("token IS NOT NULL").groupBy("token").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("page")).alias("x"), F.bit_xor(F.xxhash64("page", F.lit(1))).alias("y"))
+    groups = written(places.filter(F.col("n") >= bad_pages).groupBy("n", "x", "y").agg(
+        F.min("token").alias("item"), F.collect_set("token").alias("group")).select("item", "group"), "groups")
+    named = each.join(small_side(groups.select(F.col("item").alias("token"), "item")), "token", "left")
+    items = named.groupBy("page", "bad").agg(F.collect_list("item").alias("items"))
+    baskets = written(items.select(F.when(F.col("bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items")).alias("items")),
                       "baskets")
-    pages = baskets.count()
-    if pages < bad_pages:
-        return labelled.sparkSession.createDataFrame([], "tokens array<string>, confidence double")
-    support = (bad_pages - 0.5) / pages  # half a page less, as the product is rounded up to whole pages
+    support = (bad_pages - 0.5) / total  # half a page less, as the product is rounded up to whole pages
     rules = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets).associationRules
-    overall, matched = F.col("confidence") / F.col("lift"), F.col("support") * pages / F.col("confidence")
+    overall, matched = F.col("confidence") / F.col("lift"), F.col("support") * total / F.col("confidence")
     clear = F.col("confidence") - overall > DEVIATIONS * F.sqrt(overall * (1 - overall) / matched)
-    return written(rules.filter((F.col("consequent")[0] == BAD) & clear).select(F.col("antecedent").alias("tokens"), "confidence"), "rules")
+    kept = rules.filter((F.col("consequent")[0] == BAD) & clear).select("antecedent", "confidence")
+    parts = kept.withColumn("item", F.explode("antecedent")).join(groups, "item")
+    return written(parts.groupBy("antecedent", "confidence").agg(F.collect_list("group").alias("groups")).select("groups", "confidence"), "rules")
 
 
 def judge(pages: DataFrame, labels: DataFrame, rules: tuple = HOST_RULES) -> DataFrame:
@@ -77,11 +90,12 @@ def judge(pages: DataFrame, labels: DataFrame, rules: tuple = HOST_RULES) -> Dat
     mined = mine_rules(parts.join(marks, "page_id"))
     urls = parts.select("host", "path", tokens().alias("tokens")).distinct()
     counts = urls.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    named = mined.select("*", F.explode("tokens").alias("token")).join(counts, "token")
-    index = named.groupBy("tokens", "confidence").agg(F.min_by("token", F.struct("count", "token")).alias("token"))
-    index = small_side(written(index.withColumnRenamed("tokens", "needed"), "index"))
+    members = mined.withColumn("group", F.explode("groups")).withColumn("token", F.explode("group")).join(counts, "token")
+    sizes = members.groupBy("groups", "confidence", "group").agg(F.sum("count").alias("count"))
+    rarest = sizes.groupBy("groups", "confidence").agg(F.min_by("group", F.struct("count", "group")).alias("group"))
+    index = small_side(written(rarest.select("groups", "confidence", F.explode("group").alias("token")), "index"))
     matched = (urls.withColumn("token", F.explode("tokens")).join(index, "token")
-               .filter(F.size(F.array_except("needed", "tokens")) == 0)
+               .filter(F.forall("groups", lambda g: F.arrays_overlap(g, F.col("tokens"))))
                .groupBy("host", "path").agg(F.max("confidence").alias("confidence")))
     rule, verdict = _stated(rules, None), _stated(rules, 0)
     return parts.join(matched, ["host", "path"], "left").select(

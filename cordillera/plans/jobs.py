@@ -49,9 +49,8 @@ def _with_time_key(df: DataFrame) -> DataFrame:
 
 
 def fact_tables(current: DataFrame) -> dict[str, DataFrame]:
-    """The two dimensions and eleven fact tables of the envelope, plus the rejected records."""
+    """The two dimensions and eleven fact tables of the envelope."""
     contributions, placed = geography_contributions(current), geographic_facts(current)
-    rejects = facts.payload_rejects(current).unionByName(facts.oil_risk_rejects(current))
     return {
         "dim_tiempo": dim_time_build(current),
         "dim_geografia": dim_geography(contributions),
@@ -63,16 +62,20 @@ def fact_tables(current: DataFrame) -> dict[str, DataFrame]:
         "vab_cantonal": _with_time_key(placed.pop("vab_cantonal")),
         "matriz_empleo": _with_time_key(facts.expand_employment_matrix(current)),
         **placed,
-        "rechazos": rejects,
     }
 
 
+def rejected_records(current: DataFrame) -> DataFrame:
+    """Every record of the envelope that gives no fact row, with the reason."""
+    return facts.payload_rejects(current).unionByName(facts.oil_risk_rejects(current))
+
+
 def envelope_to_facts(spark: SparkSession, log: DataFrame, out_root: str) -> DataFrame:
     """Merge the landed records into a new envelope version, expand it and write every table."""
     # Partitioned by indicator, so each fact table reads only its own indicators' files.
     envelope_path = write_version(current_envelope(log), f"{out_root}/envelope", partition_by=["indicador"])
     current = spark.read.parquet(envelope_path)
-    paths = write_tables(fact_tables(current), out_root)
+    paths = write_tables({**fact_tables(current), "rechazos": rejected_records(current)}, out_root)
     return _row_counts(spark, {"envelope": envelope_path, **paths})
 
 

@@ -23,6 +23,7 @@ In the usual case, batches arrive in arrival order and each key is merged with j
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from cordillera.plans.jobs import fact_tables
 DATED_INDICATORS = {"PRECIO_PETROLEO_WTI", "RIESGO_PAIS", "BCE_IEE_GLOBAL", "PIB_REAL_PER_CAPITA",
                     "PIB_NOMINAL_PER_CAPITA", "INEC_ENEMDU_POBLACIONES", "VAB_CANTONAL_CIIU", "MATRIZ_EMPLEO_VAB",
                     "MATRIZ_EMPLEO_TOTAL"}
+PARALLEL_WRITES = 4  # fact tables written at a time
 # Tables built from the envelope and the indicators that feed them.
 TABLE_SOURCES = {
     "dim_tiempo": DATED_INDICATORS,
@@ -166,9 +168,9 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_ro
     parts.update(_indicator_parts(spark, state_root, {**commits, batch_id: attempt}, batch_id + 1))
     envelope = (spark.read.parquet(*parts.values()) if parts else _empty_state(spark, landed)).drop("seen_arrival_id")
 
-    for table, rows in fact_tables(envelope).items():
-        if touched & TABLE_SOURCES.get(table, set()):
-            rows.write.mode("errorifexists").parquet(f"{out}/facts/{table}")
+    tables = {table: rows for table, rows in fact_tables(envelope).items() if touched & TABLE_SOURCES.get(table, set())}
+    with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
+        list(pool.map(lambda t: tables[t].write.mode("errorifexists").parquet(f"{out}/facts/{t}"), tables))
     _mark_committed(spark, state_root, batch_id, attempt)
 
 

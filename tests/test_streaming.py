@@ -39,7 +39,7 @@ def test_stream_restart_and_replay(spark, data_root):
     assert same(current_envelope_from_state(spark, state), expected)
     # Every table equals that of a batch run, its date and place keys included.
     tables = fact_tables(expected)
-    assert set(TABLE_SOURCES) == set(tables) - {"rechazos"}
+    assert set(TABLE_SOURCES) == set(tables)
     for name in TABLE_SOURCES:
         assert same(latest_fact_table(spark, state, name), tables[name]), name
 

@@ -13,7 +13,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,10 +23,8 @@ from cordillera.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Signs that count as word characters but are no letters, such as fractions and circled numbers.
-NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-# Letters only. Writing without spaces is cut, so that all of it is labelled.
-WORD = re.compile(rf"[^\W\d_{NUMERALS}]{{1,40}}")
+LETTERS = re.compile(r"[^\W\d_]+")  # also takes numerals such as fractions and circled numbers, which `words_in` leaves out
+WORD_LETTERS = 40  # writing without spaces is cut at this length, so that all of it is labelled
 CHAIN = 32  # words labelled together
 SLOTS = 1 << 17  # hashed features
 SAMPLE_DOCS = 400  # training documents per language, at most
@@ -35,6 +33,18 @@ CACHED_WORDS = 300_000
 UNKNOWN = "und"
 
 
+def words_in(text: str) -> list[str]:
+    """The runs of letters in `text`, longer ones in parts of WORD_LETTERS."""
+    out = []
+    for run in LETTERS.findall(text):
+        if len(run) <= WORD_LETTERS and run.isalpha():
+            out.append(run)
+            continue
+        for part in "".join(c if c.isalpha() else " " for c in run).split():
+            out += [part[i:i + WORD_LETTERS] for i in range(0, len(part), WORD_LETTERS)]
+    return out
+
+
 def features(word: str) -> list[int]:
     """Hashed slots of a word's features: itself, first and last letters, and letter pairs and triples."""
     w = word.lower()
@@ -135,7 +145,7 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict | None:
 def _predict(texts: list[str | None], model: dict, table: dict[str, int], scores: list[np.ndarray]) -> list[tuple[str, float, float]]:
     """Language, score and certainty of each text; `table` and `scores` keep what is known of words seen before."""
     size = len(model["names"])
-    split = [WORD.findall(t) if t else [] for t in texts]
+    split = [words_in(t) if t else [] for t in texts]
     new = [w for w in {w for words in split for w in words} if w not in table]
     if new:
         slots = [features(w) for w in new]
@@ -166,17 +176,19 @@ def _predict(texts: list[str | None], model: dict, table: dict[str, int], scores
 
 
 def _labeller(shared):
-    def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         table: dict[str, int] = {}
         scores = [np.zeros((0, len(model["names"])), np.float32)]
         for texts in batches:
             rows: list[tuple[str, float, float]] = []
-            for i in range(0, len(texts), 50):
+            for i in range(0, len(texts), 50):  # only so many texts are Python strings at a time
                 if len(table) > CACHED_WORDS:
-                    table, scores = {}, [scores[0][:0]]
-                rows += _predict(texts.iloc[i:i + 50].tolist(), model, table, scores)
-            yield pd.DataFrame(rows, columns=["lang_pred", "score", "certainty"])
+                    table, scores = {}, [scores[0][:0].copy()]
+                rows += _predict(texts.slice(i, 50).to_pylist(), model, table, scores)
+            lang, score, certainty = zip(*rows) if rows else ((), (), ())
+            yield pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(certainty, pa.float64())],
+                                             ["lang_pred", "score", "certainty"])
     return label
 
 
@@ -192,7 +204,7 @@ def with_language(docs: DataFrame, model: dict | None) -> DataFrame:
     if model is None:
         return docs.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("certainty"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    label = F.pandas_udf(_labeller(shared), "lang_pred string, score double, certainty double", F.PandasUDFType.SCALAR_ITER)
+    label = F.arrow_udf(_labeller(shared), "lang_pred string, score double, certainty double")
     found = docs.select(*kept, label(F.col("text")).alias("_found"))
     return found.select("*", "_found.lang_pred", "_found.score", "_found.certainty").drop("_found")
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 from hashlib import blake2b
 from zlib import crc32
@@ -42,6 +43,7 @@ WINDOW = 8
 SPAN_BYTES = 100
 WHITE = " \t\r\n"
 SPANS_AT_ONCE = 500_000
+TEXTS_AT_ONCE = 500  # of a batch, turned into Python strings
 BUCKET_BYTES = 16 << 20  # text whose spans are compared by one task, at most
 
 
@@ -110,11 +112,11 @@ def _packer(least_bytes: int, buckets: int, schema: pa.Schema):
     Of a span that several of these texts hold, only the first occurrence goes on to be compared; the others come later
     than that in any case. So the most common passage brings one entry for each batch of texts, not one for each text.
     """
-    def packed(held: list[tuple], runs: list[tuple]) -> Iterator[pa.RecordBatch]:
+    def packed(held: list[tuple], runs: array) -> Iterator[pa.RecordBatch]:
         order = sorted(range(len(held)), key=lambda i: (held[i][0] is not None, held[i][0] or 0, held[i][1]))
         place = np.empty(len(held), np.int64)
         place[order] = np.arange(len(held))
-        doc, at, n, span = np.array(runs, np.int64).reshape(-1, 4).T
+        doc, at, n, span = np.frombuffer(runs, np.int64).reshape(-1, 4).T
         doc = place[doc]
         by_span = np.lexsort((at, doc, span))
         span, doc, at, end = span[by_span], doc[by_span], at[by_span], (at + n)[by_span]
@@ -138,21 +140,26 @@ def _packer(least_bytes: int, buckets: int, schema: pa.Schema):
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple, int] = {}
-        runs: list[tuple] = []
-        for batch in batches:
-            for name, version, text in zip(*[c.to_pylist() for c in batch.columns]):
+        runs = array("q")  # text number, at, n and span of one after another; as tuples they would take five times the memory
+        parts = (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE))
+        for part in parts:
+            for name, version, text in zip(*[c.to_pylist() for c in part.columns]):
                 if (name, version) not in held:
-                    runs += [(len(held), *run) for run in spans(text, least_bytes)]
+                    for run in spans(text, least_bytes):
+                        runs.extend((len(held), *run))
                     held[name, version] = len(held)
-                if len(runs) > SPANS_AT_ONCE:
+                if len(runs) > 4 * SPANS_AT_ONCE:
                     yield from packed(list(held), runs)
-                    held, runs = {}, []
+                    held, runs = {}, array("q")
         yield from packed(list(held), runs)
     return pack
 
 
 def _later_runs(schema: pa.Schema):
-    """For one bucket: the runs of each document that repeat an earlier occurrence, as at * 2**32 + end."""
+    """For one bucket: the runs that repeat an earlier occurrence, as at * 2**32 + end, with their documents.
+
+    Each run is a row. Rows that gather a document's runs would grow with the number of buckets too, not only with the text.
+    """
     def find(rows: pa.Table) -> pa.Table:
         names, versions = (pa.concat_arrays([c.flatten() for c in rows[k].chunks]) for k in ("names", "versions"))
         ranks = [pc.rank(c, sort_keys="ascending", null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
@@ -170,10 +177,7 @@ def _later_runs(schema: pa.Schema):
         span, doc, at, end = (c[by_span] for c in compared)
         later = ~_lasting(span, order[doc], at, end)[1]
         doc, at, end = (np.concatenate(pair) for pair in zip((doc[later], at[later], end[later]), known))
-        by_doc = np.lexsort((at, doc))
-        docs, starts = np.unique(doc[by_doc], return_index=True)
-        runs = pa.ListArray.from_arrays(pa.array(np.append(starts, len(doc)), pa.int32()), pa.array(((at << 32) + end)[by_doc], pa.int64()))
-        return pa.Table.from_arrays([names.take(pa.array(docs)), versions.take(pa.array(docs)), runs], schema=schema)
+        return pa.Table.from_arrays([names.take(pa.array(doc)), versions.take(pa.array(doc)), pa.array((at << 32) + end)], schema=schema)
     return find
 
 
@@ -201,18 +205,22 @@ def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
     return pd.Series([None if runs is None else left(t, runs) for t, runs in zip(texts, removed)], dtype=object)
 
 
-def repeated_runs(docs: DataFrame, least_bytes: int = SPAN_BYTES) -> DataFrame:
-    """doc_id, version (hash of the text) and runs: the pieces of each document that repeat an earlier passage."""
+def later_runs(docs: DataFrame, least_bytes: int = SPAN_BYTES) -> DataFrame:
+    """doc_id, version (hash of the text) and run: a row for every span that repeats an earlier passage."""
     name = docs.schema["doc_id"].dataType
     keyed = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").filter("text IS NOT NULL")
     size = keyed.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     packed = StructType().add("bucket", "long").add("names", ArrayType(name)).add("versions", ArrayType(LongType())).add(
         "spans", "binary").add("places", "binary")
-    found = StructType().add("doc_id", name).add("version", "long").add("runs", ArrayType(LongType()))
+    found = StructType().add("doc_id", name).add("version", "long").add("run", "long")
     buckets = max(size // BUCKET_BYTES + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rows = keyed.mapInArrow(_packer(least_bytes, buckets, to_arrow_schema(packed)), packed)
-    later = rows.groupBy("bucket").applyInArrow(_later_runs(to_arrow_schema(found)), found)
-    return later.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("runs")).alias("runs")).select(
+    return rows.groupBy("bucket").applyInArrow(_later_runs(to_arrow_schema(found)), found)
+
+
+def repeated_runs(docs: DataFrame, least_bytes: int = SPAN_BYTES) -> DataFrame:
+    """doc_id, version (hash of the text) and runs: the pieces of each document that repeat an earlier passage."""
+    return later_runs(docs, least_bytes).groupBy("doc_id", "version").agg(F.collect_list("run").alias("runs")).select(
         "doc_id", "version", _merged("runs").alias("runs"))
 
 

@@ -39,3 +39,14 @@ def test_matches_brute_force(spark, monkeypatch):
     expected = plainly(rows)
     assert sorted((str(r.doc_id), r.text or "") for r in found.collect()) == sorted((str(i), expected.get((i, t), "")) for i, t in rows)
     assert repeated_spans.without_repeated_spans(docs.limit(0)).count() == 0
+
+
+def test_rows_compared_follow_the_text_only(spark, monkeypatch):
+    dice = random.Random(5)
+    passage = ". ".join(" ".join("".join(dice.choices("abcdefgh", k=6)) for _ in range(12)) for _ in range(40))
+    docs = spark.createDataFrame([(i, passage) for i in range(20)], "doc_id bigint, text string").coalesce(1)
+    counts = []
+    for size in (1 << 20, 1 << 10):  # few buckets, many buckets
+        monkeypatch.setattr(repeated_spans, "BUCKET_BYTES", size)
+        counts.append(repeated_spans.later_runs(docs).count())
+    assert counts[0] == counts[1] == 19 * len(repeated_spans.spans(passage))

@@ -152,3 +152,11 @@ def test_rejects_by_reason(spark):
     got = {(r.indicador, r.motivo): (r.registros, r.pct_indicador) for r in facts.rejects_by_reason(cur).collect()}
     assert got == {("PIB_REAL_PER_CAPITA", "anio no entero"): (2, Decimal("50.00")),
                    ("RIESGO_PAIS", "fecha_fiscal ausente"): (1, Decimal("100.00"))}
+
+
+def test_payloads_are_parsed_once(spark):
+    current = spark.createDataFrame([], "indicador string, dato_clave string, fecha_extraccion timestamp_ntz, datos_json string")
+    for expand in (facts.expand_companies, facts.expand_schools, facts.expand_value_added, facts.expand_labour_survey,
+                   facts.expand_census_activity, facts.expand_oil_risk):
+        plan = expand(current.repartition(2))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") <= 1, expand.__name__

@@ -50,9 +50,13 @@ def _with_time_key(df: DataFrame) -> DataFrame:
 
 def fact_tables(current: DataFrame) -> dict[str, DataFrame]:
     """The two dimensions and eleven fact tables of the envelope."""
+    return {"dim_tiempo": dim_time_build(current), **expanded_tables(current)}
+
+
+def expanded_tables(current: DataFrame) -> dict[str, DataFrame]:
+    """The geography and eleven fact tables; the dates they hold make up the other dimension."""
     contributions, placed = geography_contributions(current), geographic_facts(current)
     return {
-        "dim_tiempo": dim_time_build(current),
         "dim_geografia": dim_geography(contributions),
         "pib_real": _with_time_key(facts.expand_gdp_real(current)),
         "pib_nominal": _with_time_key(facts.expand_gdp_nominal(current)),

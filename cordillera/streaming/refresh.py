@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cordillera.operators.merge import ENVELOPE_COLUMNS, KEY, apply_batch, hash_gated_upsert, is_valid_json
+from cordillera.plans.dimensions import dim_time
 from cordillera.plans.facts import GEOGRAPHIC_INDICATORS
-from cordillera.plans.jobs import fact_tables
+from cordillera.plans.jobs import expanded_tables
 
 DATED_INDICATORS = {"PRECIO_PETROLEO_WTI", "RIESGO_PAIS", "BCE_IEE_GLOBAL", "PIB_REAL_PER_CAPITA",
                     "PIB_NOMINAL_PER_CAPITA", "INEC_ENEMDU_POBLACIONES", "VAB_CANTONAL_CIIU", "MATRIZ_EMPLEO_VAB",
@@ -53,6 +54,7 @@ TABLE_SOURCES = {
     "mineduc_amie": {"MINEDUC_AMIE_COSTA"},
     "supercias_directorio": {"SUPERCIAS_DIRECTORIO"},
 }
+DATED_TABLES = [table for table, sources in TABLE_SOURCES.items() if table != "dim_tiempo" and sources <= DATED_INDICATORS]
 ENVELOPE_TYPES = {
     "indicador": "string", "dato_clave": "string", "fecha_extraccion": "timestamp_ntz", "estado": "string",
     "necesita_respaldo": "smallint", "detalle_error": "string", "datos_json": "string", "hash_contenido": "string",
@@ -108,6 +110,8 @@ def merge_batch(state: DataFrame, landed: DataFrame, history: DataFrame) -> Data
 
     Keys whose batch rows all follow what the key has seen are merged with their stored row only;
     keys that receive older rows are recomputed from `history`, which holds every valid row landed for them.
+    Rows without news are dealt out again: left where they were read, they would gather in few files, and so in few
+    tasks, as batches add up.
     """
     batch_keys = landed.groupBy(*KEY).agg(F.min("arrival_id").alias("__min"), F.max("arrival_id").alias("__max"))
     seen = state.select(*KEY, "seen_arrival_id")
@@ -116,9 +120,9 @@ def merge_batch(state: DataFrame, landed: DataFrame, history: DataFrame) -> Data
 
     in_order_keys = keys.filter("__in_order").select(*KEY)
     late_keys = keys.filter(~F.col("__in_order")).select(*KEY)
-    fast = apply_batch(state.join(in_order_keys, KEY, "left_semi"), landed.join(in_order_keys, KEY, "left_semi"))
-    slow = hash_gated_upsert(history.join(late_keys, KEY, "left_semi"))
-    untouched = state.join(batch_keys.select(*KEY), KEY, "left_anti")
+    fast = apply_batch(state.join(in_order_keys, KEY, "left_semi"), landed.join(in_order_keys, KEY, "left_semi"), checked=True)
+    slow = hash_gated_upsert(history.join(late_keys, KEY, "left_semi"), checked=True)
+    untouched = state.join(batch_keys.select(*KEY), KEY, "left_anti").repartition(*KEY)
 
     merged = fast.unionByName(slow).join(
         keys.select(*KEY, F.greatest(F.col("__max"), F.col("seen_arrival_id")).alias("seen_arrival_id")), KEY)
@@ -168,9 +172,13 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_ro
     parts.update(_indicator_parts(spark, state_root, {**commits, batch_id: attempt}, batch_id + 1))
     envelope = (spark.read.parquet(*parts.values()) if parts else _empty_state(spark, landed)).drop("seen_arrival_id")
 
-    tables = {table: rows for table, rows in fact_tables(envelope).items() if touched & TABLE_SOURCES.get(table, set())}
+    tables = {table: rows for table, rows in expanded_tables(envelope).items() if touched & TABLE_SOURCES.get(table, set())}
     with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
         list(pool.map(lambda t: tables[t].write.mode("errorifexists").parquet(f"{out}/facts/{t}"), tables))
+    if touched & DATED_INDICATORS:  # the dates are read from the facts, not from the payloads again
+        known = {**{b: commits[b] for b in earlier}, batch_id: attempt}
+        paths = [_fact_path(spark, state_root, known, table) for table in DATED_TABLES]
+        dim_time([spark.read.parquet(p) for p in paths if p]).write.mode("errorifexists").parquet(f"{out}/facts/dim_tiempo")
     _mark_committed(spark, state_root, batch_id, attempt)
 
 
@@ -196,11 +204,15 @@ def current_envelope_from_state(spark: SparkSession, state_root: str) -> DataFra
     return spark.read.parquet(*parts.values()).select(*ENVELOPE_COLUMNS)
 
 
+def _fact_path(spark: SparkSession, state_root: str, commits: dict[int, str], table: str) -> str | None:
+    """The folder of the newest version of a fact table among `commits`."""
+    paths = (f"{_batch_root(state_root, b, commits[b])}/facts/{table}" for b in sorted(commits, reverse=True))
+    return next((path for path in paths if _exists(spark, f"{path}/_SUCCESS")), None)
+
+
 def latest_fact_table(spark: SparkSession, state_root: str, table: str) -> DataFrame:
     """The newest committed version of a refreshed fact table."""
-    commits = _commits(spark, state_root)
-    for b in sorted(commits, reverse=True):
-        path = f"{_batch_root(state_root, b, commits[b])}/facts/{table}"
-        if _exists(spark, f"{path}/_SUCCESS"):
-            return spark.read.parquet(path)
-    raise ValueError(f"no version of {table} under {state_root}")
+    path = _fact_path(spark, state_root, _commits(spark, state_root), table)
+    if path is None:
+        raise ValueError(f"no version of {table} under {state_root}")
+    return spark.read.parquet(path)
